@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import dashboard
+from .plans import breakdowns, dashboard, quality
 from .sources.tables import Tables
 
 # ---------------------------------------------------------------- dashboard
@@ -75,3 +75,107 @@ def player_kda_vs_win_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def champion_gold_vs_damage(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.champion_gold_vs_damage(Tables(spark, root).participants)
+
+
+# ------------------------------------------------------------ data quality
+
+
+def _stored(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    t = Tables(spark, root)
+    return {"players": t.players, "matches": t.matches, "participants": t.participants}
+
+
+def duplicate_key_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.duplicate_key_audit(t.players, t.matches, t.participants)
+
+
+def orphan_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.orphan_audit(t.participants, t.matches, t.players)
+
+
+def participants_per_match(spark: SparkSession, root: str) -> DataFrame:
+    return quality.participants_per_match(Tables(spark, root).participants)
+
+
+def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.table_row_counts(_stored(spark, root))
+
+
+def table_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.table_profile(_stored(spark, root))
+
+
+def value_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.value_counts(Tables(spark, root).participants, "champion")
+
+
+def fetch_status_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.fetch_status_summary(
+        {name: getattr(t, name) for name in ("ladder_pages", "summoner_pages", "history_pages", "match_pages")}
+    )
+
+
+def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.schema_drift_report(spark, t.participants.schema, t.participant_batch.schema)
+
+
+def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.column_null_profile({"matches": t.matches, "participants": t.participants})
+
+
+def late_document_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_document_report(Tables(spark, root).match_pages)
+
+
+# -------------------------------------------------------------- breakdowns
+
+
+def champion_stats_by_region(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.champion_stats_by_region(Tables(spark, root).participants)
+
+
+def champion_stats_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.champion_stats_rollup(Tables(spark, root).participants)
+
+
+def champion_win_rate_by_patch(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return breakdowns.champion_win_rate_by_patch(t.participants, t.matches)
+
+
+def version_adoption_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.version_adoption_by_day(Tables(spark, root).matches)
+
+
+def role_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.role_distribution(Tables(spark, root).participant_batch)
+
+
+def approx_distinct_players_by_region(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.approx_distinct_players_by_region(Tables(spark, root).participants)
+
+
+def approx_duration_quantiles_by_mode(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.approx_duration_quantiles_by_mode(Tables(spark, root).matches)
+
+
+def approx_damage_quantiles_by_champion(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.approx_damage_quantiles_by_champion(Tables(spark, root).participants)
+
+
+def player_champion_pool(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.player_champion_pool(Tables(spark, root).participants)
+
+
+def metric_win_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.metric_win_correlation(Tables(spark, root).participants)
+
+
+def daily_active_players(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return breakdowns.daily_active_players(t.participants, t.matches)
