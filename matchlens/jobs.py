@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import breakdowns, dashboard, quality
+from .plans import breakdowns, dashboard, documents, ladder, quality
 from .sources.tables import Tables
 
 # ---------------------------------------------------------------- dashboard
@@ -179,3 +179,64 @@ def metric_win_correlation(spark: SparkSession, root: str) -> DataFrame:
 def daily_active_players(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return breakdowns.daily_active_players(t.participants, t.matches)
+
+
+# --------------------------------------------------------- landed documents
+
+
+def parse_match_documents(spark: SparkSession, root: str) -> DataFrame:
+    return documents.parse_match_documents(Tables(spark, root).match_pages)
+
+
+def flatten_participants(spark: SparkSession, root: str) -> DataFrame:
+    return documents.flatten_participants(Tables(spark, root).match_pages)
+
+
+def derive_players(spark: SparkSession, root: str) -> DataFrame:
+    return documents.derive_players(Tables(spark, root).participants)
+
+
+def derive_matches(spark: SparkSession, root: str) -> DataFrame:
+    return documents.derive_matches(Tables(spark, root).match_pages)
+
+
+def team_totals(spark: SparkSession, root: str) -> DataFrame:
+    return documents.team_totals(Tables(spark, root).match_pages)
+
+
+def champion_duo_win_rates(spark: SparkSession, root: str) -> DataFrame:
+    return documents.champion_duo_win_rates(Tables(spark, root).match_pages)
+
+
+def lane_matchup_win_rates(spark: SparkSession, root: str) -> DataFrame:
+    return documents.lane_matchup_win_rates(Tables(spark, root).match_pages)
+
+
+# ------------------------------------------------------- ladder and history
+
+
+def ladder_entries(spark: SparkSession, root: str) -> DataFrame:
+    return ladder.ladder_entries(Tables(spark, root).ladder_pages)
+
+
+def top_ladder_players(spark: SparkSession, root: str) -> DataFrame:
+    return ladder.top_ladder_players(Tables(spark, root).ladder_pages)
+
+
+def resolve_puuid(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return ladder.resolve_puuid(t.ladder_pages, t.summoner_pages)
+
+
+def recent_match_ids(spark: SparkSession, root: str) -> DataFrame:
+    return ladder.recent_match_ids(Tables(spark, root).history_pages)
+
+
+def collect_match_ids(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return ladder.collect_match_ids(t.ladder_pages, t.history_pages)
+
+
+def collect_matches(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return ladder.collect_matches(t.ladder_pages, t.history_pages, t.match_pages)

@@ -48,7 +48,7 @@ def complete_prefix_length(parts: Column) -> Column:
 def first_missing_key(parts: Column) -> Column:
     """First absent required key of the first incomplete element, or NULL."""
     missing = F.filter(F.transform(parts, _missing_keys), lambda m: F.size(m) > 0)
-    return F.element_at(F.element_at(missing, 1), 1)
+    return F.try_element_at(F.try_element_at(missing, F.lit(1)), F.lit(1))
 
 
 def participant_value(element: Column, key: str, dtype) -> Column:
@@ -84,8 +84,10 @@ def flatten(
     ``with_position`` adds the 0-based element position ``pos``.
     """
     parts = F.col(f"{doc}.info.participants")
-    prefix = F.slice(parts, 1, complete_prefix_length(parts))
-    exploded = docs.where(is_usable(doc)).select(
+    # Unusable documents explode a NULL array and so give no rows; a filter
+    # here would be pushed below the parse and parse every body twice.
+    prefix = F.when(is_usable(doc), F.slice(parts, 1, complete_prefix_length(parts)))
+    exploded = docs.select(
         *keep,
         F.col(f"{doc}.metadata.matchId").alias("match_id"),
         F.posexplode(prefix).alias("pos", "_e"),

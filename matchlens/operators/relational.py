@@ -8,34 +8,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _by_struct(df: DataFrame, keys: Sequence[str], order: Sequence[str], newest: bool) -> DataFrame:
-    payload = [c for c in df.columns if c not in keys]
+def _by_struct(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], newest: bool, valid: str | None
+) -> DataFrame:
+    payload = [c for c in df.columns if c not in keys and c != valid]
     pick = F.max_by if newest else F.min_by
-    agg = pick(F.struct(*payload), F.struct(*order)).alias("_row")
-    return df.groupBy(*keys).agg(agg).select(*keys, "_row.*")
+    ordering = F.struct(*order)
+    if valid is not None:
+        # A NULL ordering never wins, so invalid rows drop out inside the
+        # aggregate instead of through a filter pushed below it.
+        ordering = F.when(F.col(valid), ordering)
+    agg = pick(F.struct(*payload), ordering).alias("_row")
+    out = df.groupBy(*keys).agg(agg)
+    if valid is not None:
+        out = out.where(F.col("_row").isNotNull())
+    return out.select(*keys, "_row.*")
 
 
 def latest_per_key(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str] = ("fetched_at", "fetch_id"),
+    valid: str | None = None,
 ) -> DataFrame:
     """Keep, per key, the row with the largest ``order`` tuple.
 
-    Runs as one hash aggregate with ``max_by``: each map task keeps only its
-    best row per key before the shuffle, so even a key holding a large
-    share of the rows sends one row per task, and no sort is needed.
+    Runs as one aggregate with ``max_by``: each map task keeps only its best
+    row per key before the shuffle, so even a key holding a large share of
+    the rows sends one row per task. Rows whose boolean column ``valid`` is
+    not true are never chosen; keys with no valid row are dropped.
     """
-    return _by_struct(df, keys, order, newest=True)
+    return _by_struct(df, keys, order, newest=True, valid=valid)
 
 
 def earliest_per_key(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str] = ("fetched_at", "fetch_id"),
+    valid: str | None = None,
 ) -> DataFrame:
     """Keep, per key, the row with the smallest ``order`` tuple."""
-    return _by_struct(df, keys, order, newest=False)
+    return _by_struct(df, keys, order, newest=False, valid=valid)
 
 
 def order_desc_then_key(measure: str, *keys: str) -> list[Column]:

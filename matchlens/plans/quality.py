@@ -183,17 +183,26 @@ def late_document_report(match_pages: DataFrame, late_after_seconds: int = 86400
     )
     start = F.col("doc.info.gameStartTimestamp")
     duration = F.col("doc.info.gameDuration")
-    usable = docs.where(is_usable() & start.isNotNull() & duration.isNotNull())
+    keep = is_usable() & start.isNotNull() & duration.isNotNull()
     game_end = F.timestamp_micros(F.unix_micros(epoch_to_timestamp(start)) + duration * 1_000_000)
-    out = usable.select(
-        "fetch_id",
-        F.col("doc.metadata.matchId").alias("match_id"),
-        game_end.alias("game_end"),
-        "fetched_at",
+    # The condition nulls the row instead of filtering, so the filter after
+    # the de-duplication cannot be pushed below the parse.
+    row = F.when(
+        keep,
+        F.struct(
+            F.col("doc.metadata.matchId").alias("match_id"),
+            game_end.alias("game_end"),
+            F.col("fetched_at").alias("fetched_at"),
+        ),
+    )
+    out = (
+        landed_once(docs.select("fetch_id", row.alias("r")))
+        .where(F.col("r").isNotNull())
+        .select("fetch_id", "r.*")
     )
     lateness = F.floor(
         (F.unix_micros("fetched_at") - F.unix_micros("game_end")) / 1_000_000
     ).cast("bigint")
-    return landed_once(out).withColumn("lateness_seconds", lateness).withColumn(
+    return out.withColumn("lateness_seconds", lateness).withColumn(
         "is_late", F.col("lateness_seconds") > late_after_seconds
     )
