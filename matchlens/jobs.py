@@ -7,10 +7,13 @@ checkpoint root (``spark.checkpoint.dir``) and return what reads back.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import breakdowns, dashboard, documents, ladder, quality
-from .sources.tables import Tables
+from .plans import breakdowns, dashboard, documents, ingest, ladder, merge, quality, storage
+from .sources.store import VersionedTable, scratch_dir
+from .sources.tables import Tables, scan_table
 
 # ---------------------------------------------------------------- dashboard
 
@@ -240,3 +243,109 @@ def collect_match_ids(spark: SparkSession, root: str) -> DataFrame:
 def collect_matches(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return ladder.collect_matches(t.ladder_pages, t.history_pages, t.match_pages)
+
+
+# ------------------------------------------------------------------ merges
+
+
+def normalize_nested(spark: SparkSession, root: str) -> DataFrame:
+    return merge.normalize_nested(Tables(spark, root).participant_batch)
+
+
+def conform_columns(spark: SparkSession, root: str) -> DataFrame:
+    return merge.conform_columns(Tables(spark, root).participant_batch)
+
+
+def merge_participant_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the export batch into a copy of the participant table under the checkpoint root."""
+    t = Tables(spark, root)
+    target = VersionedTable(spark, scratch_dir(spark, "participants"))
+    merge.merge_participant_batch(target, t.participant_batch, seed=t.participants)
+    return target.read()
+
+
+def merge_report(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return merge.merge_report(t.participants, t.participant_batch)
+
+
+def merge_match_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Merge headers derived from landed documents into a copy of the match table."""
+    t = Tables(spark, root)
+    target = VersionedTable(spark, scratch_dir(spark, "matches"))
+    merge.merge_match_batch(target, documents.derive_matches(t.match_pages), seed=t.matches)
+    return target.read()
+
+
+def upsert_matches_from_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the newest landed header of each match into a copy of the match table."""
+    t = Tables(spark, root)
+    target = VersionedTable(spark, scratch_dir(spark, "matches"))
+    merge.upsert_matches(target, documents.latest_document_header(t.match_pages), seed=t.matches)
+    return target.read()
+
+
+# ------------------------------------------------------------------- sinks
+
+
+def scan_participants(spark: SparkSession, root: str) -> DataFrame:
+    return scan_table(spark, root, "participants")
+
+
+def write_parquet_table(spark: SparkSession, root: str) -> DataFrame:
+    target = VersionedTable(spark, scratch_dir(spark, "participants"))
+    return storage.write_parquet_table(target, scan_table(spark, root, "participants"))
+
+
+def write_csv_table(spark: SparkSession, root: str) -> DataFrame:
+    target = VersionedTable(spark, scratch_dir(spark, "matches_csv"))
+    return storage.write_csv_table(target, scan_table(spark, root, "matches"))
+
+
+def write_partitioned_participants(spark: SparkSession, root: str) -> DataFrame:
+    target = VersionedTable(spark, scratch_dir(spark, "participants_by_region"))
+    return storage.write_partitioned_participants(target, scan_table(spark, root, "participants"))
+
+
+def _database_for(root: str) -> str:
+    return "matchlens_" + hashlib.sha1(root.encode("utf-8")).hexdigest()[:10]
+
+
+def load_tables(spark: SparkSession, root: str) -> DataFrame:
+    return storage.load_tables(spark, root, _database_for(root), scratch_dir(spark, "catalog"))
+
+
+def load_tables_if_absent(spark: SparkSession, root: str) -> DataFrame:
+    return storage.load_tables_if_absent(
+        spark, root, _database_for(root) + "_once", scratch_dir(spark, "catalog")
+    )
+
+
+# ---------------------------------------------------------------- ingest
+
+
+def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return ingest.ingest_rejects(t.ladder_pages, t.history_pages, t.match_pages, ingest.IngestParams())
+
+
+def ingest_match_history(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole extraction job into a fresh folder; returns the participant table."""
+    t = Tables(spark, root)
+    base = scratch_dir(spark, "ingest")
+    ingest.run_ingest(spark, t.ladder_pages, t.history_pages, t.match_pages, base)
+    return ingest.read_output(spark, base, "participants")
+
+
+def resume_ingest_after_stop(spark: SparkSession, root: str) -> DataFrame:
+    """Stop the extraction job after its first output, restart it, return the participants."""
+    t = Tables(spark, root)
+    base = scratch_dir(spark, "ingest")
+    try:
+        ingest.run_ingest(
+            spark, t.ladder_pages, t.history_pages, t.match_pages, base, stop_after="participants"
+        )
+    except ingest.IngestStopped:
+        pass
+    ingest.run_ingest(spark, t.ladder_pages, t.history_pages, t.match_pages, base)
+    return ingest.read_output(spark, base, "participants")

@@ -277,3 +277,20 @@ def collect_matches(root: str, players_count=10, matches_per_player=5) -> list[t
         for rank, puuid, pos, m in collect_match_ids(root, players_count, matches_per_player)
         if m in best
     ]
+
+
+def ingest_participants(root: str, players_count=500, matches_per_player=10) -> list[tuple]:
+    bodies = {r["fetch_id"]: r["body"] for r in rows(root, "match_pages") if r["status"] == 200}
+    out = []
+    for _, _, _, _, fetch_id in collect_matches(root, players_count, matches_per_player):
+        doc = parse(bodies[fetch_id])
+        if usable(doc):
+            out.extend(participant_rows(doc))
+    return out
+
+
+def canonical(value) -> str | None:
+    """Compact JSON with keys sorted at every depth, non-ASCII kept."""
+    if value is None:
+        return None
+    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
