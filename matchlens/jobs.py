@@ -11,7 +11,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import breakdowns, dashboard, documents, ingest, ladder, merge, quality, storage
+from .plans import breakdowns, dashboard, documents, ingest, ladder, merge, players, quality, storage
 from .sources.store import VersionedTable, scratch_dir
 from .sources.tables import Tables, scan_table
 
@@ -349,3 +349,21 @@ def resume_ingest_after_stop(spark: SparkSession, root: str) -> DataFrame:
         pass
     ingest.run_ingest(spark, t.ladder_pages, t.history_pages, t.match_pages, base)
     return ingest.read_output(spark, base, "participants")
+
+
+# --------------------------------------------------------- player histories
+
+
+def player_win_streaks(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return players.player_win_streaks(t.participants, t.matches)
+
+
+def player_sessions(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return players.player_sessions(t.participants, t.matches)
+
+
+def player_recent_form(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return players.player_recent_form(t.participants, t.matches)

@@ -294,3 +294,71 @@ def canonical(value) -> str | None:
     if value is None:
         return None
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+
+
+def _start_seconds(ts):
+    return ts / 1000.0 if ts > 10**12 else float(ts)
+
+
+def player_games(root: str) -> dict[str, list[tuple]]:
+    starts: dict = {}
+    for m in rows(root, "matches"):
+        if m["game_start_ts"] is not None:
+            s = _start_seconds(m["game_start_ts"])
+            starts[m["match_id"]] = min(s, starts.get(m["match_id"], s))
+    pairs: dict = {}
+    for p in rows(root, "participants"):
+        if p["puuid"] is None or p["match_id"] not in starts:
+            continue
+        key = (p["puuid"], p["match_id"])
+        pairs[key] = pairs.get(key, False) or (p["win"] is True)
+    games = defaultdict(list)
+    for (puuid, mid), win in pairs.items():
+        games[puuid].append((starts[mid], mid, win))
+    for g in games.values():
+        g.sort()
+    return games
+
+
+def player_win_streaks(root: str) -> list[tuple]:
+    out = []
+    for puuid, g in player_games(root).items():
+        best = {True: 0, False: 0}
+        cur, n = None, 0
+        for _, _, w in g:
+            n = n + 1 if w == cur else 1
+            cur = w
+            best[w] = max(best[w], n)
+        out.append((puuid, len(g), best[True], best[False]))
+    return out
+
+
+def player_sessions(root: str, gap=7200) -> list[tuple]:
+    import datetime as dt
+
+    def instant(s):
+        return dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=round(s * 1_000_000))
+
+    out = []
+    for puuid, g in player_games(root).items():
+        sessions = []
+        for s, _, _ in g:
+            if sessions and s - sessions[-1][1] <= gap:
+                sessions[-1][1] = s
+                sessions[-1][2] += 1
+            else:
+                sessions.append([s, s, 1])
+        out.extend((puuid, i, instant(a), instant(b), n) for i, (a, b, n) in enumerate(sessions, start=1))
+    return out
+
+
+def player_recent_form(root: str, last_n=20) -> list[tuple]:
+    import datetime as dt
+
+    out = []
+    for puuid, g in player_games(root).items():
+        recent = g[-last_n:]
+        wins = sum(1 for *_, w in recent if w)
+        last = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=round(recent[-1][0] * 1_000_000))
+        out.append((puuid, len(recent), wins, _rate(wins, len(recent)), last))
+    return out
