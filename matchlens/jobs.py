@@ -11,7 +11,19 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import breakdowns, dashboard, documents, ingest, ladder, merge, players, quality, storage
+from .plans import (
+    breakdowns,
+    dashboard,
+    documents,
+    graphs,
+    ingest,
+    ladder,
+    merge,
+    models,
+    players,
+    quality,
+    storage,
+)
 from .sources.store import VersionedTable, scratch_dir
 from .sources.tables import Tables, scan_table
 
@@ -367,3 +379,22 @@ def player_sessions(spark: SparkSession, root: str) -> DataFrame:
 def player_recent_form(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return players.player_recent_form(t.participants, t.matches)
+
+
+# ------------------------------------------------------- graphs and models
+
+
+def coplay_components(spark: SparkSession, root: str) -> DataFrame:
+    return graphs.coplay_components(Tables(spark, root).participants)
+
+
+def player_win_graph_rank(spark: SparkSession, root: str) -> DataFrame:
+    return graphs.player_win_graph_rank(Tables(spark, root).participants)
+
+
+def win_probability_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.win_probability_model(Tables(spark, root).participants)
+
+
+def champion_archetype_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return models.champion_archetype_clusters(Tables(spark, root).participants)

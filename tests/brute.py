@@ -362,3 +362,69 @@ def player_recent_form(root: str, last_n=20) -> list[tuple]:
         last = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=round(recent[-1][0] * 1_000_000))
         out.append((puuid, len(recent), wins, _rate(wins, len(recent)), last))
     return out
+
+
+def coplay_components(root: str) -> list[tuple]:
+    parent: dict = {}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    by_match = defaultdict(set)
+    for p in rows(root, "participants"):
+        if p["puuid"] is not None:
+            parent.setdefault(p["puuid"], p["puuid"])
+            by_match[p["match_id"]].add(p["puuid"])
+    for members in by_match.values():
+        members = sorted(members)
+        for other in members[1:]:
+            a, b = find(members[0]), find(other)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    comp = defaultdict(list)
+    for x in parent:
+        comp[find(x)].append(x)
+    out = []
+    for members in comp.values():
+        smallest = min(m.encode("utf-8") for m in members).decode("utf-8")
+        out.extend((m, smallest, len(members)) for m in members)
+    return out
+
+
+def win_graph_scores(root: str, damping=0.85, rounds=20) -> dict[str, float]:
+    import numpy as np
+
+    results = {(p["match_id"], p["puuid"], p["win"]) for p in rows(root, "participants")
+               if p["puuid"] is not None and p["win"] is not None}
+    by_match = defaultdict(list)
+    for m, u, w in results:
+        by_match[m].append((u, w))
+    rated = []
+    for m, rs in by_match.items():
+        users = [u for u, _ in rs]
+        if any(w for _, w in rs) and any(not w for _, w in rs) and len(users) == len(set(users)):
+            rated.extend((m, u, w) for u, w in rs)
+    players = sorted({u for _, u, _ in rated})
+    idx = {u: i for i, u in enumerate(players)}
+    n = len(players)
+    losses = np.zeros(n)
+    for _, u, w in rated:
+        if not w:
+            losses[idx[u]] += 1
+    winners = defaultdict(list)
+    losers = defaultdict(list)
+    for m, u, w in rated:
+        (winners if w else losers)[m].append(idx[u])
+    s = np.full(n, 1.0 / n)
+    for _ in range(rounds):
+        got = np.zeros(n)
+        for m in winners:
+            pool = sum(s[i] / losses[i] for i in losers[m])
+            for i in winners[m]:
+                got[i] += pool / len(winners[m])
+        dangling = s[losses == 0].sum()
+        s = (1 - damping) / n + damping * (got + dangling / n)
+    return {u: s[i] for u, i in idx.items()}
