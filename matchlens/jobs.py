@@ -25,6 +25,7 @@ from .plans import (
     storage,
 )
 from .sources.store import VersionedTable, scratch_dir
+from .streaming import documents as stream
 from .sources.tables import Tables, scan_table
 
 # ---------------------------------------------------------------- dashboard
@@ -398,3 +399,25 @@ def win_probability_model(spark: SparkSession, root: str) -> DataFrame:
 
 def champion_archetype_clusters(spark: SparkSession, root: str) -> DataFrame:
     return models.champion_archetype_clusters(Tables(spark, root).participants)
+
+
+# --------------------------------------------------------------- streaming
+
+
+def _stream_log(spark: SparkSession, root: str) -> DataFrame:
+    """Run the document stream over the landed match pages into a fresh log; read it."""
+    base = scratch_dir(spark, "document_stream")
+    stream.run_document_stream(spark, Tables(spark, root).path("match_pages"), f"{base}/log", f"{base}/_checkpoint")
+    return stream.read_log(spark, f"{base}/log")
+
+
+def stream_ingest_match_documents(spark: SparkSession, root: str) -> DataFrame:
+    return stream.current_participants(_stream_log(spark, root))
+
+
+def stream_matches_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    return stream.matches_per_hour(_stream_log(spark, root))
+
+
+def stream_champion_stats(spark: SparkSession, root: str) -> DataFrame:
+    return stream.champion_stats(_stream_log(spark, root))

@@ -7,6 +7,7 @@ loop over rows: slow and simple, for small test data only.
 from __future__ import annotations
 
 import json
+import math
 from collections import defaultdict
 
 import pyarrow.parquet as pq
@@ -149,8 +150,14 @@ def _complete(doc) -> list[dict]:
     return out
 
 
+def round2(x: float) -> float:
+    """Two places, half away from zero (Python's round() is half-to-even)."""
+    scaled = x * 100
+    return (math.floor(scaled + 0.5) if scaled >= 0 else -math.floor(-scaled + 0.5)) / 100
+
+
 def _rate(wins, games):
-    return round(100.0 * wins / games * 100) / 100
+    return round2(100.0 * wins / games)
 
 
 def champion_duo_win_rates(root: str) -> list[tuple]:
@@ -428,3 +435,40 @@ def win_graph_scores(root: str, damping=0.85, rounds=20) -> dict[str, float]:
         dangling = s[losses == 0].sum()
         s = (1 - damping) / n + damping * (got + dangling / n)
     return {u: s[i] for u, i in idx.items()}
+
+
+def stream_participants(root: str) -> list[tuple]:
+    return [r for doc in latest_usable(root).values() for r in participant_rows(doc)]
+
+
+def stream_matches_per_hour(root: str) -> list[tuple]:
+    import datetime as dt
+
+    hours = defaultdict(set)
+    for key, doc in latest_usable(root).items():
+        ts = doc["info"].get("gameStartTimestamp")
+        if ts is None:
+            continue
+        h = int(_start_seconds(ts) // 3600) * 3600
+        hours[dt.datetime(1970, 1, 1) + dt.timedelta(seconds=h)].add(key)
+    return [(h, len(ms)) for h, ms in hours.items()]
+
+
+def stream_champion_stats(root: str) -> list[tuple]:
+    acc = defaultdict(lambda: [0, 0, 0, 0, 0, False])
+    for r in stream_participants(root):
+        a = acc[r[2]]
+        a[0] += 1
+        a[1] += int(r[9] is True)
+        if r[3] is not None:
+            a[2] += r[3]
+        if r[5] is not None:
+            a[3] += r[5]
+        if r[4] is not None:
+            a[4] += r[4]
+            a[5] = True
+    out = []
+    for champ, (g, w, k, s, d, has_d) in acc.items():
+        kda = round2((k + s) / d) if has_d and d else None
+        out.append((champ, g, w, _rate(w, g), kda))
+    return out
