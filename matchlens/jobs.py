@@ -421,3 +421,13 @@ def stream_matches_per_hour(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_champion_stats(spark: SparkSession, root: str) -> DataFrame:
     return stream.champion_stats(_stream_log(spark, root))
+
+
+def ladder_lp_changes(spark: SparkSession, root: str) -> DataFrame:
+    return ladder.ladder_lp_changes(Tables(spark, root).ladder_pages)
+
+
+def dashboard_run(spark: SparkSession, root: str) -> DataFrame:
+    """One dashboard refresh over the stored tables."""
+    t = Tables(spark, root)
+    return dashboard.dashboard_run(t.participants, t.players, t.matches)

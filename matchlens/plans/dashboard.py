@@ -285,3 +285,41 @@ __all__ = [
     "vision_ranking",
     "win_distribution",
 ]
+
+
+def statements(participants: DataFrame, players: DataFrame, matches: DataFrame) -> dict[str, DataFrame]:
+    """Every analytic statement of one dashboard refresh, by name."""
+    combat = combat_stats(participants)
+    return {
+        "overview": overview(participants, players, matches),
+        "win_distribution": win_distribution(participants),
+        "match_details": match_details(matches),
+        "duration_histogram": duration_histogram(matches),
+        "game_mode_counts": game_mode_counts(matches),
+        "top_game_versions": top_game_versions(matches),
+        "matches_by_day": matches_by_day(matches),
+        "champion_stats": champion_stats(participants),
+        "champion_damage_vs_win_rate": champion_damage_vs_win_rate(participants),
+        "player_stats": player_stats(participants),
+        "player_kda_vs_win_rate": player_kda_vs_win_rate(participants),
+        "combat_stats": combat,
+        "champion_gold_vs_damage": champion_gold_vs_damage(participants),
+        "vision_ranking": vision_ranking(combat),
+        "region_summary": region_summary(participants, matches),
+    }
+
+
+def dashboard_run(participants: DataFrame, players: DataFrame, matches: DataFrame) -> DataFrame:
+    """One refresh: every statement issued over the loaded tables, as ``(statement, rows)``.
+
+    All statements run in one Spark job (a union of their row counts), so
+    shared scans and exchanges are planned together and reused.
+    """
+    frames = [
+        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("statement"), "rows")
+        for name, df in statements(participants, players, matches).items()
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

@@ -9,7 +9,7 @@ which is what makes broadcasting them safe.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.relational import latest_per_key, require_positive_int
@@ -168,3 +168,46 @@ def collect_matches(
     return ids.join(latest_match_fetch(match_pages), "match_id", "inner").select(
         "player_rank", "puuid", "pos", "match_id", "fetch_id"
     )
+
+
+def ladder_lp_changes(ladder_pages: DataFrame) -> DataFrame:
+    """League-point change of each player between consecutive snapshots of a ladder.
+
+    Snapshots of one (region, queue) are ordered by landing time, then id.
+    The ordering window runs over page headers only (one small row per
+    snapshot); entries are matched to the previous snapshot with joins on
+    (page, player). A player listed twice on a page counts with its highest
+    points.
+    """
+    pages = landed_once(_ok(ladder_pages)).select(
+        "fetch_id",
+        "region",
+        "queue",
+        "fetched_at",
+        F.json_object_keys("body").isNotNull().alias("_parsed"),
+        F.from_json("body", LADDER_DOCUMENT)["entries"].alias("entries"),
+    )
+    w = Window.partitionBy("region", "queue").orderBy("fetched_at", "fetch_id")
+    order = pages.select("fetch_id", "region", "queue", "fetched_at", "_parsed").where("_parsed").withColumn(
+        "prev_fetch_id", F.lag("fetch_id").over(w)
+    )
+    points = (
+        pages.select("fetch_id", "_parsed", F.explode("entries").alias("e"))
+        .where(F.col("_parsed") & F.col("e.puuid").isNotNull())
+        .groupBy("fetch_id", F.col("e.puuid").alias("puuid"))
+        .agg(F.max("e.leaguePoints").alias("league_points"))
+    )
+    current = points.join(order.where(F.col("prev_fetch_id").isNotNull()), "fetch_id")
+    prev = points.select(
+        F.col("fetch_id").alias("prev_fetch_id"), "puuid", F.col("league_points").alias("prev_points")
+    )
+    return current.join(prev, ["prev_fetch_id", "puuid"], "left").select(
+        "region",
+        "queue",
+        "fetch_id",
+        "fetched_at",
+        "puuid",
+        "league_points",
+        "prev_points",
+        (F.col("league_points") - F.col("prev_points")).alias("lp_change"),
+    )
