@@ -4,9 +4,9 @@ Players are linked through the matches they share. Working on the
 bipartite graph (player -> match -> player) keeps every step a join or
 aggregate over (match, player) edges, whose count grows with the
 participant table, instead of materialising all player pairs of a match.
-Each round ends with a reliable checkpoint to the session's checkpoint
-folder, which cuts the lineage (so plans do not grow with the rounds) and
-lets a lost executor's work be re-read instead of recomputed from round 1.
+Rounds end with reliable checkpoints to the session's checkpoint folder,
+which cut the lineage (so plans do not grow with the rounds) and let a lost
+executor's work be re-read instead of recomputed from the first round.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
 
 def win_graph_rank(
-    results: DataFrame, damping: float = 0.85, rounds: int = 20
+    results: DataFrame, damping: float = 0.85, rounds: int = 20, checkpoint_every: int = 5
 ) -> DataFrame:
     """Link-analysis score over who beat whom, PageRank style.
 
@@ -58,6 +58,8 @@ def win_graph_rank(
     received evenly to its winners. Players who never lost spread their
     score over everyone (the usual dangling-node rule), and a
     ``1 - damping`` share is spread evenly each round. Scores sum to 1.
+    Scores are checkpointed every ``checkpoint_every`` rounds and after the
+    last one, which keeps plans short without a write per round.
     """
     spark = results.sparkSession
     ensure_checkpoint_dir(spark)
@@ -73,9 +75,10 @@ def win_graph_rank(
     wins = wins.join(winners_per_match, "match_id").checkpoint(eager=True)
     losses = losses.join(players.select(F.col("puuid").alias("loser"), "losses"), "loser").checkpoint(eager=True)
     scores = players.select("puuid", F.lit(1.0 / n).alias("score"))
-    for _ in range(rounds):
-        dangling = players.where(F.col("losses") == 0).join(scores, "puuid").agg(
-            F.coalesce(F.sum("score"), F.lit(0.0)).alias("d")
+    for i in range(1, rounds + 1):
+        # Mass held by players who never lost: one number per round.
+        dangling = (
+            players.where(F.col("losses") == 0).join(scores, "puuid").agg(F.sum("score")).first()[0] or 0.0
         )
         per_match = (
             losses.join(scores.withColumnRenamed("puuid", "loser"), "loser")
@@ -90,14 +93,14 @@ def win_graph_rank(
         scores = (
             players.select("puuid")
             .join(received.withColumnRenamed("winner", "puuid"), "puuid", "left")
-            .crossJoin(F.broadcast(dangling))
             .select(
                 "puuid",
                 (
                     (1 - damping) / n
-                    + damping * (F.coalesce(F.col("got"), F.lit(0.0)) + F.col("d") / n)
+                    + damping * (F.coalesce(F.col("got"), F.lit(0.0)) + F.lit(dangling / n))
                 ).alias("score"),
             )
-            .checkpoint(eager=True)
         )
+        if i % checkpoint_every == 0 or i == rounds:
+            scores = scores.checkpoint(eager=True)
     return players.join(scores, "puuid")

@@ -6,7 +6,8 @@ task, however many there are. Instead the games are range-partitioned on
 many ordered partitions. Each partition finds its local runs with pandas
 (vectorised, inside the task), and the runs cut by a partition boundary
 are joined again from per-segment summaries: one row per (player,
-partition), so the stitching step is bounded by the number of partitions.
+partition), numbered with built-in window functions, so the stitching step
+is bounded by the number of partitions a player spans.
 
 A run is a maximal sequence of consecutive games where each game
 "continues" the previous one: same outcome for streaks, a gap of at most
@@ -16,36 +17,45 @@ two hours for sessions.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.store import ensure_checkpoint_dir
 
-Continues = Callable[[np.ndarray, np.ndarray], np.ndarray]
+@dataclass(frozen=True)
+class Rule:
+    """When a row continues the previous row's run, in two equal forms.
 
-RUN_SCHEMA = (
-    "key string, pid int, local_no int, first_value double, last_value double, "
-    "first_start double, last_start double, games bigint"
-)
-OFFSET_SCHEMA = "key string, pid int, offset int"
+    ``arrays`` compares NumPy vectors inside a task; ``columns`` compares
+    Spark columns when runs are joined across partition boundaries.
+    """
 
+    arrays: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    columns: Callable[[Column, Column], Column]
 
-def same_value(prev: np.ndarray, cur: np.ndarray) -> np.ndarray:
-    return prev == cur
 
+same_value = Rule(lambda prev, cur: prev == cur, lambda prev, cur: prev == cur)
 
-def gap_at_most(seconds: float) -> Continues:
-    def rule(prev: np.ndarray, cur: np.ndarray) -> np.ndarray:
-        return (cur - prev) <= seconds
 
-    return rule
+def gap_at_most(seconds: float) -> Rule:
+    return Rule(
+        lambda prev, cur: (cur - prev) <= seconds,
+        lambda prev, cur: (cur - prev) <= seconds,
+    )
 
 
-def _local_runs(continues: Continues, value: str):
+RUN_SCHEMA = (
+    "key string, pid int, local_no int, first_value double, last_value double, "
+    "first_start double, last_start double, games bigint"
+)
+
+
+def _local_runs(continues: Callable[[np.ndarray, np.ndarray], np.ndarray], value: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frames = [b for b in batches if len(b)]
         if not frames:
@@ -88,30 +98,11 @@ def _local_runs(continues: Continues, value: str):
     return run
 
 
-def _stitch(continues: Continues):
-    def stitch(seg: pd.DataFrame) -> pd.DataFrame:
-        seg = seg.sort_values("pid")
-        offsets = []
-        count = 0
-        prev_last = None
-        for pid, first, last, runs in zip(seg["pid"], seg["first_value"], seg["last_value"], seg["n_runs"]):
-            merges = prev_last is not None and bool(
-                continues(np.array([prev_last]), np.array([first]))[0]
-            )
-            offset = count if merges else count + 1
-            offsets.append(offset)
-            count = offset + int(runs) - 1
-            prev_last = last
-        return pd.DataFrame({"key": seg["key"], "pid": seg["pid"].astype("int32"), "offset": np.array(offsets, dtype="int32")})
-
-    return stitch
-
-
 def runs(
     games: DataFrame,
     key: str,
     value: str,
-    continues: Continues,
+    rule: Rule,
     order: tuple[str, ...] = ("start_s", "match_id"),
     partitions: int | None = None,
 ) -> DataFrame:
@@ -135,13 +126,28 @@ def runs(
         ordered = cols.repartitionByRange(partitions, "key", *order)
     ordered = ordered.sortWithinPartitions("key", *order)
     ensure_checkpoint_dir(games.sparkSession)
-    local = ordered.mapInPandas(_local_runs(continues, "_v"), RUN_SCHEMA).checkpoint(eager=True)
+    local = ordered.mapInPandas(_local_runs(rule.arrays, "_v"), RUN_SCHEMA).checkpoint(eager=True)
+    # One row per (key, partition): bounded by the number of partitions per key,
+    # so the window below never holds more than that for any key.
     segments = local.groupBy("key", "pid").agg(
         F.min_by("first_value", "local_no").alias("first_value"),
         F.max_by("last_value", "local_no").alias("last_value"),
         F.count(F.lit(1)).alias("n_runs"),
     )
-    offsets = segments.groupBy("key").applyInPandas(_stitch(continues), OFFSET_SCHEMA)
+    w = Window.partitionBy("key").orderBy("pid")
+    merges = F.coalesce(rule.columns(F.lag("last_value").over(w), F.col("first_value")), F.lit(False))
+    offsets = (
+        segments.withColumn("_merges", merges.cast("int"))
+        .withColumn(
+            "offset",
+            (
+                1
+                + F.coalesce(F.sum("n_runs").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+                - F.sum("_merges").over(w.rowsBetween(Window.unboundedPreceding, 0))
+            ).cast("int"),
+        )
+        .select("key", "pid", "offset")
+    )
     numbered = local.join(offsets, ["key", "pid"]).withColumn(
         "run_no", (F.col("offset") + F.col("local_no")).cast("int")
     )

@@ -104,11 +104,9 @@ def version_adoption_by_day(matches: DataFrame) -> DataFrame:
 def role_distribution(batch: DataFrame) -> DataFrame:
     """Rows and share per team position; '' and NULL are separate groups."""
     counts = batch.groupBy("team_position").agg(F.count(F.lit(1)).alias("rows"))
-    total = batch.agg(F.count(F.lit(1)).alias("_total"))
-    # One row holding the total: a bounded broadcast.
-    return counts.crossJoin(F.broadcast(total)).select(
-        "team_position", "rows", rate(F.col("rows"), F.col("_total")).alias("share")
-    )
+    # The total is a window over the aggregated rows: one per position value.
+    total = F.sum("rows").over(Window.partitionBy())
+    return counts.select("team_position", "rows", rate(F.col("rows"), total).alias("share"))
 
 
 def approx_distinct_players_by_region(participants: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -76,32 +76,29 @@ def match_details(matches: DataFrame) -> DataFrame:
 def duration_histogram(matches: DataFrame, bins: int = 40) -> DataFrame:
     """Counts of match length in minutes over ``bins`` equal bins.
 
-    The global min and max are one tiny aggregate joined back as a
-    single-row broadcast, so the rows are bucketed where they lie and only
-    per-bin partial counts are shuffled.
+    The global min and max are one small aggregate read first; the rows are
+    then bucketed where they lie with those two numbers as constants, and
+    only per-bin partial counts are shuffled.
     """
     bins = require_positive_int("bins", bins)
     x = matches.select(duration_minutes("game_duration").alias("x")).where(
         F.col("x").isNotNull()
     )
-    bounds = x.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).select(
-        "lo", ((F.col("hi") - F.col("lo")) / bins).alias("width")
-    )
-    bucket = F.when(
-        F.col("width") == 0, F.lit(0)
-    ).otherwise(
-        F.least(F.floor((F.col("x") - F.col("lo")) / F.col("width")), F.lit(bins - 1))
+    lo, hi = x.agg(F.min("x"), F.max("x")).first()
+    if lo is None:
+        return x.sparkSession.createDataFrame([], "bin int, bin_start double, bin_end double, cnt bigint")
+    width = (hi - lo) / bins
+    bucket = (
+        F.lit(0)
+        if width == 0
+        else F.least(F.floor((F.col("x") - F.lit(lo)) / F.lit(width)), F.lit(bins - 1))
     ).cast("int")
-    counted = (
-        x.crossJoin(F.broadcast(bounds))
-        .groupBy(bucket.alias("bin"), "lo", "width")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
-    start = F.col("lo") + F.col("bin") * F.col("width")
+    counted = x.groupBy(bucket.alias("bin")).agg(F.count(F.lit(1)).alias("cnt"))
+    start = F.lit(lo) + F.col("bin") * F.lit(width)
     return counted.select(
         "bin",
         start.alias("bin_start"),
-        (start + F.col("width")).alias("bin_end"),
+        (start + F.lit(width)).alias("bin_end"),
         "cnt",
     ).orderBy("bin")
 

@@ -97,22 +97,26 @@ def merge_participant_batch(target: VersionedTable, batch: DataFrame, seed: Data
 
 
 def merge_report(old: DataFrame, batch: DataFrame) -> DataFrame:
-    """Row and column counts of a participant merge, computed without writing."""
+    """Row and column counts of a participant merge, computed without writing.
+
+    Three counting jobs (old, batch, merged) give one report row.
+    """
     merged = merged_participants(old, batch)
-    one = (
-        old.agg(F.count(F.lit(1)).alias("old_rows"))
-        .crossJoin(batch.agg(F.count(F.lit(1)).alias("new_rows")))
-        .crossJoin(merged.agg(F.count(F.lit(1)).alias("merged_rows")))
+    old_rows, new_rows, merged_rows = old.count(), batch.count(), merged.count()
+    row = (
+        old_rows,
+        new_rows,
+        merged_rows,
+        old_rows + new_rows - merged_rows,
+        len(old.columns),
+        len(batch.columns),
+        len(merged.columns),
     )
-    return one.select(
-        "old_rows",
-        "new_rows",
-        "merged_rows",
-        (F.col("old_rows") + F.col("new_rows") - F.col("merged_rows")).alias("duplicates_removed"),
-        F.lit(len(old.columns)).cast("int").alias("old_columns"),
-        F.lit(len(batch.columns)).cast("int").alias("new_columns"),
-        F.lit(len(merged.columns)).cast("int").alias("merged_columns"),
+    schema = (
+        "old_rows bigint, new_rows bigint, merged_rows bigint, duplicates_removed bigint, "
+        "old_columns int, new_columns int, merged_columns int"
     )
+    return old.sparkSession.createDataFrame([row], schema)
 
 
 def merged_matches(old: DataFrame, new: DataFrame) -> DataFrame:
