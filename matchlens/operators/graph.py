@@ -48,9 +48,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     return labels
 
 
-def win_graph_rank(
-    results: DataFrame, damping: float = 0.85, rounds: int = 20, checkpoint_every: int = 5
-) -> DataFrame:
+def win_graph_rank(results: DataFrame, damping: float = 0.85, rounds: int = 20) -> DataFrame:
     """Link-analysis score over who beat whom, PageRank style.
 
     ``results`` has one row per (match_id, puuid, win). Each player splits
@@ -58,8 +56,9 @@ def win_graph_rank(
     received evenly to its winners. Players who never lost spread their
     score over everyone (the usual dangling-node rule), and a
     ``1 - damping`` share is spread evenly each round. Scores sum to 1.
-    Scores are checkpointed every ``checkpoint_every`` rounds and after the
-    last one, which keeps plans short without a write per round.
+    Each round's scores are checkpointed, so the next round (and the
+    one-number dangling sum read from them) starts from stored scores
+    rather than recomputing earlier rounds.
     """
     spark = results.sparkSession
     ensure_checkpoint_dir(spark)
@@ -74,12 +73,11 @@ def win_graph_rank(
     winners_per_match = wins.groupBy("match_id").agg(F.count(F.lit(1)).alias("n_winners"))
     wins = wins.join(winners_per_match, "match_id").checkpoint(eager=True)
     losses = losses.join(players.select(F.col("puuid").alias("loser"), "losses"), "loser").checkpoint(eager=True)
-    scores = players.select("puuid", F.lit(1.0 / n).alias("score"))
-    for i in range(1, rounds + 1):
+    never_lost = players.where(F.col("losses") == 0).select("puuid")
+    scores = players.select("puuid", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
+    for _ in range(rounds):
         # Mass held by players who never lost: one number per round.
-        dangling = (
-            players.where(F.col("losses") == 0).join(scores, "puuid").agg(F.sum("score")).first()[0] or 0.0
-        )
+        dangling = scores.join(never_lost, "puuid", "left_semi").agg(F.sum("score")).first()[0] or 0.0
         per_match = (
             losses.join(scores.withColumnRenamed("puuid", "loser"), "loser")
             .groupBy("match_id")
@@ -100,7 +98,6 @@ def win_graph_rank(
                     + damping * (F.coalesce(F.col("got"), F.lit(0.0)) + F.lit(dangling / n))
                 ).alias("score"),
             )
+            .checkpoint(eager=True)
         )
-        if i % checkpoint_every == 0 or i == rounds:
-            scores = scores.checkpoint(eager=True)
     return players.join(scores, "puuid")
