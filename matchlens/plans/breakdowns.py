@@ -17,6 +17,7 @@ from ..functions import (
     patch_of,
     rate,
     region_label,
+    win_flag,
     wins,
 )
 
@@ -69,18 +70,25 @@ def champion_stats_rollup(participants: DataFrame) -> DataFrame:
     )
 
 
-def _patch_per_match(matches: DataFrame) -> DataFrame:
-    return matches.select("match_id", patch_of("game_version").alias("patch"))
-
-
 def champion_win_rate_by_patch(participants: DataFrame, matches: DataFrame) -> DataFrame:
-    """Champion games and win rate per patch; every match row a participant joins counts."""
-    joined = participants.select("match_id", "champion", "win").join(
-        _patch_per_match(matches), "match_id", "inner"
+    """Champion games and win rate per patch; every match row a participant joins counts.
+
+    Matches are first reduced to one row per (match, patch) with its number
+    of rows, and the participant side is weighted by it: the same counts as
+    the row-multiplying join, without materialising repeated match rows.
+    """
+    per_match = (
+        matches.select("match_id", patch_of("game_version").alias("patch"))
+        .groupBy("match_id", "patch")
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
+    joined = participants.select("match_id", "champion", "win").join(per_match, "match_id", "inner")
     return (
         joined.groupBy("patch", "champion")
-        .agg(F.count(F.lit(1)).alias("games"), wins().alias("wins"))
+        .agg(
+            F.sum("_n").cast("bigint").alias("games"),
+            F.sum(F.col("_n") * win_flag()).cast("bigint").alias("wins"),
+        )
         .withColumn("win_rate", rate(F.col("wins"), F.col("games")))
     )
 

@@ -24,6 +24,7 @@ from ..functions import (
     region_order,
     round2,
     short_id,
+    win_flag,
     win_rate,
 )
 from ..operators.relational import order_desc_then_key, require_positive_int, top_k
@@ -32,22 +33,36 @@ from ..operators.relational import order_desc_then_key, require_positive_int, to
 def overview(participants: DataFrame, players: DataFrame, matches: DataFrame) -> DataFrame:
     """One headline row over participants left-joined to both dimensions.
 
-    Repeated dimension keys multiply rows, exactly like the SQL left join,
-    and the mean duration is weighted by joined participant rows.
+    The result equals that of the plain left joins, where repeated dimension
+    keys multiply participant rows and the mean duration is weighted by
+    joined rows. Instead of materialising that product, each dimension is
+    first reduced to one row per key (its multiplicity, and for matches the
+    duration sum and count), and the measures are weighted sums over the
+    participant rows: the joined row count never exceeds the fact table,
+    however often a key repeats.
     """
-    p = participants.select("match_id", "puuid", "champion", "win")
-    u = players.select(F.col("puuid").alias("u_puuid"))
-    m = matches.select(F.col("match_id").alias("m_match_id"), "game_duration")
-    joined = p.join(u, p.puuid == u.u_puuid, "left").join(
-        m, p.match_id == m.m_match_id, "left"
+    u = players.groupBy(F.col("puuid").alias("_pk")).agg(F.count(F.lit(1)).alias("_nu"))
+    m = matches.groupBy(F.col("match_id").alias("_mk")).agg(
+        F.count(F.lit(1)).alias("_nm"),
+        F.sum("game_duration").alias("_dur_sum"),
+        F.count("game_duration").alias("_dur_n"),
     )
+    p = participants.select("match_id", "puuid", "champion", "win")
+    joined = p.join(u, p.puuid == u._pk, "left").join(m, p.match_id == m._mk, "left")
+    nu = F.coalesce(F.col("_nu"), F.lit(1))
+    nm = F.coalesce(F.col("_nm"), F.lit(1))
+    weight = nu * nm
     return joined.agg(
-        F.count_distinct("u_puuid").alias("players_count"),
-        F.count_distinct("m_match_id").alias("matches_count"),
-        F.count(F.lit(1)).alias("participant_rows"),
+        F.count_distinct("_pk").alias("players_count"),
+        F.count_distinct("_mk").alias("matches_count"),
+        F.sum(weight).cast("bigint").alias("participant_rows"),
         F.count_distinct("champion").alias("champions_count"),
-        round2(F.avg("game_duration") / 60.0).alias("avg_match_duration_min"),
-        win_rate().alias("avg_win_rate"),
+        round2(
+            F.try_divide(F.sum(nu * F.col("_dur_sum")).cast("double"), F.sum(nu * F.col("_dur_n"))) / 60.0
+        ).alias("avg_match_duration_min"),
+        round2(100 * F.try_divide(F.sum(weight * win_flag()).cast("double"), F.sum(weight))).alias(
+            "avg_win_rate"
+        ),
     )
 
 
