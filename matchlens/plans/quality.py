@@ -48,20 +48,23 @@ def duplicate_key_audit(players: DataFrame, matches: DataFrame, participants: Da
 def orphan_audit(participants: DataFrame, matches: DataFrame, players: DataFrame) -> DataFrame:
     """Participant rows whose match, or player, is absent from its dimension.
 
-    Written as anti joins on the key columns alone; a NULL key finds no
+    Participant rows are first counted per key, which collapses a heavily
+    repeated key before any shuffle; the distinct keys are anti-joined with
+    the dimension's keys and their row counts summed. A NULL key finds no
     partner and so counts as an orphan. Each check always yields its row.
     """
-    p = participants.select("match_id", "puuid")
-    no_match = p.join(matches.select("match_id"), "match_id", "left_anti")
-    no_player = p.join(players.select("puuid"), "puuid", "left_anti")
+
+    def orphans(key: str, dim: DataFrame, name: str) -> DataFrame:
+        per_key = participants.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+        missing = per_key.join(dim.select(key), key, "left_anti")
+        return missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("problem_rows")).select(
+            F.lit(name).alias("check_name"), "problem_rows"
+        )
+
     return _union_all(
         [
-            no_match.agg(F.count(F.lit(1)).alias("problem_rows")).select(
-                F.lit("participants_without_match").alias("check_name"), "problem_rows"
-            ),
-            no_player.agg(F.count(F.lit(1)).alias("problem_rows")).select(
-                F.lit("participants_without_player").alias("check_name"), "problem_rows"
-            ),
+            orphans("match_id", matches, "participants_without_match"),
+            orphans("puuid", players, "participants_without_player"),
         ]
     )
 
