@@ -24,6 +24,7 @@ from .plans import (
     quality,
     storage,
 )
+from .sources import views
 from .sources.store import VersionedTable, scratch_dir
 from .streaming import documents as stream
 from .sources.tables import Tables, scan_table
@@ -431,3 +432,17 @@ def dashboard_run(spark: SparkSession, root: str) -> DataFrame:
     """One dashboard refresh over the stored tables."""
     t = Tables(spark, root)
     return dashboard.dashboard_run(t.participants, t.players, t.matches)
+
+
+# -------------------------------------------- SQL over the tables by name
+
+
+def sql_over_views(spark: SparkSession, root: str) -> DataFrame:
+    """The champion report written as Spark SQL over the stored tables, with bound thresholds."""
+    return views.sql_over_views(
+        spark, root, views.CHAMPION_STATS_SPARK_SQL, {"min_games": 10, "top_n": 30}
+    )
+
+
+def metric_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.metric_pairs_all(Tables(spark, root).participants)

@@ -335,3 +335,17 @@ def dashboard_run(participants: DataFrame, players: DataFrame, matches: DataFram
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def metric_pairs_all(participants: DataFrame) -> DataFrame:
+    """The three point sets of the dashboard in one table, named by ``pair``."""
+    sets = {
+        "damage_vs_win_rate": champion_damage_vs_win_rate(participants),
+        "kda_vs_win_rate": player_kda_vs_win_rate(participants),
+        "gold_vs_damage": champion_gold_vs_damage(participants),
+    }
+    frames = [df.select(F.lit(name).alias("pair"), "*") for name, df in sets.items()]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

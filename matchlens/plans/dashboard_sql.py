@@ -147,3 +147,9 @@ CHAMPION_GOLD_VS_DAMAGE_SQL = f"""
 SELECT champion AS label, avg_gold AS x, avg_damage AS y, games
 FROM ({COMBAT_STATS_SQL}) s
 """
+
+METRIC_PAIRS_SQL = f"""
+SELECT 'damage_vs_win_rate' AS pair, * FROM ({CHAMPION_DAMAGE_VS_WIN_RATE_SQL})
+UNION ALL SELECT 'kda_vs_win_rate', * FROM ({PLAYER_KDA_VS_WIN_RATE_SQL})
+UNION ALL SELECT 'gold_vs_damage', * FROM ({CHAMPION_GOLD_VS_DAMAGE_SQL})
+"""
