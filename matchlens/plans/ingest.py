@@ -1,7 +1,8 @@
 """The extraction job: ladder -> top players -> histories -> documents -> tables.
 
 Every input is a table of landed responses, so the job is a chain of joins
-over them. Its outputs (participants, matches, players, rejects, counts)
+over them. The chosen documents (bounded by the job's parameters) are
+landed first, once, and every later stage reads that copy. Its outputs (participants, matches, players, rejects, counts)
 are each written to a new version and committed; the commit markers are
 the job's recorded progress. A restarted job skips every committed output
 and recomputes the rest from the same inputs, so after any stop the final
@@ -23,6 +24,10 @@ from . import ladder
 
 OUTPUTS = ("participants", "matches", "players", "rejects", "counts")
 
+# Internal first stage: the chosen documents, at most
+# players_count x matches_per_player rows, landed once for the later stages.
+DOCUMENTS = "documents"
+
 
 @dataclass(frozen=True)
 class IngestParams:
@@ -72,8 +77,13 @@ def matches_of(docs: DataFrame) -> DataFrame:
     )
 
 
-def ingest_rejects(ladder_pages, history_pages, match_pages, p: IngestParams) -> DataFrame:
-    """What the job skipped: players without history, ids without a document, bad documents."""
+def ingest_rejects(
+    ladder_pages, history_pages, match_pages, p: IngestParams, chosen: DataFrame | None = None
+) -> DataFrame:
+    """What the job skipped: players without history, ids without a document, bad documents.
+
+    ``chosen`` may pass the already selected documents to avoid selecting them again.
+    """
     players = selected_players(ladder_pages, p)
     ok_hist = history_pages.where(F.col("status") == 200).select("puuid").distinct()
     no_history = players.join(ok_hist, "puuid", "left_anti").select(
@@ -86,7 +96,9 @@ def ingest_rejects(ladder_pages, history_pages, match_pages, p: IngestParams) ->
     no_document = ids.join(ok_pages, "match_id", "left_anti").select(
         F.lit("match").alias("stage"), F.col("match_id").alias("item_key"), F.lit("no document").alias("reason")
     )
-    docs = with_document(chosen_documents(ladder_pages, history_pages, match_pages, p).select("body"))
+    if chosen is None:
+        chosen = chosen_documents(ladder_pages, history_pages, match_pages, p)
+    docs = with_document(chosen.select("body"))
     bad = docs.select(
         F.lit("document").alias("stage"),
         F.coalesce(F.col("doc.metadata.matchId"), F.lit("Unknown")).alias("item_key"),
@@ -116,7 +128,6 @@ def run_ingest(
     output after whose commit the run stops with ``IngestStopped``.
     """
     p = params or IngestParams()
-    docs = chosen_documents(ladder_pages, history_pages, match_pages, p)
     written: dict[str, str] = {}
 
     def stage(name: str, build):
@@ -128,11 +139,13 @@ def run_ingest(
         if stop_after == name:
             raise IngestStopped(name)
 
+    stage(DOCUMENTS, lambda: chosen_documents(ladder_pages, history_pages, match_pages, p))
+    docs = spark.read.parquet(written[DOCUMENTS])
     stage("participants", lambda: participants_of(docs))
     participants = spark.read.parquet(written["participants"])
     stage("matches", lambda: matches_of(docs))
     stage("players", lambda: participants.select("puuid").distinct())
-    stage("rejects", lambda: ingest_rejects(ladder_pages, history_pages, match_pages, p))
+    stage("rejects", lambda: ingest_rejects(ladder_pages, history_pages, match_pages, p, docs))
 
     def counts() -> DataFrame:
         frames = [

@@ -157,7 +157,7 @@ def test_ingest_refuses_bad_parameters():
         ingest.IngestParams(matches_per_player=2.5)
 
 
-@pytest.mark.parametrize("stop", ["participants", "matches", "players", "rejects"])
+@pytest.mark.parametrize("stop", ["documents", "participants", "matches", "players", "rejects"])
 def test_resume_equals_one_uninterrupted_run(spark, odd, tmp_root, stop):
     t = Tables(spark, odd)
     args = (spark, t.ladder_pages, t.history_pages, t.match_pages)
@@ -167,7 +167,7 @@ def test_resume_equals_one_uninterrupted_run(spark, odd, tmp_root, stop):
     # A version left half-written by the stop is never visible.
     os.makedirs(f"{tmp_root}/resumed/counts/v-00000000000000000001-deadbeef", exist_ok=True)
     resumed = ingest.run_ingest(*args, f"{tmp_root}/resumed")
-    for name in ingest.OUTPUTS:
+    for name in ingest.OUTPUTS + (ingest.DOCUMENTS,):
         assert_same_bag(spark_rows(spark.read.parquet(once[name])), spark_rows(spark.read.parquet(resumed[name])))
     counts = dict(spark_rows(spark.read.parquet(resumed["counts"])))
     assert counts["participants"] == len(brute.ingest_participants(odd))
