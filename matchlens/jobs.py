@@ -446,3 +446,12 @@ def sql_over_views(spark: SparkSession, root: str) -> DataFrame:
 
 def metric_pairs(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.metric_pairs_all(Tables(spark, root).participants)
+
+
+def champion_pick_rate_by_patch(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return breakdowns.champion_pick_rate_by_patch(t.participants, t.matches)
+
+
+def player_role_stats(spark: SparkSession, root: str) -> DataFrame:
+    return breakdowns.player_role_stats(Tables(spark, root).participant_batch)

@@ -251,3 +251,34 @@ __all__ = [
     "role_distribution",
     "version_adoption_by_day",
 ]
+
+
+def champion_pick_rate_by_patch(participants: DataFrame, matches: DataFrame) -> DataFrame:
+    """Share of each patch's matches in which each champion was picked.
+
+    ``picks`` = distinct matches of the patch with the champion on any
+    team, ``matches`` = distinct matches of the patch with participant rows;
+    a match listed under two versions counts in both patches. The patch
+    totals hold one row per patch and are joined back on it.
+    """
+    per_match = matches.select("match_id", patch_of("game_version").alias("patch")).distinct()
+    rows = participants.select("match_id", "champion").where(F.col("champion").isNotNull()).distinct()
+    picked = rows.join(per_match, "match_id", "inner")
+    picks = picked.groupBy("patch", "champion").agg(F.count(F.lit(1)).alias("picks"))
+    totals = (
+        participants.select("match_id").distinct().join(per_match, "match_id", "inner")
+        .groupBy(F.col("patch").alias("_tp")).agg(F.count(F.lit(1)).alias("matches"))
+    )
+    return picks.join(totals, F.col("patch").eqNullSafe(F.col("_tp"))).select(
+        "patch", "champion", "picks", "matches", rate(F.col("picks"), F.col("matches")).alias("pick_rate")
+    )
+
+
+def player_role_stats(batch: DataFrame) -> DataFrame:
+    """Games, wins and win rate of each player in each team position of an export batch."""
+    return (
+        batch.where(F.col("puuid").isNotNull())
+        .groupBy("puuid", "team_position")
+        .agg(F.count(F.lit(1)).alias("games"), wins().alias("wins"))
+        .withColumn("win_rate", rate(F.col("wins"), F.col("games")))
+    )

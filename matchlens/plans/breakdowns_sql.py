@@ -79,3 +79,23 @@ SELECT CAST(s.start_time AS DATE) AS game_date, COUNT(DISTINCT p.puuid) AS activ
 FROM participants p JOIN s ON p.match_id = s.match_id
 WHERE p.puuid IS NOT NULL GROUP BY 1
 """
+
+CHAMPION_PICK_RATE_BY_PATCH_SQL = f"""
+WITH pm AS (SELECT DISTINCT match_id, {PATCH.format(col='game_version')} AS patch FROM matches),
+picks AS (
+  SELECT pm.patch, r.champion, COUNT(*) AS picks
+  FROM (SELECT DISTINCT match_id, champion FROM participants WHERE champion IS NOT NULL) r
+  JOIN pm ON r.match_id = pm.match_id GROUP BY 1, 2),
+totals AS (
+  SELECT pm.patch, COUNT(*) AS matches
+  FROM (SELECT DISTINCT match_id FROM participants) p JOIN pm ON p.match_id = pm.match_id GROUP BY 1)
+SELECT picks.patch, champion, picks, matches, ROUND(100.0 * picks / matches, 2) AS pick_rate
+FROM picks JOIN totals ON picks.patch IS NOT DISTINCT FROM totals.patch
+"""
+
+PLAYER_ROLE_STATS_SQL = """
+SELECT puuid, team_position, COUNT(*) AS games,
+       CAST(SUM(CASE WHEN win THEN 1 ELSE 0 END) AS BIGINT) AS wins,
+       ROUND(100.0 * SUM(CASE WHEN win THEN 1 ELSE 0 END) / COUNT(*), 2) AS win_rate
+FROM participant_batch WHERE puuid IS NOT NULL GROUP BY 1, 2
+"""

@@ -142,6 +142,8 @@ ORACLE = {
     "player_champion_pool": (jobs.player_champion_pool, bsql.PLAYER_CHAMPION_POOL_SQL, False),
     "metric_win_correlation": (jobs.metric_win_correlation, bsql.METRIC_WIN_CORRELATION_SQL, False),
     "daily_active_players": (jobs.daily_active_players, bsql.DAILY_ACTIVE_PLAYERS_SQL, False),
+    "champion_pick_rate_by_patch": (jobs.champion_pick_rate_by_patch, bsql.CHAMPION_PICK_RATE_BY_PATCH_SQL, False),
+    "player_role_stats": (jobs.player_role_stats, bsql.PLAYER_ROLE_STATS_SQL, False),
 }
 
 
