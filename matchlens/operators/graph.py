@@ -11,40 +11,64 @@ executor's work be re-read instead of recomputed from the first round.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.store import ensure_checkpoint_dir
 
 
+def _partitions(spark) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _keep(df: DataFrame, key: str, partitions: int) -> DataFrame:
+    """Hash-partition a table that every round joins on ``key`` and keep it.
+
+    The partitioning is what lets each round join it without shuffling it
+    again; the cache holds it between rounds and its short lineage (a scan
+    and an aggregate) is what a lost partition is rebuilt from.
+    """
+    return df.repartition(partitions, key).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Smallest reachable node id per node of a bipartite (group, node) edge list.
 
     ``edges`` has columns ``group`` and ``node``. Labels start as the node
     ids; each round a group takes the smallest label of its nodes and each
     node the smallest label of its groups. It stops when no label changes,
-    after about as many rounds as the graph's diameter.
+    after about as many rounds as the graph's diameter. The edge list is
+    kept twice, partitioned by node and by group, so rounds shuffle labels
+    and partial minima only.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    edges = edges.select("group", "node").distinct().checkpoint(eager=True)
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        group_min = edges.join(labels, "node").groupBy("group").agg(F.min("label").alias("glabel"))
-        pushed = edges.join(group_min, "group").groupBy("node").agg(F.min("glabel").alias("new_label"))
-        updated = (
-            labels.join(pushed, "node", "left")
-            .select(
-                "node",
-                F.least("label", F.coalesce("new_label", "label")).alias("label"),
-                (F.coalesce(F.col("new_label"), F.col("label")) < F.col("label")).alias("_changed"),
+    n = _partitions(spark)
+    distinct_edges = edges.select("group", "node").distinct()
+    by_node = _keep(distinct_edges, "node", n)
+    by_group = _keep(distinct_edges, "group", n)
+    labels = by_node.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
+    try:
+        for _ in range(max_rounds):
+            group_min = by_node.join(labels, "node").groupBy("group").agg(F.min("label").alias("glabel"))
+            pushed = by_group.join(group_min, "group").groupBy("node").agg(F.min("glabel").alias("new_label"))
+            updated = (
+                labels.join(pushed, "node", "left")
+                .select(
+                    "node",
+                    F.least("label", F.coalesce("new_label", "label")).alias("label"),
+                    (F.coalesce(F.col("new_label"), F.col("label")) < F.col("label")).alias("_changed"),
+                )
+                .checkpoint(eager=True)
             )
-            .checkpoint(eager=True)
-        )
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
+            changed = updated.where("_changed").limit(1).count()
+            labels = updated.drop("_changed")
+            if changed == 0:
+                break
+    finally:
+        by_node.unpersist()
+        by_group.unpersist()
     return labels
 
 
@@ -56,48 +80,66 @@ def win_graph_rank(results: DataFrame, damping: float = 0.85, rounds: int = 20)
     received evenly to its winners. Players who never lost spread their
     score over everyone (the usual dangling-node rule), and a
     ``1 - damping`` share is spread evenly each round. Scores sum to 1.
-    Each round's scores are checkpointed, so the next round (and the
-    one-number dangling sum read from them) starts from stored scores
-    rather than recomputing earlier rounds.
+
+    Loss edges are kept partitioned by loser, win edges by match and the
+    player table by player, so a round shuffles only the per-player scores
+    and its two partial aggregates. Each round's scores are checkpointed;
+    the dangling sum is read from them.
     """
     spark = results.sparkSession
     ensure_checkpoint_dir(spark)
-    losses = results.where(~F.col("win")).select("match_id", F.col("puuid").alias("loser"))
-    wins = results.where(F.col("win")).select("match_id", F.col("puuid").alias("winner"))
-    players = results.groupBy("puuid").agg(
-        F.count_if("win").alias("wins"), F.count_if(~F.col("win")).alias("losses")
-    ).checkpoint(eager=True)
+    n_parts = _partitions(spark)
+    players = _keep(
+        results.groupBy("puuid").agg(F.count_if("win").alias("wins"), F.count_if(~F.col("win")).alias("losses")),
+        "puuid",
+        n_parts,
+    )
     n = players.count()
     if n == 0:
-        return players.withColumn("score", F.lit(None).cast("double"))
-    winners_per_match = wins.groupBy("match_id").agg(F.count(F.lit(1)).alias("n_winners"))
-    wins = wins.join(winners_per_match, "match_id").checkpoint(eager=True)
-    losses = losses.join(players.select(F.col("puuid").alias("loser"), "losses"), "loser").checkpoint(eager=True)
+        players.unpersist()
+        return results.sparkSession.createDataFrame([], "puuid string, wins bigint, losses bigint, score double")
+    win_rows = results.where(F.col("win")).select("match_id", F.col("puuid").alias("winner"))
+    winners_per_match = win_rows.groupBy("match_id").agg(F.count(F.lit(1)).alias("n_winners"))
+    wins = _keep(win_rows.join(winners_per_match, "match_id"), "match_id", n_parts)
+    losses = _keep(
+        results.where(~F.col("win"))
+        .select("match_id", F.col("puuid").alias("loser"))
+        .join(players.select(F.col("puuid").alias("loser"), "losses"), "loser"),
+        "loser",
+        n_parts,
+    )
     never_lost = players.where(F.col("losses") == 0).select("puuid")
     scores = players.select("puuid", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
-    for _ in range(rounds):
-        # Mass held by players who never lost: one number per round.
-        dangling = scores.join(never_lost, "puuid", "left_semi").agg(F.sum("score")).first()[0] or 0.0
-        per_match = (
-            losses.join(scores.withColumnRenamed("puuid", "loser"), "loser")
-            .groupBy("match_id")
-            .agg(F.sum(F.col("score") / F.col("losses")).alias("pool"))
-        )
-        received = (
-            wins.join(per_match, "match_id")
-            .groupBy("winner")
-            .agg(F.sum(F.col("pool") / F.col("n_winners")).alias("got"))
-        )
-        scores = (
-            players.select("puuid")
-            .join(received.withColumnRenamed("winner", "puuid"), "puuid", "left")
-            .select(
-                "puuid",
-                (
-                    (1 - damping) / n
-                    + damping * (F.coalesce(F.col("got"), F.lit(0.0)) + F.lit(dangling / n))
-                ).alias("score"),
+    try:
+        for _ in range(rounds):
+            # Mass held by players who never lost: one number per round, read
+            # from the stored scores.
+            dangling = scores.join(never_lost, "puuid", "left_semi").agg(F.sum("score")).first()[0] or 0.0
+            per_match = (
+                losses.join(scores.withColumnRenamed("puuid", "loser"), "loser")
+                .groupBy("match_id")
+                .agg(F.sum(F.col("score") / F.col("losses")).alias("pool"))
+            )
+            received = (
+                wins.join(per_match, "match_id")
+                .groupBy("winner")
+                .agg(F.sum(F.col("pool") / F.col("n_winners")).alias("got"))
+            )
+            scores = (
+                players.select("puuid")
+                .join(received.withColumnRenamed("winner", "puuid"), "puuid", "left")
+                .select(
+                    "puuid",
+                    (
+                        (1 - damping) / n
+                        + damping * (F.coalesce(F.col("got"), F.lit(0.0)) + F.lit(dangling / n))
+                    ).alias("score"),
+                )
+                .checkpoint(eager=True)
             )
-            .checkpoint(eager=True)
-        )
-    return players.join(scores, "puuid")
+        result = players.join(scores, "puuid").checkpoint(eager=True)
+    finally:
+        players.unpersist()
+        wins.unpersist()
+        losses.unpersist()
+    return result
