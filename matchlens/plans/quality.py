@@ -126,11 +126,14 @@ def fetch_status_summary(pages: dict[str, DataFrame]) -> DataFrame:
     frames = []
     for name, df in pages.items():
         attempts = F.col("attempts") if "attempts" in df.columns else F.lit(None).cast("bigint")
-        once = landed_once(df.select("fetch_id", "status", "body", attempts.alias("attempts")))
+        # Only whether a body is present travels through the de-duplication.
+        once = landed_once(
+            df.select("fetch_id", "status", F.col("body").isNotNull().alias("has_body"), attempts.alias("attempts"))
+        )
         frames.append(
             once.groupBy("status").agg(
                 F.count(F.lit(1)).alias("responses"),
-                F.count("body").alias("with_body"),
+                F.count_if("has_body").alias("with_body"),
                 F.sum("attempts").cast("bigint").alias("total_attempts"),
             ).select(F.lit(name).alias("source"), "status", "responses", "with_body", "total_attempts")
         )
