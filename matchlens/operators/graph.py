@@ -77,14 +77,15 @@ def win_graph_rank(results: DataFrame, damping: float = 0.85, rounds: int = 20)
 
     ``results`` has one row per (match_id, puuid, win). Each player splits
     its score evenly over the matches it lost; each match passes what it
-    received evenly to its winners. Players who never lost spread their
-    score over everyone (the usual dangling-node rule), and a
-    ``1 - damping`` share is spread evenly each round. Scores sum to 1.
+    received evenly to its winners; every round adds ``(1 - damping) / n``
+    to every player. Mass held by players who never lost is not passed on
+    during the rounds; the scores are normalised to sum to 1 at the end. At
+    convergence this equals spreading that mass evenly each round (both are
+    proportional to the same fixed point), without a global sum per round.
 
     Loss edges are kept partitioned by loser, win edges by match and the
     player table by player, so a round shuffles only the per-player scores
-    and its two partial aggregates. Each round's scores are checkpointed;
-    the dangling sum is read from them.
+    and its two partial aggregates. Each round's scores are checkpointed.
     """
     spark = results.sparkSession
     ensure_checkpoint_dir(spark)
@@ -108,13 +109,9 @@ def win_graph_rank(results: DataFrame, damping: float = 0.85, rounds: int = 20)
         "loser",
         n_parts,
     )
-    never_lost = players.where(F.col("losses") == 0).select("puuid")
     scores = players.select("puuid", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
     try:
         for _ in range(rounds):
-            # Mass held by players who never lost: one number per round, read
-            # from the stored scores.
-            dangling = scores.join(never_lost, "puuid", "left_semi").agg(F.sum("score")).first()[0] or 0.0
             per_match = (
                 losses.join(scores.withColumnRenamed("puuid", "loser"), "loser")
                 .groupBy("match_id")
@@ -130,14 +127,16 @@ def win_graph_rank(results: DataFrame, damping: float = 0.85, rounds: int = 20)
                 .join(received.withColumnRenamed("winner", "puuid"), "puuid", "left")
                 .select(
                     "puuid",
-                    (
-                        (1 - damping) / n
-                        + damping * (F.coalesce(F.col("got"), F.lit(0.0)) + F.lit(dangling / n))
-                    ).alias("score"),
+                    ((1 - damping) / n + damping * F.coalesce(F.col("got"), F.lit(0.0))).alias("score"),
                 )
                 .checkpoint(eager=True)
             )
-        result = players.join(scores, "puuid").checkpoint(eager=True)
+        total = scores.agg(F.sum("score")).first()[0]
+        result = (
+            players.join(scores, "puuid")
+            .withColumn("score", F.col("score") / F.lit(total))
+            .checkpoint(eager=True)
+        )
     finally:
         players.unpersist()
         wins.unpersist()

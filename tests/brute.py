@@ -432,11 +432,46 @@ def win_graph_scores(root: str, damping=0.85, rounds=20) -> dict[str, float]:
             pool = sum(s[i] / losses[i] for i in losers[m])
             for i in winners[m]:
                 got[i] += pool / len(winners[m])
-        dangling = s[losses == 0].sum()
-        s = (1 - damping) / n + damping * (got + dangling / n)
+        s = (1 - damping) / n + damping * got
+    s = s / s.sum()
     return {u: s[i] for u, i in idx.items()}
 
 
+def win_graph_fixed_point(root: str, damping=0.85) -> dict[str, float]:
+    """Exact PageRank with never-losing players' mass spread evenly, by a linear solve."""
+    import numpy as np
+
+    results = {(p["match_id"], p["puuid"], p["win"]) for p in rows(root, "participants")
+               if p["puuid"] is not None and p["win"] is not None}
+    by_match = defaultdict(list)
+    for m, u, w in results:
+        by_match[m].append((u, w))
+    players = sorted({u for rs in by_match.values() for u, _ in rs
+                      if any(w for _, w in rs) and any(not w for _, w in rs) and len({x for x, _ in rs}) == len(rs)})
+    idx = {u: i for i, u in enumerate(players)}
+    n = len(players)
+    M = np.zeros((n, n))
+    losses = np.zeros(n)
+    rated = [rs for rs in by_match.values()
+             if any(w for _, w in rs) and any(not w for _, w in rs) and len({x for x, _ in rs}) == len(rs)]
+    for rs in rated:
+        for u, w in rs:
+            if not w:
+                losses[idx[u]] += 1
+    for rs in rated:
+        ws = [idx[u] for u, w in rs if w]
+        for u, w in rs:
+            if not w:
+                for j in ws:
+                    M[j, idx[u]] += 1.0 / losses[idx[u]] / len(ws)
+    dangling = np.where(losses == 0, 1.0 / n, 0.0)
+    G = damping * (M + np.outer(np.ones(n), dangling)) + (1 - damping) / n * np.ones((n, n))
+    vals, vecs = np.linalg.eig(G)
+    v = np.real(vecs[:, np.argmax(np.real(vals))])
+    v = v / v.sum()
+    return {u: v[i] for u, i in idx.items()}
+
+
 def stream_participants(root: str) -> list[tuple]:
     return [r for doc in latest_usable(root).values() for r in participant_rows(doc)]
 

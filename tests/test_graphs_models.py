@@ -37,6 +37,18 @@ def test_win_graph_rank_matches_power_iteration(spark, odd):
         assert abs(got[k] - v) < 1e-12
 
 
+def test_win_graph_rank_converges_to_the_evenly_spread_fixed_point(spark, sf0001):
+    from matchlens.operators.graph import win_graph_rank
+    from matchlens.plans.graphs import rated_results
+
+    p = spark.read.parquet(f"{sf0001}/participants.parquet")
+    got = {r[0]: r[3] for r in spark_rows(win_graph_rank(rated_results(p), rounds=100).select("puuid", "wins", "losses", "score"))}
+    want = brute.win_graph_fixed_point(sf0001)
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert abs(got[k] - v) < 1e-8
+
+
 def test_rated_results_drop_unclean_matches(spark):
     # Made-up results: m1 clean, m2 one-sided, m3 has a player on both sides.
     rows = [
