@@ -171,3 +171,28 @@ def test_resume_equals_one_uninterrupted_run(spark, odd, tmp_root, stop):
         assert_same_bag(spark_rows(spark.read.parquet(once[name])), spark_rows(spark.read.parquet(resumed[name])))
     counts = dict(spark_rows(spark.read.parquet(resumed["counts"])))
     assert counts["participants"] == len(brute.ingest_participants(odd))
+
+
+def test_match_merge_and_upsert_are_idempotent(spark, odd, tmp_root):
+    from matchlens.plans import documents
+
+    t = Tables(spark, odd)
+    target = VersionedTable(spark, f"{tmp_root}/matches")
+    headers = documents.derive_matches(t.match_pages)
+    merge.merge_match_batch(target, headers, seed=t.matches)
+    once = spark_rows(target.read())
+    report = merge.merge_match_batch(target, headers)
+    assert_same_bag(spark_rows(target.read()), once)
+    assert report.duplicates_removed == report.new_rows
+
+    up = VersionedTable(spark, f"{tmp_root}/upserted")
+    latest = documents.latest_document_header(t.match_pages)
+    merge.upsert_matches(up, latest, seed=t.matches)
+    first = spark_rows(up.read())
+    merge.upsert_matches(up, latest)
+    assert_same_bag(spark_rows(up.read()), first)
+    ids_with_docs = {r[0] for r in spark_rows(latest)}
+    per_id = {}
+    for r in first:
+        per_id[r[0]] = per_id.get(r[0], 0) + 1
+    assert all(per_id[i] == 1 for i in ids_with_docs)
