@@ -37,8 +37,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
     ``edges`` has columns ``group`` and ``node``. Labels start as the node
     ids; each round a group takes the smallest label of its nodes and each
-    node the smallest label of its groups. It stops when no label changes,
-    after about as many rounds as the graph's diameter. The edge list is
+    node the smallest label of its groups, then the label of its label
+    (pointer jumping). It stops when no label changes, after about
+    log(diameter) rounds on long chains. The edge list is
     kept twice, partitioned by node and by group, so rounds shuffle labels
     and partial minima only.
     """
@@ -53,12 +54,19 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         for _ in range(max_rounds):
             group_min = by_node.join(labels, "node").groupBy("group").agg(F.min("label").alias("glabel"))
             pushed = by_group.join(group_min, "group").groupBy("node").agg(F.min("glabel").alias("new_label"))
+            stepped = labels.join(pushed, "node", "left").select(
+                "node", F.col("label").alias("old"), F.least("label", F.coalesce("new_label", "label")).alias("label")
+            )
+            # Pointer jumping: a node also takes its label's label. Labels stay
+            # node ids of the same component and only decrease, and a chain is
+            # then resolved in about log(length) rounds instead of its length.
+            hop = stepped.select(F.col("node").alias("label"), F.col("label").alias("hop"))
             updated = (
-                labels.join(pushed, "node", "left")
+                stepped.join(hop, "label", "left")
                 .select(
                     "node",
-                    F.least("label", F.coalesce("new_label", "label")).alias("label"),
-                    (F.coalesce(F.col("new_label"), F.col("label")) < F.col("label")).alias("_changed"),
+                    F.least("label", F.coalesce("hop", "label")).alias("label"),
+                    (F.least("label", F.coalesce("hop", "label")) < F.col("old")).alias("_changed"),
                 )
                 .checkpoint(eager=True)
             )

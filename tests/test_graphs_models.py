@@ -18,14 +18,14 @@ def test_components_match_union_find(spark, sf001, odd):
 
 
 def test_components_of_a_long_chain(spark):
-    # Made-up chain a-b-c-...: labels must travel the whole path.
-    names = [f"p{i:02d}" for i in range(12)]
-    edges = spark.createDataFrame(
-        [(f"m{i}", names[i]) for i in range(11)] + [(f"m{i}", names[i + 1]) for i in range(11)],
-        "group string, node string",
-    )
-    got = spark_rows(connected_components(edges))
-    assert sorted(got) == [(n, "p00") for n in names]
+    # Made-up chain p00-p01-...-p63 plus a separate pair: labels must travel
+    # the whole path, in far fewer rounds than its length.
+    names = [f"p{i:02d}" for i in range(64)]
+    rows = [(f"m{i}", names[i]) for i in range(63)] + [(f"m{i}", names[i + 1]) for i in range(63)]
+    rows += [("x", "q1"), ("x", "q2")]
+    edges = spark.createDataFrame(rows, "group string, node string")
+    got = spark_rows(connected_components(edges, max_rounds=12))
+    assert sorted(got) == sorted([(n, "p00") for n in names] + [("q1", "q1"), ("q2", "q1")])
 
 
 def test_win_graph_rank_matches_power_iteration(spark, odd):
