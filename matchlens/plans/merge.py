@@ -54,10 +54,27 @@ def conform_columns(batch: DataFrame) -> DataFrame:
     return renamed.select(*lead, *rest, *other)
 
 
+NESTED_TEXT = ("items", "perks")
+
+
+def recanonicalize_text(df: DataFrame, columns=NESTED_TEXT) -> DataFrame:
+    """Rewrite JSON text cells of ``columns`` in the canonical form.
+
+    Text written by other tools (spaces after separators, keys in insertion
+    order) is parsed and written again, so it compares equal to the same
+    value converted from a nested column; text that is not JSON is kept.
+    """
+    out = df
+    for c in columns:
+        if c in df.columns and df.schema[c].dataType == T.StringType():
+            out = out.withColumn(c, F.coalesce(F.to_json(F.try_parse_json(F.col(c))), F.col(c)))
+    return out
+
+
 def merged_participants(old: DataFrame, batch: DataFrame) -> DataFrame:
     """Stored participants plus a batch, nested cells as JSON, whole-row distinct."""
-    a = normalize_nested(conform_columns(old))
-    b = normalize_nested(conform_columns(batch))
+    a = recanonicalize_text(normalize_nested(conform_columns(old)))
+    b = recanonicalize_text(normalize_nested(conform_columns(batch)))
     stacked = union_by_name(a, b)
     order = [c for c in PARTICIPANTS.names + BATCH_EXTRA.names if c in stacked.columns]
     order += [c for c in stacked.columns if c not in order]

@@ -196,3 +196,21 @@ def test_match_merge_and_upsert_are_idempotent(spark, odd, tmp_root):
     for r in first:
         per_id[r[0]] = per_id.get(r[0], 0) + 1
     assert all(per_id[i] == 1 for i in ids_with_docs)
+
+
+def test_merge_recanonicalizes_older_json_text(spark, tmp_root):
+    # Made-up stored row whose nested cells were written as spaced, unsorted JSON text.
+    old = spark.createDataFrame(
+        [("M_1", "a", "X", 1, 1, 1, 1, 1, 1, True, 100, "TOP", "[1, 2]", '{"sub_style": null, "primary_style": 8100}')],
+        "match_id string, puuid string, champion string, kills bigint, deaths bigint, assists bigint, "
+        "gold_earned bigint, total_damage_to_champions bigint, vision_score bigint, win boolean, "
+        "team_id bigint, team_position string, items string, perks string",
+    )
+    batch = spark.createDataFrame(
+        [("M_1", 100, "a", "X", "TOP", 1, 1, 1, 1, 1, 1, True, [1, 2], (8100, None))],
+        "match_id string, team_id bigint, puuid string, champion string, team_position string, kills bigint, "
+        "deaths bigint, assists bigint, gold bigint, damage bigint, vision_score bigint, win boolean, "
+        "items array<bigint>, perks struct<primary_style:bigint,sub_style:bigint>",
+    )
+    report = merge.merge_participant_batch(VersionedTable(spark, f"{tmp_root}/p"), batch, seed=old)
+    assert report.merged_rows == 1
