@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the exact reports in ``breakdowns.py``."""
+"""Expected-result SQL (DuckDB dialect) for the exact reports in ``breakdowns.py``."""
 
 from .dashboard_sql import EPOCH_TS, REGION_CASE
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the dashboard reports.
+"""Expected-result SQL (DuckDB dialect) for the dashboard reports.
 
 Each constant states what one report returns, over views named after the
 stored tables. The tests run them with DuckDB and compare with the Spark

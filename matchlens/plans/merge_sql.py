@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the match-table merges in ``merge.py``."""
+"""Expected-result SQL (DuckDB dialect) for the match-table merges in ``merge.py``."""
 
 # Header of every usable landed document (status 200, a JSON object with an
 # info object and a matchId), with its landing order columns.

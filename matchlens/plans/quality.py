@@ -1,7 +1,7 @@
 """Data-quality audits and profiles of the stored and landed tables.
 
 Keys are never enforced on write, so these reports say how far the tables
-are from their logical keys: duplicate keys, orphan references, roster
+are from their logical keys: duplicate keys, orphan rows, roster
 sizes, null shares, landing health and schema drift before a merge.
 """
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality reports in ``quality.py``."""
+"""Expected-result SQL (DuckDB dialect) for the data-quality reports in ``quality.py``."""
 
 from ..schemas import MATCHES, PARTICIPANTS
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the writes in ``storage.py``: what reads back."""
+"""Expected-result SQL (DuckDB dialect) for the writes in ``storage.py``: what reads back."""
 
 from .dashboard_sql import REGION_CASE
 

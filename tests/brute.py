@@ -1,4 +1,4 @@
-"""Plain-Python versions of the document and ladder queries, used as test references.
+"""Plain-Python versions of the document and ladder queries, used as expected results in tests.
 
 They read the landed tables with pyarrow, parse bodies with ``json`` and
 loop over rows: slow and simple, for small test data only.

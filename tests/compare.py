@@ -1,4 +1,4 @@
-"""Helpers to compare Spark results with DuckDB reference SQL or plain rows."""
+"""Helpers to compare Spark results with DuckDB expected-result SQL or plain rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Dashboard reports: hand-computed golden rows and the reference SQL."""
+"""Dashboard reports: hand-computed golden rows and the expected-result SQL."""
 
 from __future__ import annotations
 
@@ -128,7 +128,7 @@ ORACLE = {
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE))
-def test_matches_reference_sql(spark, sf001, odd, name):
+def test_matches_expected_sql(spark, sf001, odd, name):
     job, query, ordered = ORACLE[name]
     for root in (sf001, odd):
         got = spark_rows(job(spark, root))

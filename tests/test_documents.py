@@ -1,4 +1,4 @@
-"""Landed-document and ladder queries against plain-Python references."""
+"""Landed-document and ladder queries against plain-Python versions."""
 
 from __future__ import annotations
 
@@ -31,9 +31,9 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_plain_python(spark, sf001, odd, name):
-    job, reference = CASES[name]
+    job, expected = CASES[name]
     for root in (sf001, odd):
-        assert_same_bag(spark_rows(job(spark, root)), reference(root))
+        assert_same_bag(spark_rows(job(spark, root)), expected(root))
 
 
 def _doc(participants, **info):

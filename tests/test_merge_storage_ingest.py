@@ -32,7 +32,7 @@ ORACLE = {
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE))
-def test_matches_reference_sql(spark, sf001, odd, name):
+def test_matches_expected_sql(spark, sf001, odd, name):
     job, query = ORACLE[name]
     for root in (sf001, odd):
         assert_same_bag(spark_rows(job(spark, root)), duck_rows(duck(root), query))

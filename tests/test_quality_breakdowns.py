@@ -1,4 +1,4 @@
-"""Audits and breakdown reports against golden rows, reference SQL and brute force."""
+"""Audits and breakdown reports against golden rows, expected-result SQL and brute force."""
 
 from __future__ import annotations
 
@@ -148,7 +148,7 @@ ORACLE = {
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE))
-def test_matches_reference_sql(spark, sf001, odd, name):
+def test_matches_expected_sql(spark, sf001, odd, name):
     job, query, ordered = ORACLE[name]
     for root in (sf001, odd):
         got = spark_rows(job(spark, root))
