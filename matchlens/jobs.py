@@ -26,6 +26,7 @@ from .plans import (
 )
 from .sources import views
 from .sources.store import VersionedTable, scratch_dir
+from .streaming import champion_deltas
 from .streaming import documents as stream
 from .sources.tables import Tables, scan_table
 
@@ -421,7 +422,12 @@ def stream_matches_per_hour(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_champion_stats(spark: SparkSession, root: str) -> DataFrame:
-    return stream.champion_stats(_stream_log(spark, root))
+    """Champion statistics kept up to date by the stateful delta stream."""
+    base = scratch_dir(spark, "champion_deltas")
+    champion_deltas.run_champion_delta_stream(
+        spark, Tables(spark, root).path("match_pages"), f"{base}/deltas", f"{base}/_checkpoint"
+    )
+    return champion_deltas.champion_stats_from_deltas(spark.read.parquet(f"{base}/deltas"))
 
 
 def ladder_lp_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -1,0 +1,150 @@
+"""Incrementally maintained champion statistics with retractions.
+
+A stateful stream keyed by match keeps, per match, the landing key of its
+newest usable document and that document's per-champion contribution
+(games, wins, kills, deaths, assists). When a newer document of the match
+arrives, the stream emits the old contribution negated and the new one;
+older or repeated landings emit nothing. The deltas go to an exactly-once
+file sink, so the running statistics are the per-champion sums of all
+deltas written so far, and each micro-batch changes them only for the
+matches it touched. State holds one small record per match.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from ..functions import rate, round2, safe_divide
+from ..operators.documents import complete_prefix_length, is_usable, participant_value, with_document
+from ..schemas import PARTICIPANT_FIELDS
+from .documents import LANDED_SCHEMA, source_path
+
+TYPES = {name: dtype for _, name, dtype in PARTICIPANT_FIELDS}
+
+MEASURES = ["games", "wins", "kills", "kills_n", "deaths", "deaths_n", "assists", "assists_n"]
+DELTA_SCHEMA = "match_id string, champion string, " + ", ".join(f"{m} bigint" for m in MEASURES)
+STATE_SCHEMA = "fetched_at_us bigint, fetch_id bigint, contribution string"
+
+# Stands for a NULL champion name inside the per-match state.
+NULL_NAME = "\u0000"
+
+
+def contribution_rows(pages: DataFrame) -> DataFrame:
+    """Entries of every usable landed document: a marker, then its participant rows.
+
+    Each entry carries the document's landing key and its position. The
+    marker (position 0) lets a document without complete participant rows
+    still supersede an earlier document of its match.
+    """
+    ok = with_document(pages.where(F.col("status") == 200).select("fetch_id", "fetched_at", "body"))
+    parts = F.col("doc.info.participants")
+    prefix = F.coalesce(F.slice(parts, 1, complete_prefix_length(parts)), F.array().cast("array<map<string,string>>"))
+    entries = F.concat(F.array(F.lit(None).cast("map<string,string>")), prefix)
+    rows = ok.select(
+        F.col("doc.metadata.matchId").alias("match_id"),
+        "fetch_id",
+        F.unix_micros("fetched_at").alias("fetched_at_us"),
+        F.posexplode(F.when(is_usable(), entries)).alias("pos", "e"),
+    )
+    e = F.col("e")
+    real = F.col("pos") > 0
+    return rows.select(
+        "match_id",
+        "fetch_id",
+        "fetched_at_us",
+        "pos",
+        F.when(real, participant_value(e, "championName", TYPES["champion"])).alias("champion"),
+        F.when(real, participant_value(e, "win", TYPES["win"])).alias("win"),
+        F.when(real, participant_value(e, "kills", TYPES["kills"])).alias("kills"),
+        F.when(real, participant_value(e, "deaths", TYPES["deaths"])).alias("deaths"),
+        F.when(real, participant_value(e, "assists", TYPES["assists"])).alias("assists"),
+    )
+
+
+def _per_champion(doc: pd.DataFrame) -> dict[str, dict[str, int]]:
+    rows = doc[doc["pos"] > 0]
+    out: dict[str, dict[str, int]] = {}
+    for name, g in rows.groupby(rows["champion"].fillna(NULL_NAME), sort=False):
+        out[name] = {
+            "games": len(g),
+            "wins": int(g["win"].fillna(False).astype(bool).sum()),
+            "kills": int(g["kills"].dropna().sum()),
+            "kills_n": int(g["kills"].notna().sum()),
+            "deaths": int(g["deaths"].dropna().sum()),
+            "deaths_n": int(g["deaths"].notna().sum()),
+            "assists": int(g["assists"].dropna().sum()),
+            "assists_n": int(g["assists"].notna().sum()),
+        }
+    return out
+
+
+def _deltas(match_id: str, contribution: dict, sign: int) -> list[dict]:
+    return [
+        {"match_id": match_id, "champion": None if name == NULL_NAME else name, **{m: sign * v[m] for m in MEASURES}}
+        for name, v in contribution.items()
+    ]
+
+
+def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    match_id = key[0]
+    rows = pd.concat(list(batches), ignore_index=True)
+    newest = max(zip(rows["fetched_at_us"].astype("int64"), rows["fetch_id"].astype("int64")))
+    old = state.get if state.exists else None
+    if old is not None and (old[0], old[1]) >= newest:
+        return
+    doc = rows[(rows["fetched_at_us"] == newest[0]) & (rows["fetch_id"] == newest[1])]
+    # Copies of one landing repeat every entry; keep one per position.
+    doc = doc.drop_duplicates(subset=["pos"])
+    new = _per_champion(doc)
+    out = _deltas(match_id, new, 1)
+    if old is not None:
+        out += _deltas(match_id, json.loads(old[2]), -1)
+    state.update((int(newest[0]), int(newest[1]), json.dumps(new)))
+    if out:
+        yield pd.DataFrame(out, columns=["match_id", "champion", *MEASURES])
+
+
+def run_champion_delta_stream(
+    spark: SparkSession, landing: str, delta_dir: str, checkpoint_dir: str, files_per_batch: int = 100
+) -> None:
+    """Process everything landed so far into the delta log, then stop; a rerun resumes."""
+    stream = (
+        spark.readStream.schema(LANDED_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(source_path(landing))
+    )
+    deltas = contribution_rows(stream).groupBy("match_id").applyInPandasWithState(
+        _update, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    query = (
+        deltas.writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint_dir)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start(delta_dir)
+    )
+    query.awaitTermination()
+
+
+def champion_stats_from_deltas(deltas: DataFrame) -> DataFrame:
+    """Running per-champion statistics: the sums of all deltas written so far.
+
+    KDA is NULL when the champion has no kills, deaths or assists values, or
+    when its deaths sum to 0, as in the batch report.
+    """
+    sums = deltas.groupBy("champion").agg(*[F.sum(m).alias(m) for m in MEASURES])
+    live = sums.where(F.col("games") > 0)
+    known = (F.col("kills_n") > 0) & (F.col("deaths_n") > 0) & (F.col("assists_n") > 0)
+    return live.select(
+        "champion",
+        F.col("games").cast("bigint").alias("games"),
+        F.col("wins").cast("bigint").alias("wins"),
+        rate(F.col("wins"), F.col("games")).alias("win_rate"),
+        F.when(known, round2(safe_divide(F.col("kills") + F.col("assists"), F.col("deaths")))).alias("kda"),
+    )

@@ -75,3 +75,22 @@ def test_quarantine_holds_unusable_documents(spark, odd):
             want.add(r["fetch_id"])
     assert {f for f, _ in q} == want
     assert all(reason for _, reason in q)
+
+
+def test_champion_deltas_match_the_current_view(spark, odd, tmp_root):
+    from matchlens.streaming import champion_deltas as deltas
+
+    path = f"{odd}/match_pages.parquet"
+    SOURCE[:] = [path]
+    pages = sorted(pq.read_table(path).to_pylist(), key=lambda r: (r["fetched_at"], r["fetch_id"]))
+    landing = f"{tmp_root}/landing"
+    os.makedirs(landing)
+    # Land in reverse time order too, so newer documents arrive before older ones.
+    order = pages[len(pages) // 2 :] + pages[: len(pages) // 2] + pages[:5]
+    for i in range(0, len(order), 40):
+        _land(order[i : i + 40], landing, f"part-{i:06d}.parquet")
+    out, ckpt = f"{tmp_root}/deltas", f"{tmp_root}/ckpt"
+    deltas.run_champion_delta_stream(spark, landing, out, ckpt, files_per_batch=3)
+    deltas.run_champion_delta_stream(spark, landing, out, ckpt, files_per_batch=3)
+    got = spark_rows(deltas.champion_stats_from_deltas(spark.read.parquet(out)))
+    assert_same_bag(got, brute.stream_champion_stats(odd))
