@@ -26,7 +26,7 @@ from .plans import (
 )
 from .sources import views
 from .sources.store import VersionedTable, scratch_dir
-from .streaming import champion_deltas
+from .streaming import deltas as stream_deltas
 from .streaming import documents as stream
 from .sources.tables import Tables, scan_table
 
@@ -418,16 +418,21 @@ def stream_ingest_match_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_matches_per_hour(spark: SparkSession, root: str) -> DataFrame:
-    return stream.matches_per_hour(_stream_log(spark, root))
+    """Distinct matches per start hour, kept up to date by the stateful hour stream."""
+    base = scratch_dir(spark, "hour_deltas")
+    stream_deltas.run_hourly_match_stream(
+        spark, Tables(spark, root).path("match_pages"), f"{base}/deltas", f"{base}/_checkpoint"
+    )
+    return stream_deltas.matches_per_hour_from_deltas(spark.read.parquet(f"{base}/deltas"))
 
 
 def stream_champion_stats(spark: SparkSession, root: str) -> DataFrame:
     """Champion statistics kept up to date by the stateful delta stream."""
     base = scratch_dir(spark, "champion_deltas")
-    champion_deltas.run_champion_delta_stream(
+    stream_deltas.run_champion_delta_stream(
         spark, Tables(spark, root).path("match_pages"), f"{base}/deltas", f"{base}/_checkpoint"
     )
-    return champion_deltas.champion_stats_from_deltas(spark.read.parquet(f"{base}/deltas"))
+    return stream_deltas.champion_stats_from_deltas(spark.read.parquet(f"{base}/deltas"))
 
 
 def ladder_lp_changes(spark: SparkSession, root: str) -> DataFrame:

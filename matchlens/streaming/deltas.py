@@ -1,4 +1,4 @@
-"""Incrementally maintained champion statistics with retractions.
+"""Incrementally maintained stream statistics with retractions.
 
 A stateful stream keyed by match keeps, per match, the landing key of its
 newest usable document and that document's per-champion contribution
@@ -7,7 +7,9 @@ arrives, the stream emits the old contribution negated and the new one;
 older or repeated landings emit nothing. The deltas go to an exactly-once
 file sink, so the running statistics are the per-champion sums of all
 deltas written so far, and each micro-batch changes them only for the
-matches it touched. State holds one small record per match.
+matches it touched. State holds one small record per match. Matches per
+start hour work the same way: a newer document that moves a match to
+another hour emits -1 for the old hour and +1 for the new one.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ..functions import rate, round2, safe_divide
+from ..functions import epoch_seconds, rate, round2, safe_divide
 from ..operators.documents import complete_prefix_length, is_usable, participant_value, with_document
 from ..schemas import PARTICIPANT_FIELDS
 from .documents import LANDED_SCHEMA, source_path
@@ -148,3 +150,77 @@ def champion_stats_from_deltas(deltas: DataFrame) -> DataFrame:
         rate(F.col("wins"), F.col("games")).alias("win_rate"),
         F.when(known, round2(safe_divide(F.col("kills") + F.col("assists"), F.col("deaths")))).alias("kda"),
     )
+
+
+HOUR_DELTA_SCHEMA = "match_id string, hour_s bigint, matches bigint"
+HOUR_STATE_SCHEMA = "fetched_at_us bigint, fetch_id bigint, hour_s bigint"
+
+
+def start_hours(pages: DataFrame) -> DataFrame:
+    """Landing key and UTC start hour (epoch seconds, NULL without a start) of each usable document."""
+    ok = with_document(pages.where(F.col("status") == 200).select("fetch_id", "fetched_at", "body"))
+    start = F.col("doc.info.gameStartTimestamp")
+    hour = (F.floor(epoch_seconds(start) / 3600) * 3600).cast("bigint")
+    row = F.when(
+        is_usable(),
+        F.struct(
+            F.col("doc.metadata.matchId").alias("match_id"),
+            F.col("fetch_id").alias("fetch_id"),
+            F.unix_micros("fetched_at").alias("fetched_at_us"),
+            hour.alias("hour_s"),
+        ),
+    )
+    return ok.select(F.explode(F.array(row)).alias("r")).where(F.col("r").isNotNull()).select("r.*")
+
+
+def _move_hour(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    match_id = key[0]
+    rows = pd.concat(list(batches), ignore_index=True)
+    best = rows.sort_values(["fetched_at_us", "fetch_id"]).iloc[-1]
+    newest = (int(best["fetched_at_us"]), int(best["fetch_id"]))
+    hour = None if pd.isna(best["hour_s"]) else int(best["hour_s"])
+    old = state.get if state.exists else None
+    if old is not None and (old[0], old[1]) >= newest:
+        return
+    out = []
+    old_hour = None if old is None else old[2]
+    if old_hour != hour:
+        if old_hour is not None:
+            out.append({"match_id": match_id, "hour_s": old_hour, "matches": -1})
+        if hour is not None:
+            out.append({"match_id": match_id, "hour_s": hour, "matches": 1})
+    state.update((newest[0], newest[1], hour))
+    if out:
+        yield pd.DataFrame(out, columns=["match_id", "hour_s", "matches"])
+
+
+def run_hourly_match_stream(
+    spark: SparkSession, landing: str, delta_dir: str, checkpoint_dir: str, files_per_batch: int = 100
+) -> None:
+    """Keep each match in the hour of its newest document's start; process what has landed, then stop."""
+    stream = (
+        spark.readStream.schema(LANDED_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(source_path(landing))
+    )
+    deltas = start_hours(stream).groupBy("match_id").applyInPandasWithState(
+        _move_hour, HOUR_DELTA_SCHEMA, HOUR_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    query = (
+        deltas.writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint_dir)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start(delta_dir)
+    )
+    query.awaitTermination()
+
+
+def matches_per_hour_from_deltas(deltas: DataFrame) -> DataFrame:
+    """Distinct matches per UTC start hour: the sums of the hour moves written so far."""
+    return (
+        deltas.groupBy("hour_s")
+        .agg(F.sum("matches").alias("matches"))
+        .where(F.col("matches") > 0)
+        .select(F.timestamp_seconds("hour_s").alias("window_start"), F.col("matches").cast("bigint"))
+    )

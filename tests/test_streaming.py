@@ -78,7 +78,7 @@ def test_quarantine_holds_unusable_documents(spark, odd):
 
 
 def test_champion_deltas_match_the_current_view(spark, odd, tmp_root):
-    from matchlens.streaming import champion_deltas as deltas
+    from matchlens.streaming import deltas
 
     path = f"{odd}/match_pages.parquet"
     SOURCE[:] = [path]
@@ -94,3 +94,21 @@ def test_champion_deltas_match_the_current_view(spark, odd, tmp_root):
     deltas.run_champion_delta_stream(spark, landing, out, ckpt, files_per_batch=3)
     got = spark_rows(deltas.champion_stats_from_deltas(spark.read.parquet(out)))
     assert_same_bag(got, brute.stream_champion_stats(odd))
+
+
+def test_hour_moves_match_the_current_view(spark, odd, tmp_root):
+    from matchlens.streaming import deltas
+
+    path = f"{odd}/match_pages.parquet"
+    SOURCE[:] = [path]
+    pages = sorted(pq.read_table(path).to_pylist(), key=lambda r: (r["fetched_at"], r["fetch_id"]))
+    landing = f"{tmp_root}/landing"
+    os.makedirs(landing)
+    order = pages[len(pages) // 2 :] + pages[: len(pages) // 2] + pages[:5]
+    for i in range(0, len(order), 40):
+        _land(order[i : i + 40], landing, f"part-{i:06d}.parquet")
+    out, ckpt = f"{tmp_root}/hours", f"{tmp_root}/ckpt"
+    deltas.run_hourly_match_stream(spark, landing, out, ckpt, files_per_batch=3)
+    deltas.run_hourly_match_stream(spark, landing, out, ckpt, files_per_batch=3)
+    got = spark_rows(deltas.matches_per_hour_from_deltas(spark.read.parquet(out)))
+    assert_same_bag(got, brute.stream_matches_per_hour(odd))
