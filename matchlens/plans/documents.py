@@ -225,14 +225,3 @@ def lane_matchup_win_rates(match_pages: DataFrame, mode: str = "CLASSIC") -> Dat
         .agg(F.count(F.lit(1)).alias("games"), F.count_if(F.col("p.won")).alias("wins"))
         .withColumn("win_rate", rate(F.col("wins"), F.col("games")))
     )
-
-
-def latest_participants(match_pages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Participant rows of the newest usable document of each match."""
-    latest = latest_documents(match_pages, "info.participants").select(
-        F.struct(
-            F.struct(F.col("match_id").alias("matchId")).alias("metadata"),
-            F.struct(F.col("participants").alias("participants")).alias("info"),
-        ).alias("doc")
-    )
-    return flatten(latest, extra=extra)

@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions import epoch_seconds, kda, rate, wins
 from ..operators.documents import (
     complete_prefix_length,
     is_usable,
@@ -178,23 +177,3 @@ def current_participants(log: DataFrame) -> DataFrame:
 
 def quarantined(log: DataFrame) -> DataFrame:
     return log.where(F.col("kind") == "quarantine").select("fetch_id", "match_id", "fetched_at", "reason", "body")
-
-
-def matches_per_hour(log: DataFrame) -> DataFrame:
-    """Distinct matches per UTC hour of their start, by each match's newest document."""
-    starts = latest_documents(log).where(F.col("game_start_ts").isNotNull())
-    hour = F.floor(epoch_seconds("game_start_ts") / 3600) * 3600
-    return starts.groupBy(F.timestamp_seconds(hour).alias("window_start")).agg(
-        F.count_distinct("match_id").alias("matches")
-    )
-
-
-def champion_stats(log: DataFrame) -> DataFrame:
-    """Games, wins, win rate and KDA per champion over the current participant rows."""
-    rows = current_participants(log)
-    return rows.groupBy("champion").agg(
-        F.count(F.lit(1)).alias("games"),
-        wins().alias("wins"),
-        rate(wins(), F.count(F.lit(1))).alias("win_rate"),
-        kda().alias("kda"),
-    )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
-
 from matchlens import jobs, schemas
 from matchlens.operators.graph import connected_components
 from matchlens.plans import graphs
