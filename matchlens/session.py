@@ -15,8 +15,12 @@ def build_session(
 
     On a cluster, leave ``master`` to the launcher and size
     ``shuffle_partitions`` so each shuffle partition holds roughly
-    100-200 MB; adaptive execution coalesces small ones and splits skewed
-    join partitions at run time.
+    100-200 MB (about total shuffled bytes / 150 MB); adaptive execution
+    coalesces small ones and splits skewed join partitions at run time.
+    Scans split files into ``spark.sql.files.maxPartitionBytes`` pieces
+    (128 MB by default), and ``spark.checkpoint.dir`` must name a folder
+    shared by all executors: iterative jobs checkpoint there and writing
+    jobs put their output there.
     """
     builder = (
         SparkSession.builder.master(master)
