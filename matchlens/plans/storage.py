@@ -55,11 +55,12 @@ def with_region(participants: DataFrame) -> DataFrame:
 def write_partitioned_participants(target: VersionedTable, participants: DataFrame) -> DataFrame:
     """Write participants partitioned by region; a region filter then prunes folders.
 
-    Rows are clustered by region before the write so each task writes few
-    files per region instead of one per region per input split.
+    There is no shuffle before the write: with four region values each task
+    writes at most four files, and a region holding most rows is still
+    written by every task in parallel instead of by one.
     """
     rows = with_region(participants)
-    target.write(rows.repartition("region"), partition_by=["region"])
+    target.write(rows, partition_by=["region"])
     back = target.read()
     return back.select(*participants.columns, "region")
 
