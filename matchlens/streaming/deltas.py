@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,20 +70,30 @@ def contribution_rows(pages: DataFrame) -> DataFrame:
     )
 
 
-def _per_champion(doc: pd.DataFrame) -> dict[str, dict[str, int]]:
-    rows = doc[doc["pos"] > 0]
+def _frame(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    frames = list(batches)
+    return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+
+
+def _newest(fetched_at_us: np.ndarray, fetch_id: np.ndarray) -> tuple[int, int]:
+    return max(zip(fetched_at_us.tolist(), fetch_id.tolist()))
+
+
+def _per_champion(pos, champion, win, kills, deaths, assists) -> dict[str, dict[str, int]]:
+    """Per-champion measures of one document's rows (one row per position)."""
     out: dict[str, dict[str, int]] = {}
-    for name, g in rows.groupby(rows["champion"].fillna(NULL_NAME), sort=False):
-        out[name] = {
-            "games": len(g),
-            "wins": int(g["win"].fillna(False).astype(bool).sum()),
-            "kills": int(g["kills"].dropna().sum()),
-            "kills_n": int(g["kills"].notna().sum()),
-            "deaths": int(g["deaths"].dropna().sum()),
-            "deaths_n": int(g["deaths"].notna().sum()),
-            "assists": int(g["assists"].dropna().sum()),
-            "assists_n": int(g["assists"].notna().sum()),
-        }
+    seen = set()
+    for p, c, w, k, d, a in zip(pos, champion, win, kills, deaths, assists):
+        if p == 0 or p in seen:
+            continue
+        seen.add(p)
+        m = out.setdefault(NULL_NAME if c is None else c, dict.fromkeys(MEASURES, 0))
+        m["games"] += 1
+        m["wins"] += 1 if w is True else 0
+        for name, v in (("kills", k), ("deaths", d), ("assists", a)):
+            if v is not None and v == v:
+                m[name] += int(v)
+                m[name + "_n"] += 1
     return out
 
 
@@ -95,19 +106,21 @@ def _deltas(match_id: str, contribution: dict, sign: int) -> list[dict]:
 
 def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     match_id = key[0]
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = max(zip(rows["fetched_at_us"].astype("int64"), rows["fetch_id"].astype("int64")))
+    rows = _frame(batches)
+    fa = rows["fetched_at_us"].to_numpy(dtype="int64")
+    fid = rows["fetch_id"].to_numpy(dtype="int64")
+    newest = _newest(fa, fid)
     old = state.get if state.exists else None
     if old is not None and (old[0], old[1]) >= newest:
         return
-    doc = rows[(rows["fetched_at_us"] == newest[0]) & (rows["fetch_id"] == newest[1])]
-    # Copies of one landing repeat every entry; keep one per position.
-    doc = doc.drop_duplicates(subset=["pos"])
-    new = _per_champion(doc)
+    mask = (fa == newest[0]) & (fid == newest[1])
+    cols = [rows[c].to_numpy(dtype=object)[mask] for c in ("pos", "champion", "win", "kills", "deaths", "assists")]
+    # Copies of one landing repeat every entry; each position counts once.
+    new = _per_champion(*cols)
     out = _deltas(match_id, new, 1)
     if old is not None:
         out += _deltas(match_id, json.loads(old[2]), -1)
-    state.update((int(newest[0]), int(newest[1]), json.dumps(new)))
+    state.update((newest[0], newest[1], json.dumps(new)))
     if out:
         yield pd.DataFrame(out, columns=["match_id", "champion", *MEASURES])
 
@@ -175,13 +188,16 @@ def start_hours(pages: DataFrame) -> DataFrame:
 
 def _move_hour(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     match_id = key[0]
-    rows = pd.concat(list(batches), ignore_index=True)
-    best = rows.sort_values(["fetched_at_us", "fetch_id"]).iloc[-1]
-    newest = (int(best["fetched_at_us"]), int(best["fetch_id"]))
-    hour = None if pd.isna(best["hour_s"]) else int(best["hour_s"])
+    rows = _frame(batches)
+    fa = rows["fetched_at_us"].to_numpy(dtype="int64")
+    fid = rows["fetch_id"].to_numpy(dtype="int64")
+    newest = _newest(fa, fid)
     old = state.get if state.exists else None
     if old is not None and (old[0], old[1]) >= newest:
         return
+    at = int(np.flatnonzero((fa == newest[0]) & (fid == newest[1]))[0])
+    value = rows["hour_s"].iloc[at]
+    hour = None if pd.isna(value) else int(value)
     out = []
     old_hour = None if old is None else old[2]
     if old_hour != hour:
