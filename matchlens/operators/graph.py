@@ -98,6 +98,8 @@ def win_graph_rank(results: DataFrame, damping: float = 0.85, rounds: int = 20)
     spark = results.sparkSession
     ensure_checkpoint_dir(spark)
     n_parts = _partitions(spark)
+    # The three edge tables below are all built from the results.
+    results = results.persist(StorageLevel.MEMORY_AND_DISK)
     players = _keep(
         results.groupBy("puuid").agg(F.count_if("win").alias("wins"), F.count_if(~F.col("win")).alias("losses")),
         "puuid",
@@ -106,6 +108,7 @@ def win_graph_rank(results: DataFrame, damping: float = 0.85, rounds: int = 20)
     n = players.count()
     if n == 0:
         players.unpersist()
+        results.unpersist()
         return results.sparkSession.createDataFrame([], "puuid string, wins bigint, losses bigint, score double")
     win_rows = results.where(F.col("win")).select("match_id", F.col("puuid").alias("winner"))
     winners_per_match = win_rows.groupBy("match_id").agg(F.count(F.lit(1)).alias("n_winners"))
@@ -149,4 +152,5 @@ def win_graph_rank(results: DataFrame, damping: float = 0.85, rounds: int = 20)
         players.unpersist()
         wins.unpersist()
         losses.unpersist()
+        results.unpersist()
     return result
