@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import ship_package
 from ..sources.store import ensure_checkpoint_dir
 
 @dataclass(frozen=True)
@@ -126,6 +127,7 @@ def runs(
         ordered = cols.repartitionByRange(partitions, "key", *order)
     ordered = ordered.sortWithinPartitions("key", *order)
     ensure_checkpoint_dir(games.sparkSession)
+    ship_package(games.sparkSession)
     local = ordered.mapInPandas(_local_runs(rule.arrays, "_v"), RUN_SCHEMA).checkpoint(eager=True)
     # One row per (key, partition): bounded by the number of partitions per key,
     # so the window below never holds more than that for any key.

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -37,3 +41,27 @@ def build_session(
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Operators that run Python on executors (ordered runs, fetching, the
+    stateful streams) send functions that refer to this package by name.
+    When it is not installed on the executors, the package is zipped once
+    per application and added with ``addPyFile``, the same as ``--py-files``.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    out = tempfile.mkdtemp(prefix="matchlens-pyfiles-")
+    archive = shutil.make_archive(
+        os.path.join(out, "matchlens"), "zip", root_dir=os.path.dirname(package_dir), base_dir="matchlens"
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

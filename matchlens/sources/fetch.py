@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import ship_package
 from .store import VersionedTable
 
 DEFAULT_RETRY_AFTER = 5.0
@@ -136,6 +137,7 @@ def fetch_json(
                     sleep(pause_seconds)
             yield pd.DataFrame(out, columns=keys + ["status", "body", "attempts", "error", "fetched_at"])
 
+    ship_package(requests.sparkSession)
     source = requests if partitions is None else requests.repartition(partitions)
     return source.mapInPandas(run, schema)
 

@@ -26,6 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ..functions import epoch_seconds, rate, round2, safe_divide
 from ..operators.documents import complete_prefix_length, is_usable, participant_value, with_document
 from ..schemas import PARTICIPANT_FIELDS
+from ..session import ship_package
 from .documents import LANDED_SCHEMA, source_path
 
 TYPES = {name: dtype for _, name, dtype in PARTICIPANT_FIELDS}
@@ -129,6 +130,7 @@ def run_champion_delta_stream(
     spark: SparkSession, landing: str, delta_dir: str, checkpoint_dir: str, files_per_batch: int = 100
 ) -> None:
     """Process everything landed so far into the delta log, then stop; a rerun resumes."""
+    ship_package(spark)
     stream = (
         spark.readStream.schema(LANDED_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -214,6 +216,7 @@ def run_hourly_match_stream(
     spark: SparkSession, landing: str, delta_dir: str, checkpoint_dir: str, files_per_batch: int = 100
 ) -> None:
     """Keep each match in the hour of its newest document's start; process what has landed, then stop."""
+    ship_package(spark)
     stream = (
         spark.readStream.schema(LANDED_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
