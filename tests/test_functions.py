@@ -92,3 +92,12 @@ def test_metric_pairs_union(spark, sf001):
     want = duck_rows(duck(sf001), dashboard_sql.METRIC_PAIRS_SQL)
     assert sorted(map(str, got)) == sorted(map(str, want))
     assert {r[0] for r in got} == {"damage_vs_win_rate", "kda_vs_win_rate", "gold_vs_damage"}
+
+
+def test_package_is_shipped_once_per_application(spark):
+    from matchlens.session import ship_package
+
+    ship_package(spark)
+    ship_package(spark)
+    shipped = [f for f in spark.sparkContext.listFiles if f.endswith("matchlens.zip")]
+    assert len(shipped) == 1
