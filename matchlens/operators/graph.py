@@ -32,51 +32,46 @@ def _keep(df: DataFrame, key: str, partitions: int) -> DataFrame:
     return df.repartition(partitions, key).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest reachable node id per node of a bipartite (group, node) edge list.
-
-    ``edges`` has columns ``group`` and ``node``. Labels start as the node
-    ids; each round a group takes the smallest label of its nodes and each
-    node the smallest label of its groups, then the label of its label
-    (pointer jumping). It stops when no label changes, after about
-    log(diameter) rounds on long chains. The edge list is
-    kept twice, partitioned by node and by group, so rounds shuffle labels
-    and partial minima only.
+def linked_components(links: DataFrame) -> DataFrame:
+    """Smallest reachable node of every linked node; ``links`` has node columns ``a`` and ``b``.
+
+    Returns ``node`` and ``label``. Each round a node takes the smallest
+    label among its neighbours, then the label of its label (pointer
+    jumping), so a long chain is resolved in about log(length) rounds. Labels
+    only fall, and the rounds end when none changes.
+
+    Every join has the shuffles of both sides right below it, so adaptive
+    execution can split the links of a node that has a large share of them,
+    and the minimum is taken per task before it is shuffled.
     """
-    spark = edges.sparkSession
+    spark = links.sparkSession
     ensure_checkpoint_dir(spark)
-    n = _partitions(spark)
-    distinct_edges = edges.select("group", "node").distinct()
-    by_node = _keep(distinct_edges, "node", n)
-    by_group = _keep(distinct_edges, "group", n)
-    labels = by_node.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    try:
-        for _ in range(max_rounds):
-            group_min = by_node.join(labels, "node").groupBy("group").agg(F.min("label").alias("glabel"))
-            pushed = by_group.join(group_min, "group").groupBy("node").agg(F.min("glabel").alias("new_label"))
-            stepped = labels.join(pushed, "node", "left").select(
-                "node", F.col("label").alias("old"), F.least("label", F.coalesce("new_label", "label")).alias("label")
-            )
-            # Pointer jumping: a node also takes its label's label. Labels stay
-            # node ids of the same component and only decrease, and a chain is
-            # then resolved in about log(length) rounds instead of its length.
-            hop = stepped.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-            updated = (
-                stepped.join(hop, "label", "left")
-                .select(
-                    "node",
-                    F.least("label", F.coalesce("hop", "label")).alias("label"),
-                    (F.least("label", F.coalesce("hop", "label")) < F.col("old")).alias("_changed"),
-                )
-                .checkpoint(eager=True)
-            )
-            changed = updated.where("_changed").limit(1).count()
-            labels = updated.drop("_changed")
-            if changed == 0:
-                break
-    finally:
-        by_node.unpersist()
-        by_group.unpersist()
+    both = (
+        links.select(F.col("a").alias("node"), F.col("b").alias("other"))
+        .unionByName(links.select(F.col("b").alias("node"), F.col("a").alias("other")))
+        .where("node != other")
+        .distinct()
+        .checkpoint()
+    )
+    labels = both.groupBy("node").agg(F.least("node", F.min("other")).alias("label")).checkpoint()
+    changed = not labels.isEmpty()
+    while changed:
+        nearest = (
+            both.join(labels.withColumnRenamed("node", "other"), "other")
+            .groupBy("node")
+            .agg(F.min("label").alias("near"))
+        )
+        stepped = labels.join(nearest, "node").select(
+            "node", F.col("label").alias("old"), F.least("label", "near").alias("label")
+        )
+        hop = stepped.select(F.col("node").alias("label"), F.col("label").alias("hop"))
+        updated = (
+            stepped.join(hop, "label", "left")
+            .select("node", F.least("label", F.coalesce("hop", "label")).alias("label"), "old")
+            .checkpoint()
+        )
+        changed = not updated.where("label < old").isEmpty()
+        labels = updated.drop("old")
     return labels
 
 

@@ -51,6 +51,19 @@ def earliest_per_key(
     return _by_struct(df, keys, order, newest=False, valid=valid)
 
 
+def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows with a table that has one row for each key, hot keys included; null keys match.
+
+    ``per_key`` mostly comes from an aggregate on the same keys, and Spark
+    would reuse that aggregate's shuffle for the join, which keeps adaptive
+    execution from splitting a hot key of ``rows``. Joining on a struct of
+    the keys gives both sides a shuffle of their own right below the join.
+    """
+    left = rows.withColumn("_key", F.struct(*[F.col(k) for k in keys]))
+    right = per_key.withColumn("_key", F.struct(*[F.col(k) for k in keys])).drop(*keys)
+    return left.join(right, "_key", how).drop("_key")
+
+
 def order_desc_then_key(measure: str, *keys: str) -> list[Column]:
     """``measure`` descending, then the keys ascending, NULLs last everywhere."""
     return [F.desc_nulls_last(measure)] + [F.asc_nulls_last(k) for k in keys]

@@ -5,21 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.graph import connected_components, win_graph_rank
+from ..operators.graph import linked_components, win_graph_rank
+from ..operators.relational import join_per_key
 
 
 def coplay_components(participants: DataFrame) -> DataFrame:
     """Each player's community: the smallest player id reachable through shared matches.
 
-    Component sizes are joined back on the component id; a giant component
-    makes that key heavy on one side only, which adaptive execution splits.
+    The players of a match are linked to its smallest player id, which
+    connects them all with one link each.
     """
-    edges = participants.where(F.col("puuid").isNotNull()).select(
-        F.col("match_id").alias("group"), F.col("puuid").alias("node")
+    played = participants.where(F.col("puuid").isNotNull()).select("match_id", "puuid")
+    smallest = played.groupBy("match_id").agg(F.min("puuid").alias("first_player"))
+    links = join_per_key(played, smallest, ["match_id"]).select(
+        F.col("puuid").alias("a"), F.col("first_player").alias("b")
+    )
+    alone = played.select(F.col("puuid").alias("node")).distinct()
+    labels = (
+        alone.join(linked_components(links), "node", "left")
+        .select("node", F.coalesce("label", "node").alias("label"))
+        .checkpoint()
     )
-    labels = connected_components(edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
+    return join_per_key(labels, sizes, ["label"]).select(
         F.col("node").alias("puuid"), F.col("label").alias("component_id"), "component_size"
     )
 

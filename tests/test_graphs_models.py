@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from matchlens import jobs, schemas
-from matchlens.operators.graph import connected_components
+from matchlens.operators.graph import linked_components
 from matchlens.plans import graphs
 
 from . import brute
@@ -16,13 +16,10 @@ def test_components_match_union_find(spark, sf001, odd):
 
 
 def test_components_of_a_long_chain(spark):
-    # Made-up chain p00-p01-...-p63 plus a separate pair: labels must travel
-    # the whole path, in far fewer rounds than its length.
+    # Made-up chain p00-p01-...-p63 plus a separate pair: labels must travel the whole path.
     names = [f"p{i:02d}" for i in range(64)]
-    rows = [(f"m{i}", names[i]) for i in range(63)] + [(f"m{i}", names[i + 1]) for i in range(63)]
-    rows += [("x", "q1"), ("x", "q2")]
-    edges = spark.createDataFrame(rows, "group string, node string")
-    got = spark_rows(connected_components(edges, max_rounds=12))
+    links = spark.createDataFrame([*zip(names, names[1:]), ("q2", "q1"), ("q1", "q1")], "a string, b string")
+    got = spark_rows(linked_components(links))
     assert sorted(got) == sorted([(n, "p00") for n in names] + [("q1", "q1"), ("q2", "q1")])
 
 
