@@ -214,7 +214,7 @@ def remove_repeated_passages(
     id_col: str = "doc_id",
     text_col: str = "text",
     window: int = 50,
-    bucket_rows: int = 5_000,
+    bucket_rows: int = 1_000,
 ) -> DataFrame:
     """Remove the words that lie in a window of ``window`` words which a smaller document has too.
 
