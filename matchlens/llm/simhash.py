@@ -64,7 +64,33 @@ def _balls(bits: int, radius: int) -> list[int]:
     return [_signed(sum(1 << b for b in flips)) for r in range(radius + 1) for flips in combinations(range(bits), r)]
 
 
-def fingerprint_links(prints: DataFrame, max_bits: int = 4, bucket_rows: int = 1_000) -> DataFrame:
+def _spanning_links(max_bits: int):
+    """Links that join the near members of each group directly or through others, one fewer than they are."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = [np.zeros((0, 2), np.int64)]
+            for group in batch["near"]:
+                waiting = np.unique(group.values.to_numpy())
+                reached: list[int] = []
+                while len(waiting):
+                    if not reached:
+                        reached, waiting = [waiting[0]], waiting[1:]
+                    at = reached.pop()
+                    near = np.bitwise_count(waiting.view(np.uint64) ^ at.view(np.uint64)) <= max_bits
+                    found = waiting[near]
+                    pairs.append(np.stack([np.full(len(found), at), found], 1))
+                    reached.extend(found)
+                    waiting = waiting[~near]
+            a, b = np.concatenate(pairs).T
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    return link
+
+
+def fingerprint_links(
+    prints: DataFrame, max_bits: int = 4, bucket_rows: int = 50, block_rows: int = 20_000
+) -> DataFrame:
     """Links ``a``-``b`` that join all fingerprints at ``max_bits`` or fewer differing bits.
 
     ``prints`` has distinct 64-bit values in ``print``. Their bits are cut
@@ -75,15 +101,12 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 4, bucket_rows: int = 1
     are about as wide as it takes to number the fingerprints, which keeps
     chance matches rare at any size.
 
-    A value shared by more than ``bucket_rows`` fingerprints would give all
-    pairs of a large group of near copies. Whatever looks it up is linked
-    through midpoints instead: two fingerprints are near exactly when some
-    pattern lies within half the distance of both. Each group of a midpoint
-    is linked to its smallest member, so every link is present directly or
-    through a chain of links. This needs an even ``max_bits``.
+    A value that more than ``bucket_rows`` fingerprints look up would give all
+    pairs of a large group of near copies. Such a bucket is compared inside
+    tasks instead, and gives only as many links as it takes to join its near
+    members. Beyond ``block_rows`` it is cut into blocks, and each pair of
+    blocks is a task's group of its own.
     """
-    if max_bits < 0 or max_bits % 2:
-        raise ValueError(f"max_bits must be an even number, got {max_bits}")
     total = prints.count()
     segments = max(2, min(3, 64 // max(1, math.ceil(math.log2(total + 1)))))
     edges = [64 * i // segments for i in range(segments + 1)]
@@ -99,37 +122,32 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 4, bucket_rows: int = 1
                 balls.append(F.struct(F.lit(i).alias("segment"), near.alias("value")))
     table = prints.select("print", F.explode(F.array(*keys)).alias("at")).select("print", "at.*")
     lookups = prints.select("print", F.explode(F.array(*balls)).alias("at")).select("print", "at.*")
-    crowded = table.groupBy("segment", "value").count().where(F.col("count") > bucket_rows).drop("count")
-    crowded = landed(crowded, "crowded-buckets")
-
-    def away(df: DataFrame) -> DataFrame:
-        return df.join(crowded, ["segment", "value"], "left_anti")
-
+    bucket = ["segment", "value"]
+    crowded = landed(
+        lookups.groupBy(*bucket)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > bucket_rows)
+        .select(*bucket, F.ceil(F.col("n") / block_rows).cast("int").alias("blocks")),
+        "crowded-buckets",
+    )
     distance = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
     direct = (
-        away(lookups).withColumnRenamed("print", "a")
-        .join(away(table).withColumnRenamed("print", "b"), ["segment", "value"])
+        lookups.withColumnRenamed("print", "a")
+        .join(table.join(crowded, bucket, "left_anti").withColumnRenamed("print", "b"), bucket)
         .where((F.col("a") != F.col("b")) & (distance <= max_bits))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
     )
-    if crowded.isEmpty():
-        return direct
-    members = lookups.join(crowded, ["segment", "value"], "left_semi").select("print").distinct()
-    return direct.unionByName(_through_midpoints(members, max_bits // 2))
-
-
-def _through_midpoints(members: DataFrame, radius: int) -> DataFrame:
-    flips = F.array(*[F.lit(m).cast("bigint") for m in _balls(64, radius)])
-    return (
-        members.select("print", F.explode(flips).alias("flips"))
-        .groupBy(F.col("print").bitwiseXOR(F.col("flips")).alias("midpoint"))
-        .agg(F.collect_list("print").alias("near"))  # at most as many as a ball has patterns
-        .where(F.size("near") > 1)
-        .select(F.array_min("near").alias("a"), F.explode("near").alias("b"))
-        .where("a != b")
-        .distinct()
+    block = F.pmod(F.xxhash64("print"), F.col("blocks"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    within = (
+        lookups.join(crowded, bucket)
+        .select(*bucket, "print", block.alias("block"), other.alias("other"))
+        .groupBy(*bucket, F.least("block", "other"), F.greatest("block", "other"))
+        .agg(F.collect_list("print").alias("near"))  # two blocks at most
+        .select("near")
+        .mapInArrow(_spanning_links(max_bits), "a long, b long")
     )
+    return direct.unionByName(within).distinct()
 
 
 def near_duplicates(
