@@ -25,8 +25,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     model = languages.train(docs)
     if not model.languages:
         return docs
-    known = languages.identify(docs, model).where(F.col("lang_pred") != languages.UNDETERMINED)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    known = languages.identify(rows, model).where(F.col("lang_pred") != languages.UNDETERMINED)
+    filled = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
+    return known.select(filled.alias("row")).select("row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -186,9 +186,12 @@ def find_contamination(
     return marked.select(F.col("_doc").alias(id_col), "n_words", "n_hit", "items", F.col("_copy").alias("text_hash"))
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options
+) -> DataFrame:
     """Documents that share no passage with a benchmark item; takes the options of ``find_contamination``."""
     found = find_contamination(documents, benchmark, id_col, text_col, **options)
     hit = found.where("n_hit > 0").select(F.struct(F.col(id_col).alias("id"), "text_hash").alias("_key"))
-    keyed = documents.withColumn("_key", F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash")))
-    return keyed.join(hit, "_key", "left_anti").drop("_key")
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
+    rows = documents.select(key.alias("_key"), F.struct(*documents.columns).alias("_row"))
+    return rows.join(hit, "_key", "left_anti").select("_row.*")

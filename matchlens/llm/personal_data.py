@@ -216,25 +216,30 @@ def redact(documents: DataFrame, found: DataFrame, id_col: str = "doc_id", text_
         .select(F.col(id_col).alias("_id"), F.col("text_hash").alias("_copy"), "spans")
         .dropDuplicates(["_id", "_copy"])
     )
-    ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    start = F.struct(F.lit("").alias("text"), F.lit(0).cast("bigint").alias("done"))
+    place = F.transform(
+        "spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))
+    )
+    nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("bigint").alias("done"))
 
     def add(built: Column, span: Column) -> Column:
-        gap = F.substring(F.col(text_col), (built["done"] + 1).cast("int"), (span["start"] - built["done"]).cast("int"))
+        gap = F.substring("_text", (built["done"] + 1).cast("int"), (span["start"] - built["done"]).cast("int"))
         fresh = F.concat(built["text"], gap, F.lit("["), span["kind"], F.lit("]"))
         return F.struct(
             F.when(span["start"] >= built["done"], fresh).otherwise(built["text"]).alias("text"),
             F.greatest(built["done"], span["end"]).alias("done"),
         )
 
-    built = F.aggregate("_ordered", start, add)
-    rest = F.substring(F.col(text_col), (F.col("_built.done") + 1).cast("int"), F.length(text_col))
+    rows = documents.select(
+        F.struct(*documents.columns).alias("_row"),
+        F.col(id_col).alias("_id"),
+        F.col(text_col).alias("_text"),
+        F.xxhash64(text_col).alias("_copy"),
+    )
+    rest = F.substring("_text", (F.col("_built.done") + 1).cast("int"), F.length("_text"))
+    redacted = F.when(F.col("spans").isNull(), F.col("_text")).otherwise(F.concat("_built.text", rest))
     return (
-        join_per_key(
-            documents.withColumns({"_id": F.col(id_col), "_copy": F.xxhash64(text_col)}), listed, ["_id", "_copy"], "left"
-        )
-        .withColumn("_ordered", ordered)
-        .withColumn("_built", built)
-        .withColumn(text_col, F.when(F.col("spans").isNull(), F.col(text_col)).otherwise(F.concat("_built.text", rest)))
-        .select(*documents.columns)
+        join_per_key(rows, listed, ["_id", "_copy"], "left")
+        .withColumn("_built", F.aggregate(F.array_sort(place), nothing, add))
+        .select(F.col("_row").withField(text_col, redacted).alias("_row"))
+        .select("_row.*")
     )

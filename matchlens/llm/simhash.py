@@ -203,5 +203,6 @@ def drop_near_duplicates(
     found = near_duplicates(documents, id_col, text_col, shingle, max_bits)
     first = F.min(F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), "text_hash"))
     chosen = found.groupBy("group").agg(first.alias("first")).select(F.struct("first.id", "first.text_hash").alias("_key"))
-    keyed = documents.withColumn("_key", F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash")))
-    return keyed.join(chosen, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
+    rows = documents.select(key.alias("_key"), F.struct(*documents.columns).alias("_row"))
+    return rows.join(chosen, "_key", "left_semi").dropDuplicates(["_key"]).select("_row.*")
