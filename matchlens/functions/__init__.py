@@ -14,6 +14,7 @@ from .scalar import (
     platform_prefix,
     region_label,
     region_order,
+    ratio2,
     round2,
     safe_divide,
     short_id,
@@ -36,6 +37,7 @@ __all__ = [
     "rate",
     "region_label",
     "region_order",
+    "ratio2",
     "round2",
     "safe_divide",
     "short_id",

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .scalar import round2, safe_divide
+from .scalar import ratio2
 
 
 def win_flag(win: str = "win") -> Column:
@@ -26,20 +26,20 @@ def wins(win: str = "win") -> Column:
 
 
 def win_rate(win: str = "win") -> Column:
-    return round2(100 * F.avg(win_flag(win)))
+    return ratio2(100 * F.sum(win_flag(win)), F.count(F.lit(1)))
 
 
 def rate(part: Column, whole: Column) -> Column:
     """100 x part / whole, rounded."""
-    return round2(100 * safe_divide(part, whole))
+    return ratio2(100 * part, whole)
 
 
 def kda(kills: str = "kills", deaths: str = "deaths", assists: str = "assists") -> Column:
-    return round2(safe_divide(F.sum(kills) + F.sum(assists), F.sum(deaths)))
+    return ratio2(F.sum(kills) + F.sum(assists), F.sum(deaths))
 
 
 def avg2(c: str) -> Column:
-    return round2(F.avg(c))
+    return ratio2(F.sum(c), F.count(c))
 
 
 def champion_measures() -> list[Column]:

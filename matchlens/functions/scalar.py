@@ -42,6 +42,17 @@ def round2(c: Column | str) -> Column:
     return F.round(_col(c).cast("double") * 100, 0) / 100
 
 
+def ratio2(num: Column | str, den: Column | str) -> Column:
+    """``num / den`` of whole numbers, rounded to two places, exact halves away from zero.
+
+    Works on integers throughout, so 23 / 40 gives 0.58. NULL when ``den`` is
+    0 or NULL.
+    """
+    n, d = _col(num).cast("decimal(28,0)"), _col(den).cast("decimal(24,0)")
+    hundredths = F.call_function("div", F.abs(n) * 200 + F.abs(d), F.nullif(F.abs(d) * 2, F.lit(0)))
+    return F.signum(n) * F.signum(d) * hundredths / 100
+
+
 def safe_divide(num: Column | str, den: Column | str) -> Column:
     """``num / den`` as a double, NULL when ``den`` is 0 or NULL."""
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
@@ -49,7 +60,7 @@ def safe_divide(num: Column | str, den: Column | str) -> Column:
 
 def duration_minutes(seconds: Column | str) -> Column:
     """Seconds to minutes, rounded to two places."""
-    return round2(_col(seconds) / 60.0)
+    return ratio2(seconds, F.lit(60))
 
 
 def epoch_seconds(ts: Column | str) -> Column:

@@ -28,7 +28,7 @@ from .sources import views
 from .sources.store import VersionedTable, scratch_dir
 from .streaming import deltas as stream_deltas
 from .streaming import documents as stream
-from .sources.tables import Tables, scan_table
+from .sources.tables import Tables, declared_columns, require_inputs, scan_table
 
 # ---------------------------------------------------------------- dashboard
 
@@ -279,6 +279,14 @@ def merge_participant_batch(spark: SparkSession, root: str) -> DataFrame:
     return target.read()
 
 
+def merge_player_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the export batch's players into a copy of the player table."""
+    t = Tables(spark, root)
+    target = VersionedTable(spark, scratch_dir(spark, "players"))
+    merge.merge_player_batch(target, t.participant_batch, seed=t.players)
+    return target.read()
+
+
 def merge_report(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return merge.merge_report(t.participants, t.participant_batch)
@@ -304,7 +312,13 @@ def upsert_matches_from_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_participants(spark: SparkSession, root: str) -> DataFrame:
-    return scan_table(spark, root, "participants")
+    """The participant table's declared columns."""
+    return declared_columns(scan_table(spark, root, "participants"), "participants")
+
+
+def table_preview(spark: SparkSession, root: str) -> DataFrame:
+    """First ten participant rows in column order."""
+    return quality.table_preview(scan_table(spark, root, "participants"))
 
 
 def write_parquet_table(spark: SparkSession, root: str) -> DataFrame:
@@ -440,19 +454,30 @@ def ladder_lp_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_run(spark: SparkSession, root: str) -> DataFrame:
-    """One dashboard refresh over the stored tables."""
+    """One dashboard refresh: every statement's rows written as a table, and how many there are."""
     t = Tables(spark, root)
-    return dashboard.dashboard_run(t.participants, t.players, t.matches)
+    reports = dashboard.statements(t.participants, t.players, t.matches)
+    return dashboard.report_sizes(dashboard.write_reports(reports, scratch_dir(spark, "dashboard")))
+
+
+def dashboard_results(spark: SparkSession, root: str) -> DataFrame:
+    """One dashboard refresh with the audits: all values of all reports, each also written as a table."""
+    require_inputs(spark, root, storage.STORED)
+    t = Tables(spark, root)
+    shown = dashboard.statements(t.participants, t.players, t.matches)
+    shown["duplicate_key_audit"] = quality.duplicate_key_audit(t.players, t.matches, t.participants)
+    shown["orphan_audit"] = quality.orphan_audit(t.participants, t.matches, t.players)
+    shown["participants_per_match"] = quality.participants_per_match(t.participants)
+    reports = {name: shown[name] for name in dashboard.RESULT_REPORTS}
+    return dashboard.report_values(dashboard.write_reports(reports, scratch_dir(spark, "dashboard")))
 
 
 # -------------------------------------------- SQL over the tables by name
 
 
 def sql_over_views(spark: SparkSession, root: str) -> DataFrame:
-    """The champion report written as Spark SQL over the stored tables, with bound thresholds."""
-    return views.sql_over_views(
-        spark, root, views.CHAMPION_STATS_SPARK_SQL, {"min_games": 10, "top_n": 30}
-    )
+    """A statement over the stored tables by name: champions that win with less gold than winners mostly have."""
+    return views.sql_over_views(spark, root, views.FRUGAL_CHAMPIONS_SQL, {"min_wins": 5})
 
 
 def metric_pairs(spark: SparkSession, root: str) -> DataFrame:

@@ -18,9 +18,20 @@ from ..schemas import MATCH_DOCUMENT, PARTICIPANT_FIELDS
 REQUIRED_KEYS = [key for key, _, _ in PARTICIPANT_FIELDS]
 
 
+def _whole_object(body: Column) -> Column:
+    """The text if nothing follows its closing brace, else NULL."""
+    return F.when(F.rtrim(body).endswith("}"), body)
+
+
 def parse_match(body: Column | str = "body") -> Column:
+    """The parsed document, or NULL if the text is not one JSON object."""
     c = F.col(body) if isinstance(body, str) else body
-    return F.from_json(c, MATCH_DOCUMENT)
+    return F.from_json(_whole_object(c), MATCH_DOCUMENT)
+
+
+def is_object(body: str = "body") -> Column:
+    """Whether the text is one JSON object."""
+    return F.json_object_keys(_whole_object(F.col(body))).isNotNull()
 
 
 def with_document(pages: DataFrame, body: str = "body", doc: str = "doc") -> DataFrame:
@@ -126,7 +137,7 @@ def reject_reason(doc: str = "doc", body: str = "body") -> Column:
     ``missing matchId``, else ``missing <key>`` naming the first absent
     participant key.
     """
-    parsed = F.json_object_keys(F.col(body)).isNotNull()
+    parsed = is_object(body)
     parts = F.col(f"{doc}.info.participants")
     missing = first_missing_key(parts)
     return (

@@ -75,7 +75,7 @@ def linked_components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def win_graph_rank(results: DataFrame, damping: float = 0.85, rounds: int = 20) -> DataFrame:
+def win_graph_rank(results: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Link-analysis score over who beat whom, PageRank style.
 
     ``results`` has one row per (match_id, puuid, win). Each player splits
@@ -88,7 +88,9 @@ def win_graph_rank(results: DataFrame, damping: float = 0.85, rounds: int = 20)
 
     Loss edges are kept partitioned by loser, win edges by match and the
     player table by player, so a round shuffles only the per-player scores
-    and its two partial aggregates. Each round's scores are checkpointed.
+    and its two partial aggregates. Each round's scores are checkpointed. Rounds end when
+    the scores change by no more than ``tolerance`` in total; each one shrinks
+    the change at least by the factor ``damping``.
     """
     spark = results.sparkSession
     ensure_checkpoint_dir(spark)
@@ -117,7 +119,8 @@ def win_graph_rank(results: DataFrame, damping: float = 0.85, rounds: int = 20)
     )
     scores = players.select("puuid", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
     try:
-        for _ in range(rounds):
+        change = 1.0
+        while change > tolerance:
             per_match = (
                 losses.join(scores.withColumnRenamed("puuid", "loser"), "loser")
                 .groupBy("match_id")
@@ -128,15 +131,18 @@ def win_graph_rank(results: DataFrame, damping: float = 0.85, rounds: int = 20)
                 .groupBy("winner")
                 .agg(F.sum(F.col("pool") / F.col("n_winners")).alias("got"))
             )
-            scores = (
-                players.select("puuid")
+            updated = (
+                scores.withColumnRenamed("score", "before")
                 .join(received.withColumnRenamed("winner", "puuid"), "puuid", "left")
                 .select(
                     "puuid",
+                    "before",
                     ((1 - damping) / n + damping * F.coalesce(F.col("got"), F.lit(0.0))).alias("score"),
                 )
                 .checkpoint(eager=True)
             )
+            change = updated.agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0]
+            scores = updated.drop("before")
         total = scores.agg(F.sum("score")).first()[0]
         result = (
             players.join(scores, "puuid")

@@ -20,6 +20,7 @@ from ..functions import (
     win_flag,
     wins,
 )
+from ..operators.relational import join_per_key
 
 METRICS = [
     "kills",
@@ -219,7 +220,7 @@ def metric_win_correlation(participants: DataFrame, metrics: list[str] | None =
 def match_starts(matches: DataFrame) -> DataFrame:
     """Earliest start (epoch seconds, double) per match id; matches without one drop."""
     return (
-        matches.where(F.col("game_start_ts").isNotNull())
+        matches.where(F.col("game_start_ts").isNotNull() & F.col("match_id").isNotNull())
         .groupBy("match_id")
         .agg(F.min(epoch_seconds("game_start_ts")).alias("start_s"))
     )
@@ -229,7 +230,7 @@ def daily_active_players(participants: DataFrame, matches: DataFrame) -> DataFra
     """Distinct players and participant rows per UTC day of the match start."""
     starts = match_starts(matches)
     rows = participants.where(F.col("puuid").isNotNull()).select("match_id", "puuid")
-    joined = rows.join(starts, "match_id", "inner")
+    joined = join_per_key(rows, starts, ["match_id"])
     day = F.date_from_unix_date(F.floor(F.col("start_s") / 86400).cast("int"))
     return joined.groupBy(day.alias("game_date")).agg(
         F.count_distinct("puuid").alias("active_players"),

@@ -22,12 +22,13 @@ from ..functions import (
     kda,
     region_label,
     region_order,
-    round2,
+    ratio2,
     short_id,
     win_flag,
     win_rate,
 )
-from ..operators.relational import order_desc_then_key, require_positive_int, top_k
+from ..operators.relational import join_per_key, order_desc_then_key, require_positive_int, top_k
+from ..sources.store import VersionedTable
 
 
 def overview(participants: DataFrame, players: DataFrame, matches: DataFrame) -> DataFrame:
@@ -41,28 +42,24 @@ def overview(participants: DataFrame, players: DataFrame, matches: DataFrame) ->
     participant rows: the joined row count never exceeds the fact table,
     however often a key repeats.
     """
-    u = players.groupBy(F.col("puuid").alias("_pk")).agg(F.count(F.lit(1)).alias("_nu"))
-    m = matches.groupBy(F.col("match_id").alias("_mk")).agg(
+    u = players.where(F.col("puuid").isNotNull()).groupBy("puuid").agg(F.count(F.lit(1)).alias("_nu"))
+    m = matches.where(F.col("match_id").isNotNull()).groupBy("match_id").agg(
         F.count(F.lit(1)).alias("_nm"),
         F.sum("game_duration").alias("_dur_sum"),
         F.count("game_duration").alias("_dur_n"),
     )
     p = participants.select("match_id", "puuid", "champion", "win")
-    joined = p.join(u, p.puuid == u._pk, "left").join(m, p.match_id == m._mk, "left")
+    joined = join_per_key(join_per_key(p, u, ["puuid"], "left"), m, ["match_id"], "left")
     nu = F.coalesce(F.col("_nu"), F.lit(1))
     nm = F.coalesce(F.col("_nm"), F.lit(1))
     weight = nu * nm
     return joined.agg(
-        F.count_distinct("_pk").alias("players_count"),
-        F.count_distinct("_mk").alias("matches_count"),
-        F.sum(weight).cast("bigint").alias("participant_rows"),
+        F.count_distinct(F.when(F.col("_nu").isNotNull(), F.col("puuid"))).alias("players_count"),
+        F.count_distinct(F.when(F.col("_nm").isNotNull(), F.col("match_id"))).alias("matches_count"),
+        F.coalesce(F.sum(weight), F.lit(0)).cast("bigint").alias("participant_rows"),
         F.count_distinct("champion").alias("champions_count"),
-        round2(
-            F.try_divide(F.sum(nu * F.col("_dur_sum")).cast("double"), F.sum(nu * F.col("_dur_n"))) / 60.0
-        ).alias("avg_match_duration_min"),
-        round2(100 * F.try_divide(F.sum(weight * win_flag()).cast("double"), F.sum(weight))).alias(
-            "avg_win_rate"
-        ),
+        ratio2(F.sum(nu * F.col("_dur_sum")), 60 * F.sum(nu * F.col("_dur_n"))).alias("avg_match_duration_min"),
+        ratio2(100 * F.sum(weight * win_flag()), F.sum(weight)).alias("avg_win_rate"),
     )
 
 
@@ -240,7 +237,7 @@ def region_summary(participants: DataFrame, matches: DataFrame) -> DataFrame:
         .groupBy("region")
         .agg(
             F.count_distinct("match_id").alias("m_matches"),
-            round2(F.avg("game_duration") / 60.0).alias("avg_match_duration_min"),
+            ratio2(F.sum("game_duration"), 60 * F.count("game_duration")).alias("avg_match_duration_min"),
         )
     )
     # At most one row per region label on each side: a bounded broadcast.
@@ -321,22 +318,72 @@ def statements(participants: DataFrame, players: DataFrame, matches: DataFrame)
     }
 
 
-def dashboard_run(participants: DataFrame, players: DataFrame, matches: DataFrame) -> DataFrame:
-    """One refresh: every statement issued over the loaded tables, as ``(statement, rows)``.
+#: Reports whose rows a refresh delivers; the others are views of these.
+RESULT_REPORTS = (
+    "overview",
+    "win_distribution",
+    "match_details",
+    "game_mode_counts",
+    "top_game_versions",
+    "matches_by_day",
+    "champion_stats",
+    "player_stats",
+    "combat_stats",
+    "duplicate_key_audit",
+    "orphan_audit",
+    "participants_per_match",
+    "region_summary",
+)
 
-    All statements run in one Spark job (a union of their row counts), so
-    shared scans and exchanges are planned together and reused.
-    """
-    frames = [
-        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("statement"), "rows")
-        for name, df in statements(participants, players, matches).items()
-    ]
+
+def write_reports(reports: dict[str, DataFrame], base: str) -> dict[str, DataFrame]:
+    """Write every report's rows as a table of its own under ``base``; returns what reads back."""
+    written = {}
+    for name, report in reports.items():
+        table = VersionedTable(report.sparkSession, f"{base}/{name}")
+        table.write(report)
+        written[name] = table.read()
+    return written
+
+
+def _stacked(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
 
 
+def report_sizes(written: dict[str, DataFrame]) -> DataFrame:
+    """``(statement, rows)`` of written reports."""
+    return _stacked(
+        [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("statement"), "rows") for n, df in written.items()]
+    )
+
+
+def report_values(written: dict[str, DataFrame], headline: str = "overview") -> DataFrame:
+    """All rows of written reports in one table, a row for each value.
+
+    ``item`` is the first column as text and ``measure`` names another one,
+    whose value stands in ``number`` (timestamps as epoch seconds) or
+    ``text``. The ``headline`` report has no item; all its columns are measures.
+    """
+    frames = []
+    for name, df in written.items():
+        fields = list(df.schema)[0 if name == headline else 1 :]
+        item = F.lit(None) if name == headline else F.col(df.columns[0])
+        values = []
+        for f in fields:
+            is_text = f.dataType.typeName() in ("string", "boolean", "date")
+            number = F.lit(None) if is_text else F.col(f.name)
+            text = F.col(f.name) if is_text else F.lit(None)
+            values.append(
+                F.struct(F.lit(f.name).alias("measure"), number.cast("double").alias("number"), text.cast("string").alias("text"))
+            )
+        rows = df.select(F.lit(name).alias("report"), item.cast("string").alias("item"), F.explode(F.array(*values)).alias("v"))
+        frames.append(rows.select("report", "item", "v.*"))
+    return _stacked(frames)
+
+
 def metric_pairs_all(participants: DataFrame) -> DataFrame:
     """The three point sets of the dashboard in one table, named by ``pair``."""
     sets = {
@@ -344,8 +391,4 @@ def metric_pairs_all(participants: DataFrame) -> DataFrame:
         "kda_vs_win_rate": player_kda_vs_win_rate(participants),
         "gold_vs_damage": champion_gold_vs_damage(participants),
     }
-    frames = [df.select(F.lit(name).alias("pair"), "*") for name, df in sets.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return _stacked([df.select(F.lit(name).alias("pair"), "*") for name, df in sets.items()])

@@ -18,6 +18,7 @@ from ..operators.documents import (
     complete_prefix_length,
     flatten,
     header,
+    is_object,
     is_usable,
     participant_value,
     with_document,
@@ -36,7 +37,7 @@ def ok_rows(match_pages: DataFrame) -> DataFrame:
 def parse_match_documents(match_pages: DataFrame) -> DataFrame:
     """One row per landed status-200 document with its parsed header and raw text."""
     docs = with_document(landed_once(ok_rows(match_pages)))
-    parsed = F.json_object_keys(F.col("body")).isNotNull()
+    parsed = is_object()
     return docs.select(
         "fetch_id",
         "match_id",

@@ -57,12 +57,12 @@ def rated_results(participants: DataFrame) -> DataFrame:
     return results.join(clean, "match_id", "left_semi")
 
 
-def player_win_graph_rank(participants: DataFrame, rounds: int = 20) -> DataFrame:
+def player_win_graph_rank(participants: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """Players ranked by a PageRank-style score over who beat whom.
 
     Columns: puuid, wins, losses (rated matches) and score; highest first.
     """
-    ranked = win_graph_rank(rated_results(participants), rounds=rounds)
+    ranked = win_graph_rank(rated_results(participants), tolerance=tolerance)
     return ranked.select("puuid", "wins", "losses", "score").orderBy(
         F.desc("score"), F.asc("puuid")
     )

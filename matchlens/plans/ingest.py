@@ -56,7 +56,9 @@ def chosen_documents(ladder_pages, history_pages, match_pages, p: IngestParams)
     ids = ladder.collect_matches(
         ladder_pages, history_pages, match_pages, p.region, p.queue, p.players_count, p.matches_per_player
     )
-    pages = match_pages.where(F.col("status") == 200).select("fetch_id", "body").dropDuplicates(["fetch_id"])
+    pages = match_pages.where(F.col("status") == 200).select("fetch_id", "body")
+    # Bodies that are not wanted go before the copies of the others are looked for.
+    pages = pages.join(ids.select("fetch_id").distinct(), "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
     return ids.join(pages, "fetch_id", "inner")
 
 

@@ -2,9 +2,7 @@
 
 These are the first steps of the extraction job, expressed as joins over
 landed responses instead of request loops. A ladder page holds a few
-hundred entries, so sorting one page's entries happens inside its row;
-the number of selected players and ids is bounded by the job's parameters,
-which is what makes broadcasting them safe.
+hundred entries, so sorting one page's entries happens inside its row.
 """
 
 from __future__ import annotations
@@ -16,10 +14,6 @@ from ..operators.relational import latest_per_key, require_positive_int
 from ..schemas import HISTORY_DOCUMENT, LADDER_DOCUMENT, SUMMONER_DOCUMENT
 from ..sources.tables import landed_once
 
-# Above this many selected ids the id list is shuffled like any other table
-# instead of being broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def _ok(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("status") == 200)
@@ -137,8 +131,6 @@ def collect_match_ids(
     require_positive_int("players_count", players_count)
     require_positive_int("matches_per_player", matches_per_player)
     top = top_ladder_players(ladder_pages, region, queue, players_count).where(F.col("puuid").isNotNull())
-    # At most players_count rows.
-    top = F.broadcast(top) if players_count <= BROADCAST_ROW_LIMIT else top
     ids = recent_match_ids(history_pages, matches_per_player)
     return top.join(ids, "puuid", "inner").select(
         F.col("rank_pos").alias("player_rank"), "puuid", "pos", "match_id"
@@ -162,9 +154,6 @@ def collect_matches(
 ) -> DataFrame:
     """Each collected id occurrence with the landing id of its newest document."""
     ids = collect_match_ids(ladder_pages, history_pages, region, queue, players_count, matches_per_player)
-    # At most players_count x matches_per_player rows.
-    if players_count * matches_per_player <= BROADCAST_ROW_LIMIT:
-        ids = F.broadcast(ids)
     return ids.join(latest_match_fetch(match_pages), "match_id", "inner").select(
         "player_rank", "puuid", "pos", "match_id", "fetch_id"
     )

@@ -11,9 +11,10 @@ overwriting an input would destroy it mid-job).
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -93,11 +94,31 @@ class MergeReport:
         return self.old_rows + self.new_rows - self.merged_rows
 
 
-def _merge_into(target: VersionedTable, merged: DataFrame, old: DataFrame, new: DataFrame) -> MergeReport:
-    old_rows, new_rows = old.count(), new.count()
-    version = target.write(merged)
+def _stored(target: VersionedTable, seed: DataFrame | None) -> tuple[DataFrame, int]:
+    """The table's current rows, or ``seed`` while it has none, and the commit they come from."""
+    number = target.number()
+    if number:
+        return target.read(), number
+    if seed is None:
+        raise FileNotFoundError(f"no table at {target.base} and no seed given")
+    return seed, number
+
+
+def _merge_into(target: VersionedTable, merge, new: DataFrame, seed: DataFrame | None) -> MergeReport:
+    """Write ``merge(old, new)`` as the next version, and a report of the row counts beside the table.
+
+    Input rows are counted while they are merged.
+    """
+    old, number = _stored(target, seed)
+    seen = {side: Observation(f"{side}-{uuid.uuid4().hex}") for side in ("old", "new")}
+    rows = F.count(F.lit(1)).alias("rows")
+    version = target.write(merge(old.observe(seen["old"], rows), new.observe(seen["new"], rows)), based_on=number)
     merged_rows = target.spark.read.parquet(version).count()
-    return MergeReport(old_rows, new_rows, merged_rows, version)
+    report = MergeReport(seen["old"].get["rows"], seen["new"].get["rows"], merged_rows, version)
+    row = (report.old_rows, report.new_rows, merged_rows, report.duplicates_removed, version)
+    columns = "old_rows bigint, new_rows bigint, merged_rows bigint, duplicates_removed bigint, version string"
+    target.spark.createDataFrame([row], columns).coalesce(1).write.mode("append").parquet(f"{target.base}-reports")
+    return report
 
 
 def merge_participant_batch(target: VersionedTable, batch: DataFrame, seed: DataFrame | None = None) -> MergeReport:
@@ -107,10 +128,17 @@ def merge_participant_batch(target: VersionedTable, batch: DataFrame, seed: Data
     merge is written to a new version, and that version is committed only
     after the write completed.
     """
-    old = target.read() if target.exists() else seed
-    if old is None:
-        raise FileNotFoundError(f"no participant table at {target.base} and no seed given")
-    return _merge_into(target, merged_participants(old, batch), old, batch)
+    return _merge_into(target, merged_participants, batch, seed)
+
+
+def merged_players(old: DataFrame, batch: DataFrame) -> DataFrame:
+    """Distinct players of the stored table and the batch; NULL is one of them."""
+    return old.select("puuid").unionByName(batch.select("puuid")).distinct()
+
+
+def merge_player_batch(target: VersionedTable, batch: DataFrame, seed: DataFrame | None = None) -> MergeReport:
+    """Merge the distinct players of an export batch into the player table held by ``target``."""
+    return _merge_into(target, merged_players, batch.select("puuid").distinct(), seed)
 
 
 def merge_report(old: DataFrame, batch: DataFrame) -> DataFrame:
@@ -143,10 +171,7 @@ def merged_matches(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def merge_match_batch(target: VersionedTable, new: DataFrame, seed: DataFrame | None = None) -> MergeReport:
     """Merge new match headers into the match table held by ``target``."""
-    old = target.read() if target.exists() else seed
-    if old is None:
-        raise FileNotFoundError(f"no match table at {target.base} and no seed given")
-    return _merge_into(target, merged_matches(old, new), old, new)
+    return _merge_into(target, merged_matches, new, seed)
 
 
 def upserted_matches(stored: DataFrame, headers: DataFrame) -> DataFrame:
@@ -165,7 +190,5 @@ def upserted_matches(stored: DataFrame, headers: DataFrame) -> DataFrame:
 
 def upsert_matches(target: VersionedTable, headers: DataFrame, seed: DataFrame | None = None) -> str:
     """Apply a keyed upsert to the match table held by ``target``; returns the new version."""
-    stored = target.read() if target.exists() else seed
-    if stored is None:
-        raise FileNotFoundError(f"no match table at {target.base} and no seed given")
-    return target.write(upserted_matches(stored, headers))
+    stored, number = _stored(target, seed)
+    return target.write(upserted_matches(stored, headers), based_on=number)

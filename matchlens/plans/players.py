@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import rate
+from ..operators.relational import join_per_key
 from ..operators.sequences import gap_at_most, runs, same_value
 from .breakdowns import match_starts
 
@@ -30,7 +31,8 @@ def player_games(participants: DataFrame, matches: DataFrame) -> DataFrame:
         .groupBy("puuid", "match_id")
         .agg(F.max(F.coalesce(F.col("win"), F.lit(False))).alias("win"))
     )
-    return pairs.join(match_starts(matches), "match_id", "inner")
+    # Pairs are grouped anew, so this join has a shuffle of its own on either side.
+    return join_per_key(pairs, match_starts(matches), ["match_id"])
 
 
 def _instant(seconds: str) -> F.Column:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from ..functions import composite_key, epoch_to_timestamp, round2
 from ..operators.documents import is_usable, with_document
-from ..operators.relational import order_desc_then_key
+from ..operators.relational import order_desc_then_key, require_positive_int, top_k
 from ..sources.tables import landed_once
 
 
@@ -212,3 +212,9 @@ def late_document_report(match_pages: DataFrame, late_after_seconds: int = 86400
     return out.withColumn("lateness_seconds", lateness).withColumn(
         "is_late", F.col("lateness_seconds") > late_after_seconds
     )
+
+
+def table_preview(table: DataFrame, n: int = 10) -> DataFrame:
+    """First ``n`` rows, ordered by every column from left to right, NULL last."""
+    require_positive_int("n", n)
+    return top_k(table, [F.asc_nulls_last(c) for c in table.columns], n)

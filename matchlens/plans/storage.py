@@ -16,7 +16,13 @@ from ..sources.tables import read_table, require_inputs
 
 STORED = ("players", "matches", "participants")
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"'}
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "quote": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 # Stands for a quoted empty string while reading CSV back.
 EMPTY_MARK = "\u0000"

@@ -14,7 +14,6 @@ works for local folders, HDFS and object stores.
 from __future__ import annotations
 
 import tempfile
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,33 +83,63 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     checkpoint_root(spark)
 
 
+class ConflictError(RuntimeError):
+    """Another writer committed a version since this one read the table."""
+
+
 class VersionedTable:
-    """A table whose data is replaced by writing a new version and committing it."""
+    """A table whose data is replaced by writing a new version and committing it.
+
+    Commits are numbered in the order in which they happen, not in which the
+    writes began. Where two writers take the same number, the marker that
+    sorts first holds it and the other writer takes the next.
+    """
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base.rstrip("/")
 
-    def _commits(self) -> list[str]:
-        return list_names(self.spark, f"{self.base}/{COMMITS}")
+    def _commits(self) -> dict[int, str]:
+        commits: dict[int, str] = {}
+        for name in list_names(self.spark, f"{self.base}/{COMMITS}"):
+            number, _, version = name.partition(".")
+            commits.setdefault(int(number), version)
+        return commits
+
+    def number(self) -> int:
+        """Number of the newest commit, 0 if there is none."""
+        return max(self._commits(), default=0)
 
     def current(self) -> str | None:
         """Path of the newest committed version, or None."""
         commits = self._commits()
-        return f"{self.base}/{commits[-1]}" if commits else None
+        return f"{self.base}/{commits[max(commits)]}" if commits else None
 
     def exists(self) -> bool:
         return self.current() is not None
 
     def new_version(self) -> str:
-        stamp = f"{time.time_ns():020d}"
-        return f"{self.base}/v-{stamp}-{uuid.uuid4().hex[:8]}"
+        return f"{self.base}/v-{uuid.uuid4().hex}"
 
-    def commit(self, version_path: str) -> None:
-        name = version_path.rstrip("/").rsplit("/", 1)[-1]
-        touch(self.spark, f"{self.base}/{COMMITS}/{name}")
+    def commit(self, version_path: str, based_on: int | None = None) -> None:
+        """Make a written version the current one.
 
-    def write(self, df: DataFrame, fmt: str = "parquet", partition_by=None, **options) -> str:
+        ``based_on`` is the commit number that the new data was made from. If
+        there is a newer one, this raises ``ConflictError`` and commits nothing.
+        """
+        version = version_path.rstrip("/").rsplit("/", 1)[-1]
+        while True:
+            newest = self.number()
+            if based_on is not None and newest != based_on:
+                raise ConflictError(f"{self.base} has commit {newest}, the new version was made from {based_on}")
+            marker = f"{self.base}/{COMMITS}/{newest + 1:010d}.{version}"
+            touch(self.spark, marker)
+            if self._commits()[newest + 1] == version:
+                return
+            fs, path = _fs(self.spark, marker)
+            fs.delete(path, False)
+
+    def write(self, df: DataFrame, fmt: str = "parquet", partition_by=None, based_on: int | None = None, **options) -> str:
         """Write ``df`` in full to a new version, then commit it; returns its path.
 
         The write runs before the commit, so the previous version stays the
@@ -121,7 +150,7 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        self.commit(path)
+        self.commit(path, based_on)
         return path
 
     def read(self, fmt: str = "parquet", schema=None, **options) -> DataFrame:

@@ -34,12 +34,12 @@ def require_inputs(spark: SparkSession, root: str, names: Iterable[str]) -> None
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a stored table; a declared schema, when known, fixes the columns.
+    """Read a stored table as it is, with all its columns and types."""
+    return spark.read.parquet(table_path(root, name))
 
-    The declared schema is applied as a projection with casts rather than a
-    read schema, so files written with a compatible physical type still read.
-    """
-    df = spark.read.parquet(table_path(root, name))
+
+def declared_columns(df: DataFrame, name: str) -> DataFrame:
+    """The columns that table ``name`` is declared to have, in that order and type."""
     declared = schemas.TABLE_SCHEMAS.get(name)
     if declared is None:
         return df
@@ -47,7 +47,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a stored table with its declared schema, failing first if absent."""
+    """Read a stored table, failing first if absent."""
     require_inputs(spark, root, [name])
     return read_table(spark, root, name)
 

@@ -37,23 +37,13 @@ def sql_over_views(
     return spark.sql(statement, args=dict(args or {}))
 
 
-# The champion report as Spark SQL with bound thresholds. Rounding scales by
-# 100 first, and 60D-style double literals keep arithmetic in doubles.
-CHAMPION_STATS_SPARK_SQL = """
-SELECT champion,
-       COUNT(*) AS games,
-       ROUND(100D * AVG(CASE WHEN win THEN 1 ELSE 0 END) * 100D, 0) / 100D AS win_rate,
-       ROUND(AVG(kills) * 100D, 0) / 100D AS avg_kills,
-       ROUND(AVG(deaths) * 100D, 0) / 100D AS avg_deaths,
-       ROUND(AVG(assists) * 100D, 0) / 100D AS avg_assists,
-       ROUND(try_divide(CAST(SUM(kills) + SUM(assists) AS DOUBLE), CAST(SUM(deaths) AS DOUBLE)) * 100D, 0) / 100D
-         AS kda,
-       ROUND(AVG(gold_earned) * 100D, 0) / 100D AS avg_gold,
-       ROUND(AVG(total_damage_to_champions) * 100D, 0) / 100D AS avg_damage,
-       ROUND(AVG(vision_score) * 100D, 0) / 100D AS avg_vision
-FROM participants
-GROUP BY champion
-HAVING COUNT(*) >= :min_games
-ORDER BY games DESC, champion ASC NULLS LAST
-LIMIT :top_n
+# Champions that win without much gold: a question of its own, with bound values.
+FRUGAL_CHAMPIONS_SQL = """
+WITH typical AS (SELECT percentile(gold_earned, 0.5) AS gold FROM participants WHERE win)
+SELECT p.champion, count_if(p.gold_earned < t.gold) AS frugal_wins, count(*) AS wins
+FROM participants p CROSS JOIN typical t
+WHERE p.win AND p.champion IS NOT NULL
+GROUP BY p.champion
+HAVING count(*) >= :min_wins
+ORDER BY frugal_wins DESC, p.champion
 """

@@ -401,42 +401,6 @@ def coplay_components(root: str) -> list[tuple]:
     return out
 
 
-def win_graph_scores(root: str, damping=0.85, rounds=20) -> dict[str, float]:
-    import numpy as np
-
-    results = {(p["match_id"], p["puuid"], p["win"]) for p in rows(root, "participants")
-               if p["puuid"] is not None and p["win"] is not None}
-    by_match = defaultdict(list)
-    for m, u, w in results:
-        by_match[m].append((u, w))
-    rated = []
-    for m, rs in by_match.items():
-        users = [u for u, _ in rs]
-        if any(w for _, w in rs) and any(not w for _, w in rs) and len(users) == len(set(users)):
-            rated.extend((m, u, w) for u, w in rs)
-    players = sorted({u for _, u, _ in rated})
-    idx = {u: i for i, u in enumerate(players)}
-    n = len(players)
-    losses = np.zeros(n)
-    for _, u, w in rated:
-        if not w:
-            losses[idx[u]] += 1
-    winners = defaultdict(list)
-    losers = defaultdict(list)
-    for m, u, w in rated:
-        (winners if w else losers)[m].append(idx[u])
-    s = np.full(n, 1.0 / n)
-    for _ in range(rounds):
-        got = np.zeros(n)
-        for m in winners:
-            pool = sum(s[i] / losses[i] for i in losers[m])
-            for i in winners[m]:
-                got[i] += pool / len(winners[m])
-        s = (1 - damping) / n + damping * got
-    s = s / s.sum()
-    return {u: s[i] for u, i in idx.items()}
-
-
 def win_graph_fixed_point(root: str, damping=0.85) -> dict[str, float]:
     """Exact PageRank with never-losing players' mass spread evenly, by a linear solve."""
     import numpy as np

@@ -10,6 +10,7 @@ from matchlens import jobs, schemas
 from matchlens.plans import dashboard
 from matchlens.plans import dashboard_sql as sql
 
+from . import brute, plain_reports
 from .compare import assert_same_bag, assert_same_list, duck, duck_rows, spark_rows
 
 # A seven-row fact table with a repeated row, a NULL win, a NULL player, an
@@ -108,32 +109,44 @@ def test_histogram_counts_sum_to_non_null(gold):
     assert rows[0][0] == 0 and rows[-1][0] == 39
 
 
-ORACLE = {
-    "overview": (jobs.overview, sql.OVERVIEW_SQL, False),
-    "win_distribution": (jobs.win_distribution, sql.WIN_DISTRIBUTION_SQL, True),
-    "match_details": (jobs.match_details, sql.MATCH_DETAILS_SQL, False),
-    "duration_histogram": (jobs.duration_histogram, sql.DURATION_HISTOGRAM_SQL, True),
-    "game_mode_counts": (jobs.game_mode_counts, sql.GAME_MODE_COUNTS_SQL, True),
-    "top_game_versions": (jobs.top_game_versions, sql.TOP_GAME_VERSIONS_SQL, True),
-    "matches_by_day": (jobs.matches_by_day, sql.MATCHES_BY_DAY_SQL, True),
-    "champion_stats": (jobs.champion_stats, sql.CHAMPION_STATS_SQL, True),
-    "player_stats": (jobs.player_stats, sql.PLAYER_STATS_SQL, True),
-    "combat_stats": (jobs.combat_stats, sql.COMBAT_STATS_SQL, True),
-    "vision_ranking": (jobs.vision_ranking, sql.VISION_RANKING_SQL, True),
-    "region_summary": (jobs.region_summary, sql.REGION_SUMMARY_SQL, True),
-    "champion_damage_vs_win_rate": (jobs.champion_damage_vs_win_rate, sql.CHAMPION_DAMAGE_VS_WIN_RATE_SQL, False),
-    "player_kda_vs_win_rate": (jobs.player_kda_vs_win_rate, sql.PLAYER_KDA_VS_WIN_RATE_SQL, False),
-    "champion_gold_vs_damage": (jobs.champion_gold_vs_damage, sql.CHAMPION_GOLD_VS_DAMAGE_SQL, False),
+SQL = {
+    "win_distribution": sql.WIN_DISTRIBUTION_SQL,
+    "match_details": sql.MATCH_DETAILS_SQL,
+    "duration_histogram": sql.DURATION_HISTOGRAM_SQL,
+    "game_mode_counts": sql.GAME_MODE_COUNTS_SQL,
+    "top_game_versions": sql.TOP_GAME_VERSIONS_SQL,
+    "matches_by_day": sql.MATCHES_BY_DAY_SQL,
 }
+PLAIN = [
+    "overview", "champion_stats", "player_stats", "combat_stats", "vision_ranking", "region_summary",
+    "champion_damage_vs_win_rate", "player_kda_vs_win_rate", "champion_gold_vs_damage",
+    "champion_stats_by_region", "duplicate_key_audit", "participants_per_match",
+]
+UNORDERED = {"match_details", "champion_stats_by_region", "duplicate_key_audit"}
+
+
+def _compare(name, got, want):
+    (assert_same_bag if name in UNORDERED or "_vs_" in name else assert_same_list)(got, want)
 
 
-@pytest.mark.parametrize("name", sorted(ORACLE))
+@pytest.mark.parametrize("name", sorted(SQL))
 def test_matches_expected_sql(spark, sf001, odd, name):
-    job, query, ordered = ORACLE[name]
     for root in (sf001, odd):
-        got = spark_rows(job(spark, root))
-        want = duck_rows(duck(root), query)
-        if ordered:
-            assert_same_list(got, want)
-        else:
-            assert_same_bag(got, want)
+        _compare(name, spark_rows(getattr(jobs, name)(spark, root)), duck_rows(duck(root), SQL[name]))
+
+
+@pytest.mark.parametrize("name", PLAIN)
+def test_matches_plain_python(spark, sf001, odd, name):
+    for root in (sf001, odd):
+        tables = [brute.rows(root, t) for t in ("participants", "players", "matches")]
+        _compare(name, spark_rows(getattr(jobs, name)(spark, root)), getattr(plain_reports, name)(*tables))
+
+
+def test_refresh_delivers_every_report(spark, odd):
+    values = spark_rows(jobs.dashboard_results(spark, odd))
+    shown = {r[0]: spark_rows(getattr(jobs, r[0])(spark, odd)) for r in values}
+    for name, rows in shown.items():
+        width = len(rows[0]) - (name != "overview")
+        assert sum(r[0] == name for r in values) == len(rows) * width
+    rates = {r[1]: r[3] for r in values if r[0] == "champion_stats" and r[2] == "win_rate"}
+    assert rates == {r[0]: r[2] for r in shown["champion_stats"]}

@@ -8,11 +8,11 @@ import pytest
 
 from matchlens import functions as mf
 from matchlens import jobs
-from matchlens.plans import dashboard_sql
 from matchlens.sources.tables import MissingInputError
 from matchlens.sources.views import sql_over_views
 
-from .compare import assert_same_list, duck, duck_rows, spark_rows
+from . import brute
+from .compare import assert_same_bag, spark_rows
 
 
 def one(spark, expr, value, ddl):
@@ -75,11 +75,22 @@ def test_patch_of(spark):
     assert [r[0] for r in df.select(mf.patch_of("v")).collect()] == ["16.7", "14.1", "15", None]
 
 
-def test_sql_over_views_matches_the_report(spark, sf001, odd):
-    for root in (sf001, odd):
-        got = spark_rows(jobs.sql_over_views(spark, root))
-        assert_same_list(got, spark_rows(jobs.champion_stats(spark, root)))
-        assert_same_list(got, duck_rows(duck(root), dashboard_sql.CHAMPION_STATS_SQL))
+def test_sql_over_views_with_bound_values(spark, odd):
+    rows = [r for r in brute.rows(odd, "participants") if r["win"]]
+    gold = sorted(r["gold_earned"] for r in rows if r["gold_earned"] is not None)
+    middle = (gold[(len(gold) - 1) // 2] + gold[len(gold) // 2]) / 2
+    want = {}
+    for r in rows:
+        if r["champion"] is not None:
+            frugal, wins = want.get(r["champion"], (0, 0))
+            want[r["champion"]] = (frugal + (r["gold_earned"] is not None and r["gold_earned"] < middle), wins + 1)
+    got = {r[0]: (r[1], r[2]) for r in spark_rows(jobs.sql_over_views(spark, odd))}
+    assert got == {c: n for c, n in want.items() if n[1] >= 5}
+
+
+def test_exact_halves_round_away_from_zero(spark):
+    df = spark.createDataFrame([(23, 40), (2300, 160), (-1, 8), (5, 0), (None, 3)], "a long, b long")
+    assert [r[0] for r in df.select(mf.ratio2("a", "b")).collect()] == [0.58, 14.38, -0.13, None, None]
 
 
 def test_sql_over_views_requires_all_tables(spark, tmp_root):
@@ -89,8 +100,12 @@ def test_sql_over_views_requires_all_tables(spark, tmp_root):
 
 def test_metric_pairs_union(spark, sf001):
     got = spark_rows(jobs.metric_pairs(spark, sf001))
-    want = duck_rows(duck(sf001), dashboard_sql.METRIC_PAIRS_SQL)
-    assert sorted(map(str, got)) == sorted(map(str, want))
+    for pair, job in (
+        ("damage_vs_win_rate", jobs.champion_damage_vs_win_rate),
+        ("kda_vs_win_rate", jobs.player_kda_vs_win_rate),
+        ("gold_vs_damage", jobs.champion_gold_vs_damage),
+    ):
+        assert_same_bag([r[1:] for r in got if r[0] == pair], spark_rows(job(spark, sf001)))
     assert {r[0] for r in got} == {"damage_vs_win_rate", "kda_vs_win_rate", "gold_vs_damage"}
 
 

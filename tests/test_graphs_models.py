@@ -23,13 +23,13 @@ def test_components_of_a_long_chain(spark):
     assert sorted(got) == sorted([(n, "p00") for n in names] + [("q1", "q1"), ("q2", "q1")])
 
 
-def test_win_graph_rank_matches_power_iteration(spark, odd):
+def test_win_graph_rank_stops_near_the_fixed_point(spark, odd):
     got = {r[0]: r[3] for r in spark_rows(jobs.player_win_graph_rank(spark, odd))}
-    want = brute.win_graph_scores(odd)
+    want = brute.win_graph_fixed_point(odd)
     assert set(got) == set(want)
     assert abs(sum(got.values()) - 1.0) < 1e-9
-    for k, v in want.items():
-        assert abs(got[k] - v) < 1e-12
+    # The rounds still to come would change the scores by at most tolerance * 0.85 / 0.15.
+    assert sum(abs(got[k] - v) for k, v in want.items()) < 6e-3
 
 
 def test_win_graph_rank_converges_to_the_evenly_spread_fixed_point(spark, sf0001):
@@ -37,11 +37,10 @@ def test_win_graph_rank_converges_to_the_evenly_spread_fixed_point(spark, sf0001
     from matchlens.plans.graphs import rated_results
 
     p = spark.read.parquet(f"{sf0001}/participants.parquet")
-    got = {r[0]: r[3] for r in spark_rows(win_graph_rank(rated_results(p), rounds=100).select("puuid", "wins", "losses", "score"))}
+    got = {r[0]: r[3] for r in spark_rows(win_graph_rank(rated_results(p), tolerance=1e-4).select("puuid", "wins", "losses", "score"))}
     want = brute.win_graph_fixed_point(sf0001)
     assert set(got) == set(want)
-    for k, v in want.items():
-        assert abs(got[k] - v) < 1e-8
+    assert sum(abs(got[k] - v) for k, v in want.items()) < 6e-4
 
 
 def test_rated_results_drop_unclean_matches(spark):

@@ -8,6 +8,8 @@ job is compared with its expected-result SQL run by DuckDB on the same rows.
 
 from __future__ import annotations
 
+from functools import partial
+
 import duckdb
 import pandas as pd
 import pytest
@@ -15,9 +17,9 @@ import pytest
 from matchlens import schemas
 from matchlens.plans import breakdowns, dashboard, quality
 from matchlens.plans import breakdowns_sql as bsql
-from matchlens.plans import dashboard_sql as dsql
 from matchlens.plans import quality_sql as qsql
 
+from . import plain_reports
 from .compare import assert_same_bag, assert_same_list, duck_rows, spark_rows
 
 
@@ -64,12 +66,12 @@ def hot(spark):
 
 
 CASES = {
-    "overview": (lambda p, u, m: dashboard.overview(p, u, m), dsql.OVERVIEW_SQL, False),
-    "region_summary": (lambda p, u, m: dashboard.region_summary(p, m), dsql.REGION_SUMMARY_SQL, True),
-    "player_stats": (lambda p, u, m: dashboard.player_stats(p, min_games=1), dsql.PLAYER_STATS_SQL.replace(">= 5", ">= 1"), True),
+    "overview": (lambda p, u, m: dashboard.overview(p, u, m), plain_reports.overview, False),
+    "region_summary": (lambda p, u, m: dashboard.region_summary(p, m), plain_reports.region_summary, True),
+    "player_stats": (lambda p, u, m: dashboard.player_stats(p, min_games=1), partial(plain_reports.player_stats, min_games=1), True),
     "orphan_audit": (lambda p, u, m: quality.orphan_audit(p, m, u), qsql.ORPHAN_AUDIT_SQL, False),
-    "duplicate_key_audit": (lambda p, u, m: quality.duplicate_key_audit(u, m, p), qsql.DUPLICATE_KEY_AUDIT_SQL, False),
-    "participants_per_match": (lambda p, u, m: quality.participants_per_match(p), qsql.PARTICIPANTS_PER_MATCH_SQL, True),
+    "duplicate_key_audit": (lambda p, u, m: quality.duplicate_key_audit(u, m, p), plain_reports.duplicate_key_audit, False),
+    "participants_per_match": (lambda p, u, m: quality.participants_per_match(p), plain_reports.participants_per_match, True),
     "champion_win_rate_by_patch": (
         lambda p, u, m: breakdowns.champion_win_rate_by_patch(p, m), bsql.CHAMPION_WIN_RATE_BY_PATCH_SQL, False
     ),
@@ -86,7 +88,11 @@ def test_hot_key_table_matches_expected_sql(hot, name):
     p, u, m, con = hot
     job, query, ordered = CASES[name]
     got = spark_rows(job(p, u, m))
-    want = duck_rows(con, query)
+    if callable(query):
+        tables = [[r.asDict() for r in t.collect()] for t in (p, u, m)]
+        want = query(*tables)
+    else:
+        want = duck_rows(con, query)
     if ordered:
         assert_same_list(got, want)
     else:

@@ -125,16 +125,13 @@ def test_approx_distinct_within_five_percent(spark, sf001):
 
 
 ORACLE = {
-    "duplicate_key_audit": (jobs.duplicate_key_audit, qsql.DUPLICATE_KEY_AUDIT_SQL, False),
     "orphan_audit": (jobs.orphan_audit, qsql.ORPHAN_AUDIT_SQL, False),
-    "participants_per_match": (jobs.participants_per_match, qsql.PARTICIPANTS_PER_MATCH_SQL, True),
     "table_row_counts": (jobs.table_row_counts, qsql.TABLE_ROW_COUNTS_SQL, False),
     "table_profile": (jobs.table_profile, qsql.TABLE_PROFILE_SQL, False),
     "value_counts": (jobs.value_counts, qsql.VALUE_COUNTS_SQL, True),
     "fetch_status_summary": (jobs.fetch_status_summary, qsql.FETCH_STATUS_SUMMARY_SQL, False),
     "column_null_profile": (jobs.column_null_profile, qsql.COLUMN_NULL_PROFILE_SQL, False),
     "late_document_report": (jobs.late_document_report, qsql.LATE_DOCUMENT_REPORT_SQL, False),
-    "champion_stats_by_region": (jobs.champion_stats_by_region, bsql.CHAMPION_STATS_BY_REGION_SQL, False),
     "champion_stats_rollup": (jobs.champion_stats_rollup, bsql.CHAMPION_STATS_ROLLUP_SQL, False),
     "champion_win_rate_by_patch": (jobs.champion_win_rate_by_patch, bsql.CHAMPION_WIN_RATE_BY_PATCH_SQL, False),
     "version_adoption_by_day": (jobs.version_adoption_by_day, bsql.VERSION_ADOPTION_BY_DAY_SQL, False),
