@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from matchlens import jobs, schemas
 from matchlens.operators.graph import linked_components
 from matchlens.plans import graphs
@@ -56,6 +59,8 @@ def test_rated_results_drop_unclean_matches(spark):
 
 
 def test_win_model_counts_and_auc(spark, sf001):
+    # The model has to work in a session that has observed a query before.
+    spark.range(3).observe(Observation(), F.count(F.lit(1)).alias("n")).collect()
     (train, test, auc), = spark_rows(jobs.win_probability_model(spark, sf001))
     rows = [r for r in brute.rows(sf001, "participants")
             if r["win"] is not None and all(r[c] is not None for c in
