@@ -34,9 +34,26 @@ def is_object(body: str = "body") -> Column:
     return F.json_object_keys(_whole_object(F.col(body))).isNotNull()
 
 
+def _elements_one_by_one(body: str) -> Column:
+    """Participant elements read each on its own; what is no object becomes NULL."""
+    elements = F.try_variant_get(F.try_parse_json(body), "$.info.participants", "array<variant>")
+    return F.transform(
+        elements,
+        lambda e: F.when(F.schema_of_variant(e).startswith("OBJECT"), F.try_variant_get(e, "$", "map<string,string>")),
+    )
+
+
 def with_document(pages: DataFrame, body: str = "body", doc: str = "doc") -> DataFrame:
-    """Add the parsed document as a struct column."""
-    return pages.withColumn(doc, parse_match(body))
+    """Add the parsed document as a struct column.
+
+    A participant that is no JSON object leaves the whole array NULL in the
+    typed parse. Only such documents are read a second time, element by
+    element, so that the participants before it are kept.
+    """
+    parsed = pages.withColumn(doc, parse_match(body))
+    lost = F.col(f"{doc}.info").isNotNull() & F.col(f"{doc}.info.participants").isNull()
+    mended = F.col(doc).withField("info.participants", _elements_one_by_one(body))
+    return parsed.withColumn(doc, F.when(lost, mended).otherwise(F.col(doc)))
 
 
 def is_usable(doc: str = "doc") -> Column:

@@ -1,11 +1,9 @@
 """Reports over landed match documents.
 
-Selecting the latest (or earliest) document per match is one hash
-aggregate with ``max_by``/``min_by``, which keeps a single candidate per
-match in each map task before the shuffle. The chosen documents come out
-partitioned by match id, so team, lane and pair statistics of one match are
-computed where they lie, and pairs are formed only among the participants
-of one team of one document.
+Each document is parsed once, where it is read, and cut down to the few values
+that a report needs. Only these travel to the match's task, where the latest
+(or earliest) document is chosen; team, lane and pair statistics of one match
+are then computed where they lie.
 """
 
 from __future__ import annotations
@@ -83,15 +81,14 @@ def derive_matches(match_pages: DataFrame) -> DataFrame:
     return first.select("match_id", "game_mode", "game_version", "game_duration", "game_start_ts")
 
 
-def latest_documents(match_pages: DataFrame, *fields: str) -> DataFrame:
-    """Per match id, the newest usable document, reduced to ``fields`` of ``doc``.
+def latest_documents(match_pages: DataFrame, **fields: Column) -> DataFrame:
+    """Per match id, ``fields`` of the newest usable document.
 
-    ``fields`` are paths under the parsed document, e.g. ``info.participants``;
-    each becomes a column named by its last part. Only those fields travel
-    through the shuffle.
+    Each field is an expression over the parsed ``doc``. It is worked out
+    before the shuffle, so only its value travels, never the document.
     """
     docs = parsed_documents(match_pages)
-    cols = [F.col(f"doc.{f}").alias(f.rsplit(".", 1)[-1]) for f in fields]
+    cols = [value.alias(name) for name, value in fields.items()]
     slim = docs.select(F.col("doc.metadata.matchId").alias("match_id"), *cols, "fetched_at", "fetch_id", "usable")
     latest = latest_per_key(slim, ["match_id"], valid="usable")
     return latest.drop("fetched_at", "fetch_id")
@@ -109,18 +106,21 @@ def team_totals(match_pages: DataFrame) -> DataFrame:
 
     Every participant element counts, whatever keys it lacks.
     """
-    latest = latest_documents(match_pages, "info.participants")
-    e = F.col("_e")
-    rows = latest.select("match_id", F.explode("participants").alias("_e")).select(
-        "match_id",
-        e.getItem("teamId").try_cast("bigint").alias("team_id"),
-        e.getItem("kills").try_cast("bigint").alias("kills"),
-        e.getItem("deaths").try_cast("bigint").alias("deaths"),
-        e.getItem("assists").try_cast("bigint").alias("assists"),
-        e.getItem("goldEarned").try_cast("bigint").alias("gold"),
-        e.getItem("totalDamageDealtToChampions").try_cast("bigint").alias("damage"),
-        e.getItem("win").try_cast("boolean").alias("win"),
-    )
+    fields = {
+        "team_id": ("teamId", "bigint"),
+        "kills": ("kills", "bigint"),
+        "deaths": ("deaths", "bigint"),
+        "assists": ("assists", "bigint"),
+        "gold": ("goldEarned", "bigint"),
+        "damage": ("totalDamageDealtToChampions", "bigint"),
+        "win": ("win", "boolean"),
+    }
+
+    def measures(e: Column) -> Column:
+        return F.struct(*[e.getItem(key).try_cast(kind).alias(name) for name, (key, kind) in fields.items()])
+
+    latest = latest_documents(match_pages, players=F.transform("doc.info.participants", measures))
+    rows = latest.select("match_id", F.inline("players"))
     return rows.groupBy("match_id", "team_id").agg(
         F.count(F.lit(1)).alias("players"),
         F.sum("kills").alias("kills"),
@@ -132,55 +132,58 @@ def team_totals(match_pages: DataFrame) -> DataFrame:
     )
 
 
-def _latest_rows(match_pages: DataFrame, with_mode: bool = False) -> DataFrame:
-    """Complete participant rows of each match's newest document.
+def _latest_rows(match_pages: DataFrame) -> DataFrame:
+    """Complete participant rows of each match's newest document, with its game mode.
 
     One row per element up to the first incomplete one, with team and
     position. The rows stay partitioned by match id from the latest-document
     aggregate, so per-match and per-team work below needs no new shuffle.
     """
-    fields = ("info.gameMode", "info.participants") if with_mode else ("info.participants",)
-    latest = latest_documents(match_pages, *fields)
-    parts = F.col("participants")
-    prefix = F.slice(parts, 1, complete_prefix_length(parts))
-    keep = ["match_id"] + (["gameMode"] if with_mode else [])
-    e = F.col("_e")
-    return latest.select(*keep, F.explode(prefix).alias("_e")).select(
-        *keep,
-        participant_value(e, "championName", TYPES["champion"]).alias("champion"),
-        e.getItem("teamId").try_cast("bigint").alias("team_id"),
-        e.getItem("teamPosition").alias("team_position"),
-        participant_value(e, "win", TYPES["win"]).alias("win"),
+    parts = F.col("doc.info.participants")
+
+    def player(e: Column) -> Column:
+        return F.struct(
+            participant_value(e, "championName", TYPES["champion"]).alias("champion"),
+            e.getItem("teamId").try_cast("bigint").alias("team_id"),
+            e.getItem("teamPosition").alias("team_position"),
+            participant_value(e, "win", TYPES["win"]).alias("win"),
+        )
+
+    latest = latest_documents(
+        match_pages,
+        game_mode=F.col("doc.info.gameMode"),
+        players=F.transform(F.slice(parts, 1, complete_prefix_length(parts)), player),
     )
+    return latest.select("match_id", "game_mode", F.inline("players"))
 
 
 def champion_duo_win_rates(match_pages: DataFrame) -> DataFrame:
     """Games and wins of each pair of champions that played on one team.
 
-    Each distinct champion of a team is paired with the others of the same
-    match and team: the pairing join is keyed by (match, team), so its
-    groups are bounded by one document's roster, and a pair wins when every
-    row of both champions won.
+    The distinct champions of a team are listed in order, and each is paired
+    with those after it; a list is as short as one document's roster. A pair
+    wins when every row of both champions won.
     """
     rows = _latest_rows(match_pages).where(F.col("champion").isNotNull())
     per_champ = rows.groupBy("match_id", "team_id", "champion").agg(
-        F.bool_and(F.coalesce(F.col("win"), F.lit(False))).alias("all_win")
+        F.bool_and(F.coalesce(F.col("win"), F.lit(False))).alias("won")
     )
-    a = per_champ.alias("a")
-    b = per_champ.alias("b")
-    pairs = a.join(
-        b,
-        (F.col("a.match_id") == F.col("b.match_id"))
-        & F.col("a.team_id").eqNullSafe(F.col("b.team_id"))
-        & (F.col("a.champion") < F.col("b.champion")),
-        "inner",
+    teams = per_champ.groupBy("match_id", "team_id").agg(
+        F.array_sort(F.collect_list(F.struct("champion", "won"))).alias("side")
     )
-    return (
-        pairs.groupBy(F.col("a.champion").alias("champion_a"), F.col("b.champion").alias("champion_b"))
-        .agg(
-            F.count(F.lit(1)).alias("games"),
-            F.count_if(F.col("a.all_win") & F.col("b.all_win")).alias("wins"),
+
+    def with_later(a: Column, i: Column) -> Column:
+        return F.transform(
+            F.slice("side", i + 2, F.size("side")),
+            lambda b: F.struct(
+                a["champion"].alias("champion_a"), b["champion"].alias("champion_b"), (a["won"] & b["won"]).alias("won")
+            ),
         )
+
+    pairs = teams.select(F.inline(F.flatten(F.transform("side", with_later))))
+    return (
+        pairs.groupBy("champion_a", "champion_b")
+        .agg(F.count(F.lit(1)).alias("games"), F.count_if("won").alias("wins"))
         .withColumn("win_rate", rate(F.col("wins"), F.col("games")))
     )
 
@@ -191,8 +194,8 @@ def lane_matchup_win_rates(match_pages: DataFrame, mode: str = "CLASSIC") -> Dat
     A position counts when exactly one row of team 100 and one of team 200
     hold it; each such lane gives both orientations.
     """
-    rows = _latest_rows(match_pages, with_mode=True).where(
-        (F.col("gameMode") == mode)
+    rows = _latest_rows(match_pages).where(
+        (F.col("game_mode") == mode)
         & F.col("team_position").isNotNull()
         & (F.col("team_position") != "")
     )

@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.relational import join_per_key
 from ..session import ship_package
 from .store import VersionedTable
 
@@ -142,8 +143,24 @@ def fetch_json(
     return source.mapInPandas(run, schema)
 
 
-def land(responses: DataFrame, target: VersionedTable) -> DataFrame:
-    """Write fetched responses once, with landing ids, and return the landed copy."""
-    with_ids = responses.withColumn("fetch_id", F.monotonically_increasing_id())
+def pending(requests: DataFrame, landed: DataFrame, keys: list[str]) -> DataFrame:
+    """Requests that the next run should make.
+
+    These were never made, or were given up on: no answer, a server error, or
+    still refused by the rate limit after all attempts. Any other status
+    settles a request.
+    """
+    settled = landed.where((F.col("status") < 500) & (F.col("status") != 429)).select(*keys).distinct()
+    return join_per_key(requests, settled, keys, "left_anti")
+
+
+def land(responses: DataFrame, target: VersionedTable, earlier: DataFrame | None = None) -> DataFrame:
+    """Write fetched responses once, with landing ids, and return the landed copy.
+
+    ``earlier`` holds the landings so far. The new ids are larger than theirs,
+    so that all landings can be read as one table.
+    """
+    last = -1 if earlier is None else earlier.agg(F.coalesce(F.max("fetch_id"), F.lit(-1))).first()[0]
+    with_ids = responses.withColumn("fetch_id", F.monotonically_increasing_id() + F.lit(last + 1))
     target.write(with_ids)
     return target.read()

@@ -1,25 +1,24 @@
 """Incrementally maintained stream statistics with retractions.
 
 A stateful stream keyed by match keeps, per match, the landing key of its
-newest usable document and that document's per-champion contribution
-(games, wins, kills, deaths, assists). When a newer document of the match
-arrives, the stream emits the old contribution negated and the new one;
-older or repeated landings emit nothing. The deltas go to an exactly-once
-file sink, so the running statistics are the per-champion sums of all
-deltas written so far, and each micro-batch changes them only for the
-matches it touched. State holds one small record per match. Matches per
-start hour work the same way: a newer document that moves a match to
-another hour emits -1 for the old hour and +1 for the new one.
+newest usable document and what that document contributes to a statistic.
+When a newer document of the match says something else, the stream emits the
+old contribution with sign -1 and the new one with sign +1; older or repeated
+landings emit nothing. These changes go to an exactly-once file sink, so the
+running statistics are signed sums over all changes written so far, and each
+micro-batch changes them only for the matches it touched.
+
+Contributions are made and taken apart by column expressions. The state
+function only compares landing keys and passes contributions on as text.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -29,217 +28,129 @@ from ..schemas import PARTICIPANT_FIELDS
 from ..session import ship_package
 from .documents import LANDED_SCHEMA, source_path
 
-TYPES = {name: dtype for _, name, dtype in PARTICIPANT_FIELDS}
-
-MEASURES = ["games", "wins", "kills", "kills_n", "deaths", "deaths_n", "assists", "assists_n"]
-DELTA_SCHEMA = "match_id string, champion string, " + ", ".join(f"{m} bigint" for m in MEASURES)
+CHAMPION_FIELDS = ("champion", "win", "kills", "deaths", "assists")
+PLAYERS = "array<struct<champion: string, win: boolean, kills: bigint, deaths: bigint, assists: bigint>>"
+CHANGE_SCHEMA = "match_id string, sign int, contribution string"
 STATE_SCHEMA = "fetched_at_us bigint, fetch_id bigint, contribution string"
 
-# Stands for a NULL champion name inside the per-match state.
-NULL_NAME = "\u0000"
-
 
-def contribution_rows(pages: DataFrame) -> DataFrame:
-    """Entries of every usable landed document: a marker, then its participant rows.
+def contributions(pages: DataFrame, contribution: Column) -> DataFrame:
+    """``contribution``, an expression over the parsed ``doc``, of every usable document with its landing key.
 
-    Each entry carries the document's landing key and its position. The
-    marker (position 0) lets a document without complete participant rows
-    still supersede an earlier document of its match.
+    A missing landing time or id counts as the oldest.
     """
     ok = with_document(pages.where(F.col("status") == 200).select("fetch_id", "fetched_at", "body"))
-    parts = F.col("doc.info.participants")
-    prefix = F.coalesce(F.slice(parts, 1, complete_prefix_length(parts)), F.array().cast("array<map<string,string>>"))
-    entries = F.concat(F.array(F.lit(None).cast("map<string,string>")), prefix)
-    rows = ok.select(
+    oldest = F.lit(-(1 << 62))
+    row = F.struct(
         F.col("doc.metadata.matchId").alias("match_id"),
-        "fetch_id",
-        F.unix_micros("fetched_at").alias("fetched_at_us"),
-        F.posexplode(F.when(is_usable(), entries)).alias("pos", "e"),
+        F.coalesce(F.unix_micros("fetched_at"), oldest).alias("fetched_at_us"),
+        F.coalesce("fetch_id", oldest).alias("fetch_id"),
+        contribution.alias("contribution"),
     )
-    e = F.col("e")
-    real = F.col("pos") > 0
-    return rows.select(
-        "match_id",
-        "fetch_id",
-        "fetched_at_us",
-        "pos",
-        F.when(real, participant_value(e, "championName", TYPES["champion"])).alias("champion"),
-        F.when(real, participant_value(e, "win", TYPES["win"])).alias("win"),
-        F.when(real, participant_value(e, "kills", TYPES["kills"])).alias("kills"),
-        F.when(real, participant_value(e, "deaths", TYPES["deaths"])).alias("deaths"),
-        F.when(real, participant_value(e, "assists", TYPES["assists"])).alias("assists"),
-    )
-
-
-def _frame(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    frames = list(batches)
-    return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-
-
-def _newest(fetched_at_us: np.ndarray, fetch_id: np.ndarray) -> tuple[int, int]:
-    return max(zip(fetched_at_us.tolist(), fetch_id.tolist()))
-
-
-def _per_champion(pos, champion, win, kills, deaths, assists) -> dict[str, dict[str, int]]:
-    """Per-champion measures of one document's rows (one row per position)."""
-    out: dict[str, dict[str, int]] = {}
-    seen = set()
-    for p, c, w, k, d, a in zip(pos, champion, win, kills, deaths, assists):
-        if p == 0 or p in seen:
-            continue
-        seen.add(p)
-        m = out.setdefault(NULL_NAME if c is None else c, dict.fromkeys(MEASURES, 0))
-        m["games"] += 1
-        m["wins"] += 1 if w is True else 0
-        for name, v in (("kills", k), ("deaths", d), ("assists", a)):
-            if v is not None and v == v:
-                m[name] += int(v)
-                m[name + "_n"] += 1
-    return out
-
-
-def _deltas(match_id: str, contribution: dict, sign: int) -> list[dict]:
-    return [
-        {"match_id": match_id, "champion": None if name == NULL_NAME else name, **{m: sign * v[m] for m in MEASURES}}
-        for name, v in contribution.items()
-    ]
-
-
-def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    match_id = key[0]
-    rows = _frame(batches)
-    fa = rows["fetched_at_us"].to_numpy(dtype="int64")
-    fid = rows["fetch_id"].to_numpy(dtype="int64")
-    newest = _newest(fa, fid)
-    old = state.get if state.exists else None
-    if old is not None and (old[0], old[1]) >= newest:
+    # A filter on the parsed document would be pushed below the parse and repeat it.
+    return ok.select(F.inline(F.array_compact(F.array(F.when(is_usable(), row)))))
+
+
+def _replace(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Withdraw what a match contributed and add what its newest document does, if that differs."""
+    old = tuple(state.get) if state.exists else None
+    newest = old
+    for rows in batches:
+        last = rows.iloc[np.lexsort((rows["fetch_id"], rows["fetched_at_us"]))[-1]]
+        landing = (int(last["fetched_at_us"]), int(last["fetch_id"]))
+        if newest is None or landing > newest[:2]:
+            newest = (*landing, last["contribution"])
+    if newest is old:
         return
-    mask = (fa == newest[0]) & (fid == newest[1])
-    cols = [rows[c].to_numpy(dtype=object)[mask] for c in ("pos", "champion", "win", "kills", "deaths", "assists")]
-    # Copies of one landing repeat every entry; each position counts once.
-    new = _per_champion(*cols)
-    out = _deltas(match_id, new, 1)
-    if old is not None:
-        out += _deltas(match_id, json.loads(old[2]), -1)
-    state.update((newest[0], newest[1], json.dumps(new)))
-    if out:
-        yield pd.DataFrame(out, columns=["match_id", "champion", *MEASURES])
+    state.update(newest)
+    if old is None:
+        yield pd.DataFrame({"match_id": [key[0]], "sign": [1], "contribution": [newest[2]]})
+    elif old[2] != newest[2]:
+        yield pd.DataFrame({"match_id": [key[0]] * 2, "sign": [-1, 1], "contribution": [old[2], newest[2]]})
 
 
-def run_champion_delta_stream(
-    spark: SparkSession, landing: str, delta_dir: str, checkpoint_dir: str, files_per_batch: int = 100
+def _run(
+    spark: SparkSession, landing: str, log_dir: str, checkpoint_dir: str, files_per_batch: int,
+    contribution: Column, columns: list[Column],
 ) -> None:
-    """Process everything landed so far into the delta log, then stop; a rerun resumes."""
+    """Process everything landed so far into a log of ``columns`` over the changes, then stop; a rerun resumes."""
     ship_package(spark)
     stream = (
         spark.readStream.schema(LANDED_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_path(landing))
+        .parquet(source_path(spark, landing))
     )
-    deltas = contribution_rows(stream).groupBy("match_id").applyInPandasWithState(
-        _update, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    changes = contributions(stream, contribution).groupBy("match_id").applyInPandasWithState(
+        _replace, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     query = (
-        deltas.writeStream.format("parquet")
+        changes.select("match_id", "sign", *columns)
+        .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
         .trigger(availableNow=True)
-        .start(delta_dir)
+        .start(log_dir)
     )
     query.awaitTermination()
 
 
+def run_champion_delta_stream(
+    spark: SparkSession, landing: str, delta_dir: str, checkpoint_dir: str, files_per_batch: int = 100
+) -> None:
+    """Log the complete participant rows of each match's newest document, and withdraw replaced ones."""
+    parts = F.col("doc.info.participants")
+    fields = [(key, name, dtype) for key, name, dtype in PARTICIPANT_FIELDS if name in CHAMPION_FIELDS]
+    players = F.transform(
+        F.slice(parts, 1, complete_prefix_length(parts)),
+        lambda e: F.struct(*[participant_value(e, key, dtype).alias(name) for key, name, dtype in fields]),
+    )
+    _run(
+        spark, landing, delta_dir, checkpoint_dir, files_per_batch,
+        F.to_json(players), [F.inline(F.from_json("contribution", PLAYERS))],
+    )
+
+
 def champion_stats_from_deltas(deltas: DataFrame) -> DataFrame:
-    """Running per-champion statistics: the sums of all deltas written so far.
+    """Running per-champion statistics: signed sums over all changes written so far.
 
     KDA is NULL when the champion has no kills, deaths or assists values, or
     when its deaths sum to 0, as in the batch report.
     """
-    sums = deltas.groupBy("champion").agg(*[F.sum(m).alias(m) for m in MEASURES])
+    measures = ("kills", "deaths", "assists")
+    sums = deltas.groupBy("champion").agg(
+        F.sum("sign").alias("games"),
+        F.sum(F.when(F.col("win"), F.col("sign")).otherwise(0)).alias("wins"),
+        *[F.sum(F.col("sign") * F.coalesce(m, F.lit(0))).alias(m) for m in measures],
+        *[F.sum(F.when(F.col(m).isNotNull(), F.col("sign")).otherwise(0)).alias(f"{m}_n") for m in measures],
+    )
     live = sums.where(F.col("games") > 0)
     known = (F.col("kills_n") > 0) & (F.col("deaths_n") > 0) & (F.col("assists_n") > 0)
     return live.select(
         "champion",
-        F.col("games").cast("bigint").alias("games"),
-        F.col("wins").cast("bigint").alias("wins"),
+        "games",
+        "wins",
         rate(F.col("wins"), F.col("games")).alias("win_rate"),
         F.when(known, round2(safe_divide(F.col("kills") + F.col("assists"), F.col("deaths")))).alias("kda"),
     )
 
 
-HOUR_DELTA_SCHEMA = "match_id string, hour_s bigint, matches bigint"
-HOUR_STATE_SCHEMA = "fetched_at_us bigint, fetch_id bigint, hour_s bigint"
-
-
-def start_hours(pages: DataFrame) -> DataFrame:
-    """Landing key and UTC start hour (epoch seconds, NULL without a start) of each usable document."""
-    ok = with_document(pages.where(F.col("status") == 200).select("fetch_id", "fetched_at", "body"))
-    start = F.col("doc.info.gameStartTimestamp")
-    hour = (F.floor(epoch_seconds(start) / 3600) * 3600).cast("bigint")
-    row = F.when(
-        is_usable(),
-        F.struct(
-            F.col("doc.metadata.matchId").alias("match_id"),
-            F.col("fetch_id").alias("fetch_id"),
-            F.unix_micros("fetched_at").alias("fetched_at_us"),
-            hour.alias("hour_s"),
-        ),
-    )
-    return ok.select(F.explode(F.array(row)).alias("r")).where(F.col("r").isNotNull()).select("r.*")
-
-
-def _move_hour(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    match_id = key[0]
-    rows = _frame(batches)
-    fa = rows["fetched_at_us"].to_numpy(dtype="int64")
-    fid = rows["fetch_id"].to_numpy(dtype="int64")
-    newest = _newest(fa, fid)
-    old = state.get if state.exists else None
-    if old is not None and (old[0], old[1]) >= newest:
-        return
-    at = int(np.flatnonzero((fa == newest[0]) & (fid == newest[1]))[0])
-    value = rows["hour_s"].iloc[at]
-    hour = None if pd.isna(value) else int(value)
-    out = []
-    old_hour = None if old is None else old[2]
-    if old_hour != hour:
-        if old_hour is not None:
-            out.append({"match_id": match_id, "hour_s": old_hour, "matches": -1})
-        if hour is not None:
-            out.append({"match_id": match_id, "hour_s": hour, "matches": 1})
-    state.update((newest[0], newest[1], hour))
-    if out:
-        yield pd.DataFrame(out, columns=["match_id", "hour_s", "matches"])
-
-
 def run_hourly_match_stream(
     spark: SparkSession, landing: str, delta_dir: str, checkpoint_dir: str, files_per_batch: int = 100
 ) -> None:
-    """Keep each match in the hour of its newest document's start; process what has landed, then stop."""
-    ship_package(spark)
-    stream = (
-        spark.readStream.schema(LANDED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_path(landing))
-    )
-    deltas = start_hours(stream).groupBy("match_id").applyInPandasWithState(
-        _move_hour, HOUR_DELTA_SCHEMA, HOUR_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    """Log the UTC hour in which each match starts by its newest document, and withdraw replaced ones."""
+    hour = (F.floor(epoch_seconds(F.col("doc.info.gameStartTimestamp")) / 3600) * 3600).cast("bigint")
+    _run(
+        spark, landing, delta_dir, checkpoint_dir, files_per_batch,
+        hour.cast("string"), [F.col("contribution").cast("bigint").alias("hour_s")],
     )
-    query = (
-        deltas.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(delta_dir)
-    )
-    query.awaitTermination()
 
 
 def matches_per_hour_from_deltas(deltas: DataFrame) -> DataFrame:
-    """Distinct matches per UTC start hour: the sums of the hour moves written so far."""
+    """Distinct matches per UTC start hour; matches without a start are left out."""
     return (
-        deltas.groupBy("hour_s")
-        .agg(F.sum("matches").alias("matches"))
+        deltas.where(F.col("hour_s").isNotNull())
+        .groupBy("hour_s")
+        .agg(F.sum("sign").alias("matches"))
         .where(F.col("matches") > 0)
-        .select(F.timestamp_seconds("hour_s").alias("window_start"), F.col("matches").cast("bigint"))
+        .select(F.timestamp_seconds("hour_s").alias("window_start"), "matches")
     )

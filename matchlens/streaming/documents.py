@@ -18,8 +18,6 @@ never rewrites earlier output, however often a match is landed again.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +30,7 @@ from ..operators.documents import (
     with_document,
 )
 from ..schemas import PARTICIPANT_FIELDS, PARTICIPANTS
+from ..sources.store import is_file
 
 LANDED_SCHEMA = T.StructType(
     [
@@ -51,10 +50,10 @@ LOG_COLUMNS = (
 )
 
 
-def source_path(path: str) -> str:
+def source_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: a folder, or a glob naming one file."""
-    if os.path.isfile(path):
-        folder, name = os.path.split(path)
+    if is_file(spark, path):
+        folder, _, name = path.rpartition("/")
         return f"{folder}/{name[:-1]}[{name[-1]}]"
     return path
 
@@ -133,7 +132,7 @@ def run_document_stream(
     stream = (
         spark.readStream.schema(LANDED_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_path(landing))
+        .parquet(source_path(spark, landing))
     )
     writer = (
         log_rows(stream)

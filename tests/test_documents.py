@@ -75,6 +75,16 @@ def test_prefix_rule_and_rejects(spark):
     assert reasons == ["missing visionScore", "missing info", "missing matchId", "unparsable", None, None]
 
 
+def test_participants_before_one_that_is_no_object_are_kept(spark):
+    # Made-up documents with a number, a text, a list and a null among the participants.
+    bodies = [_doc([_player(1, items=[1, {"a": 2}]), _player(2), odd, _player(3)]) for odd in (5, '{"puuid": "x"}', [], None)]
+    df = with_document(spark.createDataFrame([(b,) for b in bodies], "body string"))
+    got = spark_rows(flatten(df).select("puuid", "kills", "win"))
+    assert sorted(got) == [("p1", 1, True)] * 4 + [("p2", 2, True)] * 4
+    assert {r[0] for r in spark_rows(df.select(reject_reason()))} == {"missing puuid"}
+    assert {r[0] for r in spark_rows(df.selectExpr("size(doc.info.participants)"))} == {4}
+
+
 def test_parse_match_documents_flags(spark, odd):
     rows = spark_rows(jobs.parse_match_documents(spark, odd))
     ids = [r[0] for r in rows]

@@ -63,3 +63,23 @@ def test_fetch_json_job_lands_one_row_per_request(spark, tmp_root):
     ]
     ids = [r[0] for r in spark_rows(landed.select("fetch_id"))]
     assert len(set(ids)) == 4
+
+
+def test_requests_given_up_on_are_made_again_and_ids_go_on(spark, tmp_root):
+    script = {
+        "ok": [fetch.Response(200, "{}")],
+        "gone": [fetch.Response(404)],
+        "busy": [fetch.Response(429, None, {"Retry-After": "0"})],
+        "down": [fetch.Response(503)],
+    }
+    requests = spark.createDataFrame([(k,) for k in [*script, "new"]], "key string")
+    responses = fetch.fetch_json(requests.where("key != 'new'"), ScriptedTransport(script), ["key"], 2, 0.0)
+    first = fetch.land(responses, VersionedTable(spark, f"{tmp_root}/first"))
+    again = fetch.pending(requests, first, ["key"])
+    assert sorted(spark_rows(again)) == [("busy",), ("down",), ("new",)]
+    answers = {k: [fetch.Response(200, "{}")] for k in ("busy", "down", "new")}
+    later = fetch.fetch_json(again, ScriptedTransport(answers), ["key"], 2, 0.0)
+    second = fetch.land(later, VersionedTable(spark, f"{tmp_root}/second"), earlier=first)
+    both = first.unionByName(second)
+    assert both.select("fetch_id").distinct().count() == 7
+    assert fetch.pending(requests, both, ["key"]).count() == 0
