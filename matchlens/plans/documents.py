@@ -23,7 +23,7 @@ from ..operators.documents import (
 )
 from ..operators.relational import earliest_per_key, latest_per_key
 from ..schemas import PARTICIPANT_FIELDS
-from ..sources.tables import landed_once
+from ..sources.tables import bodies_once
 
 TYPES = {name: dtype for _, name, dtype in PARTICIPANT_FIELDS}
 
@@ -34,7 +34,7 @@ def ok_rows(match_pages: DataFrame) -> DataFrame:
 
 def parse_match_documents(match_pages: DataFrame) -> DataFrame:
     """One row per landed status-200 document with its parsed header and raw text."""
-    docs = with_document(landed_once(ok_rows(match_pages)))
+    docs = with_document(bodies_once(ok_rows(match_pages)))
     parsed = is_object()
     return docs.select(
         "fetch_id",

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from .store import path_exists
+from ..operators.relational import join_per_key
+from .store import path_exists, scratch_dir
 
 
 class MissingInputError(FileNotFoundError):
@@ -73,6 +74,21 @@ def landed_once(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(["fetch_id"])
 
 
+def bodies_once(pages: DataFrame) -> DataFrame:
+    """Like ``landed_once``, for rows with large bodies: only rows that share their id are shuffled.
+
+    The ids found more than once are stored first, so that Spark knows their
+    size and broadcasts them while they are few.
+    """
+    spark = pages.sparkSession
+    path = scratch_dir(spark, "repeated-ids")
+    counted = pages.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("n"))
+    counted.where("n > 1").select("fetch_id").write.parquet(path)
+    repeated = spark.read.schema(counted.select("fetch_id").schema).parquet(path)
+    single = join_per_key(pages, repeated, ["fetch_id"], "left_anti")
+    return single.unionByName(landed_once(join_per_key(pages, repeated, ["fetch_id"], "left_semi")))
+
+
 def ok_pages(pages: DataFrame) -> DataFrame:
     """Status-200 responses with a body."""
     return pages.where((F.col("status") == 200) & F.col("body").isNotNull())

@@ -66,6 +66,22 @@ def test_recent_form_limits_each_player_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_bodies_landed_once_are_not_shuffled(spark, sf001):
+    plan = plan_of(jobs.parse_match_documents(spark, sf001))
+    assert plan.count("BroadcastHashJoin") == 2
+    # The one shuffle belongs to the rows that share their id.
+    single, shared = plan.split("LeftAnti")
+    assert "hashpartitioning" not in single and shared.count("hashpartitioning") == 1
+
+
+def test_only_needed_values_of_documents_are_shuffled(spark, sf001):
+    for job in (jobs.team_totals, jobs.champion_duo_win_rates, jobs.lane_matchup_win_rates):
+        plan = plan_of(job(spark, sf001))
+        assert plan.count("from_json(") == 1
+        chosen = [line for line in plan.splitlines() if "partial_max_by" in line]
+        assert chosen and not any("doc" in line or "body" in line for line in chosen)
+
+
 def test_documents_are_parsed_once_per_plan_branch(spark, sf001):
     plan = plan_of(jobs.flatten_participants(spark, sf001))
     assert plan.count("from_json(") == 1
