@@ -144,7 +144,7 @@ def test_matches_plain_python(spark, sf001, odd, name):
 
 def test_refresh_delivers_every_report(spark, odd):
     values = spark_rows(jobs.dashboard_results(spark, odd))
-    shown = {r[0]: spark_rows(getattr(jobs, r[0])(spark, odd)) for r in values}
+    shown = {name: spark_rows(getattr(jobs, name)(spark, odd)) for name in {r[0] for r in values}}
     for name, rows in shown.items():
         width = len(rows[0]) - (name != "overview")
         assert sum(r[0] == name for r in values) == len(rows) * width
