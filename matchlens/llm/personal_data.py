@@ -133,21 +133,38 @@ def _described(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _selected(candidates: DataFrame, training_rows: int, recall: float) -> DataFrame:
-    """Candidates that the trees take for personal data.
+def _examples(candidates: DataFrame) -> DataFrame:
+    """Candidates whose form or surroundings tell what they are, with ``label`` 1 for personal data and 0 for others.
 
-    Examples are the candidates that also pass a fixed pattern, and the same
-    ones rewritten in a looser form: "(at)" for the at sign, no plus. All other
-    candidates count as unlikely. For each kind the threshold is the score
-    that ``recall`` of its held-out examples reach, at least 0.5.
+    Personal data are candidates that also pass a fixed pattern, the same ones
+    rewritten in looser forms ("(at)" for the at sign, no plus, no country
+    code), and those that follow a word such as "phone". Others are surely
+    wrong: a failed checksum, an IP number over 255, a domain that ends in a
+    number, or letters that run into the candidate. A plausible form without
+    such a sign may be either, so it is no example.
     """
     whole = F.coalesce(*[F.when(F.col("kind") == k, F.col("hit").rlike(f"^(?:{p})$")) for k, p in PATTERNS.items()])
-    sample = bounded_sample(candidates, "_row", training_rows).withColumn("label", (whole & _valid()).cast("int"))
-    looser = (
-        sample.where("label = 1")
-        .withColumn("hit", F.regexp_replace(F.regexp_replace("hit", "@", " (at) "), r"^\+", ""))
+    wrong = (
+        F.col("kind").isin("ip", "card")
+        | ((F.col("kind") == "email") & F.col("hit").rlike(r"\.[0-9]+$"))
+        | (F.col("joined_before") + F.col("joined_after") > 0)
     )
-    examples = landed(_described(sample.unionByName(looser)), "labelled-candidates")
+    label = F.when(whole & _valid(), 1).when(wrong, 0).when(F.col("context") == 1, 1)
+    known = _described(candidates).withColumn("label", label).where("label is not null")
+    country = r"^\+[0-9]{1,3}[\x20.-]?(?=\(?[0-9]{3}\)?[\x20.-]?[0-9]{3}[\x20.-]?[0-9]{4}$)"
+    spelt = F.regexp_replace("hit", "@", " (at) ")
+    forms = F.array_distinct(F.array("hit", F.regexp_replace(spelt, r"^\+", ""), F.regexp_replace(spelt, country, "")))
+    rewritten = F.when(F.col("label") == 1, forms).otherwise(F.array("hit"))
+    return _described(known.withColumn("hit", F.explode(rewritten)))
+
+
+def _selected(candidates: DataFrame, training_rows: int, recall: float) -> DataFrame:
+    """Candidates that the trees take for personal data.
+
+    For each kind the threshold is the score that ``recall`` of its held-out
+    examples reach, at least 0.5.
+    """
+    examples = landed(_examples(bounded_sample(candidates, "_row", training_rows)), "labelled-candidates")
     held_out = F.pmod(F.xxhash64("_row"), F.lit(4)) == 0
     score = fit_trees(examples.where(~held_out), FEATURES)
     reached = {

@@ -244,6 +244,26 @@ def test_personal_data(spark, docs, rows):
     assert redacted[901].startswith("card [card], wrong ") and redacted[901].endswith("call [phone]")
 
 
+@pytest.mark.parametrize("with_plus", [200, 0])
+def test_phone_numbers_without_a_plus_are_found_where_most_are_written_so(spark, with_plus):
+    # Numbers and addresses made up for the test.
+    rng = random.Random(4)
+
+    def number():
+        return f"{rng.randrange(200, 999)}-555-{rng.randrange(1000, 9999)}"
+
+    texts = [f"reach us at +1 {number()} today" for _ in range(with_plus)]
+    texts += [f"{rng.choice(['phone', 'office', 'office', 'office'])} {number()} today" for _ in range(1500)]
+    texts += [f"part no{number()}x in stock" for _ in range(300)]
+    texts += [f"write to ann{i} (at) mail{i % 7}.example.org or bob{i}@example.org" for i in range(300)]
+    texts += [f"card 4111 1111 1111 {n} is wrong" for n in range(1112, 1120)]
+    table = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: [s["kind"] for s in r["spans"]] for r in personal_data.find_personal_data(table).collect()}
+    for i, text in enumerate(texts):
+        want = ["email"] * 2 if "(at)" in text else [] if "part" in text or "card" in text else ["phone"]
+        assert found[i] == want, text
+
+
 def test_benchmark_passages(spark, docs, rows):
     taken = rows[3][1].upper().replace(" ", " - ", 5)
     items = [(1, taken), (2, "the, OF and"), (3, None), (4, "..."), (None, "slowly"), (1, "nothing like this " * 4)]
