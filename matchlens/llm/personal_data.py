@@ -161,15 +161,16 @@ def _examples(candidates: DataFrame) -> DataFrame:
 def _selected(candidates: DataFrame, training_rows: int, recall: float) -> DataFrame:
     """Candidates that the trees take for personal data.
 
-    For each kind the threshold is the score that ``recall`` of its held-out
-    examples reach, at least 0.5.
+    They learn from about ``training_rows`` candidates at most. A quarter of
+    all texts is held out, and for each kind the threshold is the score that
+    ``recall`` of all personal data known there reach, at least 0.5.
     """
-    examples = landed(_examples(bounded_sample(candidates, "_row", training_rows)), "labelled-candidates")
     held_out = F.pmod(F.xxhash64("_row"), F.lit(4)) == 0
-    score = fit_trees(examples.where(~held_out), FEATURES)
+    sample = bounded_sample(candidates, "_row", training_rows).where(~held_out)
+    score = fit_trees(landed(_examples(sample), "labelled-candidates"), FEATURES)
     reached = {
         r["kind"]: max(0.5, r["low"])
-        for r in score(examples.where(held_out & (F.col("label") == 1)))
+        for r in score(_examples(candidates.where(held_out)).where("label = 1"))
         .groupBy("kind").agg(F.percentile("score", F.lit(1 - recall)).alias("low")).collect()
     }
     limit = F.coalesce(*[F.when(F.col("kind") == k, F.lit(v)) for k, v in reached.items()], F.lit(0.5))

@@ -264,6 +264,18 @@ def test_phone_numbers_without_a_plus_are_found_where_most_are_written_so(spark,
         assert found[i] == want, text
 
 
+def test_rare_kinds_get_a_threshold_of_their_own(spark, monkeypatch):
+    # Numbers and addresses made up for the test.
+    def fit(labelled, features):
+        return lambda rows: rows.withColumn("score", F.when(F.expr("kind = 'phone' and context = 0"), 0.6).otherwise(0.9))
+
+    monkeypatch.setattr(personal_data, "fit_trees", fit)
+    texts = [f"bob{i}@example.org" for i in range(2000)] + [f"phone 319-555-{i}" for i in range(1000, 1040)] + ["lot 319-555-2000"]
+    found = personal_data.find_personal_data(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), training_rows=20)
+    spans = {r["doc_id"]: len(r["spans"]) for r in found.collect()}
+    assert spans.pop(2040) == 0 and set(spans.values()) == {1}
+
+
 def test_benchmark_passages(spark, docs, rows):
     taken = rows[3][1].upper().replace(" ", " - ", 5)
     items = [(1, taken), (2, "the, OF and"), (3, None), (4, "..."), (None, "slowly"), (1, "nothing like this " * 4)]
