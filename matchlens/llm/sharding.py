@@ -35,18 +35,42 @@ def _lookup(values: list, index: Column) -> Column:
     return F.element_at(F.array(*[F.lit(v) for v in values]), index + 1)
 
 
+def _first_shards(links: DataFrame, total: int, shards: int) -> DataFrame:
+    """Where linked rows start: ``shard``, and ``settled`` for rows of a value too large for one shard.
+
+    Each such value gets as many neighbouring shards as its rows fill, and
+    all other linked rows start in the room that is left. A row with several
+    such values goes by the largest. There are fewer than ``shards`` of them
+    for each link column, so the driver can deal out the room.
+    """
+    size = max(1, total) / shards
+    largest = links.groupBy("_row").agg(F.max(F.struct("_n", "link")).alias("_most"))
+    large = F.col("_most._n") > size
+    counts = largest.where(large).groupBy("_most.link").count().orderBy(F.desc("count"), "link").collect()
+    begin, width, taken = [], [], 0
+    for link, n in counts:
+        own = large & (F.col("_most.link.of") == link["of"]) & (F.col("_most.link.value") == link["value"])
+        begin.append(F.when(own, taken))
+        width.append(F.when(own, n))
+        taken += n
+    place = F.coalesce(*begin, F.lit(taken)) + _chance(-1) * F.coalesce(*width, F.lit(total - taken))
+    shard = F.least(F.floor(place / size), F.lit(shards - 1)).cast("int")
+    return largest.select("_row", shard.alias("shard"), large.alias("settled"))
+
+
 def shard_by_links(
     documents: DataFrame, link_cols: list[str], shards: int = 40, rounds: int = 8
 ) -> DataFrame:
     """Add ``shard`` (from 0) and ``slot`` (place in the shard, from 0 without gaps) to every row.
 
     Rows with an equal value in one of ``link_cols`` are linked; null links
-    nothing. Rows start in a shard drawn at random. In each round every value
-    names the shard that has most of its rows, and a linked row wants to go
-    where the value with most rows there is. Quotas decide how many rows may
+    nothing. A value with more rows than a shard holds gets as many shards as
+    it needs, and its rows stay there. Other rows start in a shard drawn at
+    random. In each round every value names the shard that has most of its
+    rows, and a linked row wants to go where the value with most rows there is. Quotas decide how many rows may
     go from one shard to another, so that the linked rows of a shard stay within
     an even share of all rows. Rounds work on counts for each value and shard, never
-    on pairs of rows, and a value that fits in no shard stays spread.
+    on pairs of rows.
 
     At the end shard sizes are made even: they differ by one row at most. Rows
     without links fill the gaps first. Values of the input in columns named
@@ -59,9 +83,9 @@ def shard_by_links(
     values = [F.when(F.col(c).isNotNull(), F.struct(F.lit(i).alias("of"), F.xxhash64(c).alias("value"))) for i, c in enumerate(link_cols)]
     links = rows.select("_row", F.explode(F.array_compact(F.array(*values))).alias("link"))
     several = links.groupBy("link").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    links = landed(join_per_key(links, several, ["link"]).select("_row", "link"), "links")
+    links = landed(join_per_key(links, several, ["link"]), "links")
     total = rows.count()
-    placed = landed(links.select("_row").distinct().withColumn("shard", start), "placed")
+    placed = landed(_first_shards(links, total, shards), "placed")
     for round_ in range(rounds):
         here = links.join(placed, "_row")
         leading = (
@@ -72,8 +96,9 @@ def shard_by_links(
         )
         wanted = (
             join_per_key(here, leading, ["link"])
-            .groupBy("_row", "shard")
+            .groupBy("_row", "shard", "settled")
             .agg(F.max("lead").getField("shard").alias("wish"))
+            .withColumn("wish", F.when(F.col("settled"), F.col("shard")).otherwise(F.col("wish")))
         )
         wanted = landed(wanted, "wishes")
         counts = {(r["shard"], r["wish"]): r["count"] for r in wanted.groupBy("shard", "wish").count().collect()}
@@ -86,12 +111,14 @@ def shard_by_links(
         shares = _quotas(wishes, held, total / shards)
         table = _lookup([float(shares.get((i, j), 0)) for i in range(shards) for j in range(shards)], F.col("shard") * shards + F.col("wish"))
         placed = landed(
-            wanted.select("_row", F.when(_chance(round_) < table, F.col("wish")).otherwise(F.col("shard")).alias("shard")),
+            wanted.select(
+                "_row", F.when(_chance(round_) < table, F.col("wish")).otherwise(F.col("shard")).alias("shard"), "settled"
+            ),
             "placed",
         )
     group = links.groupBy("_row").agg(F.min("link").alias("_group"))
     return _evened(
-        rows.join(placed.join(group, "_row"), "_row", "left").withColumn("shard", F.coalesce("shard", start)), shards
+        rows.join(placed.drop("settled").join(group, "_row"), "_row", "left").withColumn("shard", F.coalesce("shard", start)), shards
     )
 
 
@@ -129,13 +156,13 @@ def shard_documents(documents: DataFrame, shards: int = 40, id_col: str = "doc_i
 
     Returns the id, ``size`` (UTF-8 bytes of the text plus 16), ``text_crc32``
     (0 for a null text), ``shard`` and ``slot``; shard sizes differ by one row
-    at most. Texts are read once and never shuffled.
+    at most. A null text counts as empty. Texts are read once and never shuffled.
     """
     text = F.col(text_col)
     narrow = documents.select(
         F.col(id_col),
         (F.coalesce(F.octet_length(text), F.lit(0)) + 16).cast("bigint").alias("size"),
         F.coalesce(F.crc32(text), F.lit(0)).alias("text_crc32"),
-        F.xxhash64(text).alias("_hash"),
+        F.xxhash64(F.coalesce(text, F.lit(""))).alias("_hash"),
     ).withColumn("_same", F.struct("_hash", "text_crc32", "size"))
     return shard_by_links(narrow, ["_same"], shards).drop("_same", "_hash")

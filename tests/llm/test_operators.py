@@ -199,6 +199,19 @@ def test_shards_are_even_and_keep_copies_together(docs, rows):
     assert fitting and all(len(p) == 1 for p in fitting)
 
 
+def test_groups_larger_than_a_shard_take_few_shards(spark):
+    sizes = {"a": 2700, "b": 1300} | {f"pair{i}": 2 for i in range(1000)}
+    rows = [(text,) for text, n in sizes.items() for _ in range(n)] + [(f"single{i}",) for i in range(2000)]
+    table = spark.createDataFrame(rows, "text string").repartition(4)
+    got = sharding.shard_by_links(table, ["text"], shards=20).groupBy("text", "shard").count().collect()
+    together = Counter()
+    for r in got:
+        together[r["text"]] += r["count"] ** 2
+    # A group that fills shards of 400 rows shares one with 400 rows of its own at most.
+    assert all(together[g] / sizes[g] > 0.8 * 400 for g in "ab")
+    assert sum(together[f"pair{i}"] == 4 for i in range(1000)) > 900
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
