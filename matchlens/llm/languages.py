@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ def _small_letters() -> np.ndarray:
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Small letters of the texts, spaces for all else and around each text; where each text starts and ends."""
     joined = " ".join(["", *(t or "" for t in texts.to_pylist()), ""])
-    lengths = np.asarray(pa.compute.utf8_length(texts).fill_null(0), np.int64) + 1
+    lengths = np.asarray(pc.utf8_length(texts).fill_null(0), np.int64) + 1
     points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
     return _small_letters()[points], np.append(0, np.cumsum(lengths))
 
@@ -78,10 +79,11 @@ class LanguageModel:
     def mixtures(self, texts: pa.Array, penalty: float, rounds: int) -> np.ndarray:
         """Language proportions of each text; all zero where there is nothing to judge.
 
-        Each text starts with its best single language. Then sets of two,
-        three, ... languages are fitted by expectation-maximisation, and a
-        text moves on to the larger set while that raises its log-likelihood
-        by more than ``penalty`` times the log of its number of n-grams.
+        Each text starts with its best single language. The language that
+        raises the likelihood fastest from the current mixture is tried next,
+        with shares fitted by expectation-maximisation. It is kept if it
+        raises the log-likelihood by more than ``penalty`` times the log of
+        the text's number of n-grams. A text is done when no language can.
         """
         n, k = len(texts), len(self.languages)
         shares = np.zeros((n, k))
@@ -92,37 +94,46 @@ class LanguageModel:
         present = row[first]
         logs = self.log_probability[bucket]
         single = np.add.reduceat(logs * counts[:, None], first)
-        ranked = np.argsort(-single, axis=1, kind="stable")
-        best = single[np.arange(len(first)), ranked[:, 0]]
-        shares[present, ranked[:, 0]] = 1
+        best = single.max(1)
+        found = np.zeros(single.shape)
+        found[np.arange(len(first)), single.argmax(1)] = 1
+        tried = found > 0
         sizes = np.add.reduceat(counts, first)
-        likelihood = np.exp(logs - logs.max(1, keepdims=True))
+        least = penalty * np.log(sizes)
         top = logs.max(1)
+        likelihood = np.exp(logs - top[:, None])
         group = np.repeat(np.arange(len(first)), np.diff(first, append=len(row)))
-        # The likelihood is concave in the shares, so its slope at the single
-        # language bounds what any mixture can gain.
-        slope = likelihood / np.take_along_axis(likelihood, ranked[group, :1], 1) - 1
-        gain = np.add.reduceat(slope * counts[:, None], first).max(1)
-        active = np.flatnonzero(gain > penalty * np.log(sizes))
-        for size in range(2, k + 1):
+        rows, active = np.arange(len(row)), np.arange(len(first))
+        while len(active):
+            start = np.flatnonzero(np.diff(group[rows], prepend=-1))
+            like, weight = likelihood[rows], counts[rows]
+            # The likelihood is concave in the shares, so its slope towards a
+            # language bounds what adding that language can gain.
+            slope = np.add.reduceat(like * (weight / np.einsum("ij,ij->i", found[group[rows]], like))[:, None], start)
+            slope = np.where(tried[active], -np.inf, slope - sizes[active, None])
+            going = slope.max(1) > least[active]
+            active, new = active[going], slope.argmax(1)[going]
             if not len(active):
                 break
-            rows = np.flatnonzero(np.isin(group, active))
+            rows = rows[np.isin(group[rows], active)]
             start = np.flatnonzero(np.diff(group[rows], prepend=-1))
             local = np.repeat(np.arange(len(start)), np.diff(start, append=len(rows)))
-            allowed = np.zeros((len(active), k))
-            np.put_along_axis(allowed, ranked[active, :size], 1 / size, 1)
             like, weight = likelihood[rows], counts[rows]
+            tried[active, new] = True
+            size = (found[active] > 0).sum(1) + 1
+            fitted = found[active] * (1 - 1 / size)[:, None]
+            fitted[np.arange(len(active)), new] = 1 / size
             for _ in range(rounds):
-                mixed = allowed[local] * like
+                mixed = fitted[local] * like
                 mixed *= (weight / mixed.sum(1))[:, None]
-                allowed = np.add.reduceat(mixed, start)
-                allowed /= allowed.sum(1, keepdims=True)
-            fit = np.add.reduceat(weight * (np.log((allowed[local] * like).sum(1)) + top[rows]), start)
-            better = fit - best[active] > penalty * np.log(sizes[active])
-            active, allowed = active[better], allowed[better]
-            best[active] = fit[better]
-            shares[present[active]] = allowed
+                fitted = np.add.reduceat(mixed, start)
+                fitted /= fitted.sum(1, keepdims=True)
+            fit = np.add.reduceat(weight * (np.log((fitted[local] * like).sum(1)) + top[rows]), start)
+            better = fit - best[active] > least[active]
+            grown = active[better]
+            best[grown], found[grown] = fit[better], fitted[better]
+            tried[grown] = found[grown] > 0
+        shares[present] = found
         return shares
 
 

@@ -156,6 +156,25 @@ def test_a_text_in_two_languages_is_a_mixture(spark, docs):
     assert 0.1 < mixed["de"] < 0.45 < mixed["en"]
 
 
+def test_small_languages_are_found_behind_a_relative_of_the_main_one(spark):
+    # Made-up words: "near" shares most of its words with "main", the others share none.
+    rng = random.Random(3)
+    main = "stone river window under light morning walks slowly green".split()
+    near = [*main[:7], "lentamente", "verde"]
+    far, other = "žlutý kůň úpěl ďábelské ódy".split(), "мороз солнце день чудесный".split()
+
+    def text(*parts):
+        return " ".join(rng.choice(words) for words, n in parts for _ in range(n))
+
+    known = [(text((words, 2000)), lang) for lang, words in {"main": main, "near": near, "far": far, "other": other}.items()]
+    model = languages.train(spark.createDataFrame(known, "text string, lang string"))
+    texts = [text((main, 380), (far, 20)), text((main, 360), (far, 20), (other, 20)), text((main, 400))]
+    table = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    mixes = {r["doc_id"]: r["lang_mix"] for r in languages.identify(table, model).collect()}
+    assert [set(mixes[i]) for i in range(3)] == [{"main", "far"}, {"main", "far", "other"}, {"main"}]
+    assert 0.02 < mixes[0]["far"] < 0.1
+
+
 def test_archives_give_back_every_payload(spark, tmp_root):
     big = "<p>ä</p>" * 40_000  # longer than a chunk
     pages = [(1, "http://a/?q=é x", big), (2, None, big), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (None, "n", big)]
