@@ -83,7 +83,8 @@ def filter_urls(
     their text: length, depth, digits, entropy, parameters, and how often the
     labelled URLs of the same host suffix are blocked. ``score`` is the trees'
     estimate that a URL is to be blocked, and ``threshold`` turns it into a
-    verdict. At most about ``training_rows`` labelled URLs are used.
+    verdict. The trees learn from about ``training_rows`` labelled URLs at
+    most, while the suffixes are counted over all of them.
 
     A null URL, or one without ``://``, has an empty host and path, fits no
     rule and is left to the trees. Without examples of both verdicts the trees
@@ -98,10 +99,10 @@ def filter_urls(
     known = _lexical(urls.where(F.col("_rule").isNotNull()), "_url").withColumn(
         "label", (F.col("_rule.verdict") == "block").cast("int")
     )
-    examples = landed(bounded_sample(known, "_url", training_rows), "labelled-urls")
-    # Smoothed by two rows of each verdict; at most one row for each example.
+    examples = landed(bounded_sample(known, id_col, training_rows), "labelled-urls")
+    # Smoothed by two rows of each verdict.
     suffixes = landed(
-        examples.groupBy("suffix").agg(((F.sum("label") + 2) / (F.count(F.lit(1)) + 4)).alias("suffix_rate")),
+        known.groupBy("suffix").agg(((F.sum("label") + 2) / (F.count(F.lit(1)) + 4)).alias("suffix_rate")),
         "suffix-rates",
     )
 

@@ -373,6 +373,22 @@ def test_url_rules_and_learnt_verdicts(spark):
     ]
 
 
+def test_suffixes_are_counted_over_all_labelled_urls(spark, monkeypatch):
+    rows = [(i, "http://common.com/") for i in range(3000)] + [(5000 + i, f"http://h{i}.rare{i % 50}/") for i in range(1000)]
+    rules = [("com", "/", "allow"), *((f"rare{i}", "/", "block") for i in range(50))]
+    examples = []
+
+    def fit(labelled, features):
+        examples.extend(labelled.select("_url").collect())
+        return lambda table: table.withColumn("score", F.col("suffix_rate"))
+
+    monkeypatch.setattr(url_filter, "fit_trees", fit)
+    table = spark.createDataFrame(rows, "page_id long, url string")
+    got = url_filter.filter_urls(table, rules, training_rows=100).collect()
+    assert all(r["score"] == pytest.approx(22 / 24 if r["page_id"] >= 5000 else 2 / 3004) for r in got)
+    assert 50 < len(examples) < 200 and len({r["_url"] for r in examples}) < len(examples)
+
+
 def test_packing_gives_back_all_tokens(docs, rows):
     encoding = packing.load_encoding(packing.default_ranks_path())
     want = Counter()
