@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from . import (
     decontamination,
+    divergence,
     languages,
+    minhash,
     packing,
     personal_data,
     quality_rules,
@@ -97,3 +99,13 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Place of each document's pieces in sequences of 1,024 tokens."""
     return packing.pack_documents(read_table(spark, root, "documents"))
+
+
+def near_duplicate_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 85 percent of their word shingles, and the one to keep of each."""
+    return minhash.near_duplicate_sets(read_table(spark, root, "documents"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """Distance between the sources of each language, and the terms typical of each source."""
+    return divergence.source_divergence(read_table(spark, root, "documents"))
