@@ -12,17 +12,21 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import (
+    activity,
     breakdowns,
+    champions,
     dashboard,
     documents,
     graphs,
     ingest,
     ladder,
+    ladder_history,
     merge,
     models,
     players,
     quality,
     storage,
+    upkeep,
 )
 from .sources import views
 from .sources.store import VersionedTable, scratch_dir
@@ -491,3 +495,83 @@ def champion_pick_rate_by_patch(spark: SparkSession, root: str) -> DataFrame:
 
 def player_role_stats(spark: SparkSession, root: str) -> DataFrame:
     return breakdowns.player_role_stats(Tables(spark, root).participant_batch)
+
+
+# ------------------------------------------------- upkeep of stored tables
+
+
+def plan_next_match_fetches(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return upkeep.plan_next_match_fetches(t.history_pages, t.match_pages)
+
+
+def reconcile_stored_participants(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return upkeep.reconcile_stored_participants(t.participants, t.match_pages)
+
+
+def repair_stored_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Repair the stored tables into a fresh folder; returns the participant rows that remain."""
+    t = Tables(spark, root)
+    stored = (declared_columns(getattr(t, name), name) for name in ("players", "matches", "participants"))
+    folder = scratch_dir(spark, "repaired")
+    return upkeep.repair_stored_tables(spark, *stored, _database_for(root) + "_repaired", folder)["participants"]
+
+
+def refresh_regional_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Extract three regions and merge them into the stored tables; returns the merged participants."""
+    t = Tables(spark, root)
+    pages = {name: getattr(t, name) for name in ("ladder_pages", "history_pages", "match_pages")}
+    stored = {name: declared_columns(getattr(t, name), name) for name in ("participants", "matches", "players")}
+    folder = scratch_dir(spark, "regions")
+    return upkeep.refresh_regional_dataset(spark, pages, stored, _database_for(root) + "_regions", folder)["participants"]
+
+
+# ---------------------------------------------- ladders and players over time
+
+
+def ladder_membership_periods(spark: SparkSession, root: str) -> DataFrame:
+    return ladder_history.ladder_membership_periods(Tables(spark, root).ladder_snapshots)
+
+
+def ladder_points_at_match(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return ladder_history.ladder_points_at_match(t.participants, t.matches, t.ladder_snapshots)
+
+
+def player_elo_by_period(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return activity.player_elo_by_period(t.participants, t.matches)
+
+
+def player_retention_curve(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return activity.player_retention_curve(t.participants, t.matches)
+
+
+def player_sketches_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Store one summary for each day, and answer ranges of 1, 7 and 28 days from them."""
+    t = Tables(spark, root)
+    folder = scratch_dir(spark, "daily_players")
+    activity.daily_player_summaries(t.participants, t.matches).write.parquet(folder)
+    return activity.activity_by_range(spark.read.parquet(folder))
+
+
+# -------------------------------------------------------- champions in depth
+
+
+def champion_item_sets(spark: SparkSession, root: str) -> DataFrame:
+    return champions.champion_item_sets(Tables(spark, root).participant_batch)
+
+
+def champion_strength_adjusted(spark: SparkSession, root: str) -> DataFrame:
+    return champions.champion_strength_adjusted(Tables(spark, root).participants)
+
+
+def champion_win_rate_shifts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return champions.champion_win_rate_shifts(t.participants, t.matches)
+
+
+def duo_synergy_network(spark: SparkSession, root: str) -> DataFrame:
+    return champions.duo_synergy_network(Tables(spark, root).match_pages)

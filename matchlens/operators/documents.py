@@ -13,25 +13,42 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..schemas import MATCH_DOCUMENT, PARTICIPANT_FIELDS
+from ..schemas import HISTORY_DOCUMENT, MATCH_DOCUMENT, PARTICIPANT_FIELDS
 
 REQUIRED_KEYS = [key for key, _, _ in PARTICIPANT_FIELDS]
 
+JSON_SPACE = " \t\r\n"
 
-def _whole_object(body: Column) -> Column:
-    """The text if nothing follows its closing brace, else NULL."""
-    return F.when(F.rtrim(body).endswith("}"), body)
+
+def whole_object(body: Column | str = "body") -> Column:
+    """The text if it is one JSON object with nothing but white space around it, else NULL.
+
+    Spark's JSON functions ignore what follows the first value. Inside
+    brackets, anything else makes the text invalid or a longer array.
+    """
+    c = F.col(body) if isinstance(body, str) else body
+    bare = F.trim(c, F.lit(JSON_SPACE))
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    return F.when(bare.startswith("{") & bare.endswith("}") & alone, c)
+
+
+def string_array(body: Column | str = "body") -> Column:
+    """The strings of a text that is one JSON array of strings, else NULL."""
+    c = F.col(body) if isinstance(body, str) else body
+    alone = F.size(F.json_object_keys(F.concat(F.lit('{"a":'), c, F.lit("}")))) == 1
+    kind = F.schema_of_variant(F.try_parse_json(c))
+    found = F.from_json(c, HISTORY_DOCUMENT)
+    return F.when(alone & kind.isin("ARRAY<STRING>", "ARRAY<VOID>") & ~F.exists(found, lambda x: x.isNull()), found)
 
 
 def parse_match(body: Column | str = "body") -> Column:
     """The parsed document, or NULL if the text is not one JSON object."""
-    c = F.col(body) if isinstance(body, str) else body
-    return F.from_json(_whole_object(c), MATCH_DOCUMENT)
+    return F.from_json(whole_object(body), MATCH_DOCUMENT)
 
 
 def is_object(body: str = "body") -> Column:
     """Whether the text is one JSON object."""
-    return F.json_object_keys(_whole_object(F.col(body))).isNotNull()
+    return whole_object(body).isNotNull()
 
 
 def _elements_one_by_one(body: str) -> Column:

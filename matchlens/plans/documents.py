@@ -157,6 +157,11 @@ def _latest_rows(match_pages: DataFrame) -> DataFrame:
     return latest.select("match_id", "game_mode", F.inline("players"))
 
 
+def current_champion_rows(match_pages: DataFrame) -> DataFrame:
+    """``champion`` and ``win`` of every participant row of each match's newest document."""
+    return _latest_rows(match_pages).select("champion", "win")
+
+
 def champion_duo_win_rates(match_pages: DataFrame) -> DataFrame:
     """Games and wins of each pair of champions that played on one team.
 

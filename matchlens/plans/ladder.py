@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.documents import is_object, string_array, whole_object
 from ..operators.relational import latest_per_key, require_positive_int
-from ..schemas import HISTORY_DOCUMENT, LADDER_DOCUMENT, SUMMONER_DOCUMENT
+from ..schemas import LADDER_DOCUMENT, SUMMONER_DOCUMENT
 from ..sources.tables import landed_once
 
 
@@ -22,7 +23,7 @@ def _ok(pages: DataFrame) -> DataFrame:
 def ladder_entries(ladder_pages: DataFrame) -> DataFrame:
     """One row per entry of every landed status-200 ladder page."""
     pages = landed_once(_ok(ladder_pages)).select(
-        "fetch_id", "region", "queue", "fetched_at", F.from_json("body", LADDER_DOCUMENT).alias("doc")
+        "fetch_id", "region", "queue", "fetched_at", F.from_json(whole_object(), LADDER_DOCUMENT).alias("doc")
     )
     e = F.col("e")
     return pages.select(
@@ -66,7 +67,7 @@ def top_ladder_players(
     n = require_positive_int("n", n)
     pages = _ok(ladder_pages).where((F.col("region") == region) & (F.col("queue") == queue))
     latest = latest_per_key(pages.select("region", "queue", "fetched_at", "fetch_id", "body"), ["region", "queue"])
-    entries = F.from_json("body", LADDER_DOCUMENT)["entries"]
+    entries = F.from_json(whole_object(), LADDER_DOCUMENT)["entries"]
     indexed = F.transform(
         entries,
         lambda e, i: F.struct(
@@ -98,7 +99,7 @@ def resolve_puuid(ladder_pages: DataFrame, summoner_pages: DataFrame) -> DataFra
         "summoner_id",
         "fetched_at",
         "fetch_id",
-        F.from_json("body", SUMMONER_DOCUMENT)["puuid"].alias("puuid"),
+        F.from_json(whole_object(), SUMMONER_DOCUMENT)["puuid"].alias("puuid"),
     )
     latest = latest_per_key(lookups, ["region", "summoner_id"]).select("region", "summoner_id", "puuid")
     return ids.join(latest, ["region", "summoner_id"], "left")
@@ -111,7 +112,7 @@ def recent_match_ids(history_pages: DataFrame, count: int = 20) -> DataFrame:
         "puuid",
         "fetched_at",
         "fetch_id",
-        F.slice(F.from_json("body", HISTORY_DOCUMENT), 1, count).alias("ids"),
+        F.slice(string_array(), 1, count).alias("ids"),
     )
     latest = latest_per_key(pages, ["puuid"])
     return latest.select("puuid", F.posexplode("ids").alias("p", "match_id")).select(
@@ -173,8 +174,8 @@ def ladder_lp_changes(ladder_pages: DataFrame) -> DataFrame:
         "region",
         "queue",
         "fetched_at",
-        F.json_object_keys("body").isNotNull().alias("_parsed"),
-        F.from_json("body", LADDER_DOCUMENT)["entries"].alias("entries"),
+        is_object().alias("_parsed"),
+        F.from_json(whole_object(), LADDER_DOCUMENT)["entries"].alias("entries"),
     )
     w = Window.partitionBy("region", "queue").orderBy("fetched_at", "fetch_id")
     order = pages.select("fetch_id", "region", "queue", "fetched_at", "_parsed").where("_parsed").withColumn(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions import composite_key, epoch_to_timestamp, round2
+from ..functions import composite_key, epoch_to_timestamp, rate
 from ..operators.documents import is_usable, with_document
 from ..operators.relational import order_desc_then_key, require_positive_int, top_k
 from ..sources.tables import landed_once
@@ -168,9 +168,7 @@ def column_null_profile(tables: dict[str, DataFrame]) -> DataFrame:
                 "column_name",
                 "rows",
                 F.col("null_count").cast("bigint").alias("null_count"),
-                round2(100 * F.try_divide(F.col("null_count").cast("double"), F.col("rows"))).alias(
-                    "null_share"
-                ),
+                rate(F.col("null_count"), F.col("rows")).alias("null_share"),
             )
         )
     return _union_all(frames)

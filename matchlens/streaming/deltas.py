@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ..functions import epoch_seconds, rate, round2, safe_divide
+from ..functions import epoch_seconds, rate, ratio2
 from ..operators.documents import complete_prefix_length, is_usable, participant_value, with_document
 from ..schemas import PARTICIPANT_FIELDS
 from ..session import ship_package
@@ -130,7 +130,7 @@ def champion_stats_from_deltas(deltas: DataFrame) -> DataFrame:
         "games",
         "wins",
         rate(F.col("wins"), F.col("games")).alias("win_rate"),
-        F.when(known, round2(safe_divide(F.col("kills") + F.col("assists"), F.col("deaths")))).alias("kda"),
+        F.when(known, ratio2(F.col("kills") + F.col("assists"), F.col("deaths"))).alias("kda"),
     )
 
 

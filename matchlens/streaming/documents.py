@@ -150,7 +150,7 @@ def run_document_stream(
 
 def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
     """The committed log; files of unfinished micro-batches are not listed."""
-    return spark.read.parquet(log_dir)
+    return spark.read.schema(T.StructType([T.StructField(n, LOG_TYPES[n]) for n in LOG_COLUMNS])).parquet(log_dir)
 
 
 def latest_documents(log: DataFrame) -> DataFrame:

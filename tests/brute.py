@@ -471,3 +471,182 @@ def stream_champion_stats(root: str) -> list[tuple]:
         kda = round2((k + s) / d) if has_d and d else None
         out.append((champ, g, w, _rate(w, g), kda))
     return out
+
+
+# ------------------------------------------------ upkeep, ladders, activity
+
+
+def strings(body) -> list[str]:
+    try:
+        found = json.loads(body or "")
+    except ValueError:
+        return []
+    return found if isinstance(found, list) and all(isinstance(x, str) for x in found) else []
+
+
+def plan_next_match_fetches(root: str) -> list[tuple]:
+    listed = defaultdict(set)
+    for r in rows(root, "history_pages"):
+        if r["status"] == 200:
+            for match in strings(r["body"]):
+                listed[match].add(r["puuid"])
+    asked = defaultdict(dict)
+    done = set()
+    for r in rows(root, "match_pages"):
+        asked[r["match_id"]][r["fetch_id"]] = r
+        if r["status"] == 200 and usable(parse(r["body"])):
+            done.add(r["match_id"])
+    out = []
+    for match in (listed.keys() | asked.keys()) - done:
+        tries = list(asked.get(match, {}).values())
+        last = max(tries, key=_order)["status"] if tries else None
+        out.append((match, len(listed.get(match, ())), sum(t["attempts"] for t in tries), last))
+    return out
+
+
+STORED = "match_id puuid champion kills deaths assists gold_earned total_damage_to_champions vision_score win".split()
+
+
+def stored_participants(root: str) -> list[tuple]:
+    return [tuple(r[c] for c in STORED) for r in rows(root, "participants")]
+
+
+def reconcile_stored_participants(root: str) -> list[tuple]:
+    stored, landed = set(stored_participants(root)), set(stream_participants(root))
+    out = []
+    for match in {r[0] for r in stored | landed}:
+        a, b = ({r for r in side if r[0] == match} for side in (stored, landed))
+        outcome = "stored only" if not b else "landed only" if not a else "same" if a == b else "different"
+        out.append((match, len(a), len(b), len(a & b), outcome))
+    return out
+
+
+def ladder_pages_in_order(root: str) -> dict[str, list[tuple]]:
+    """Per league: (fetched_at, fetch_id, entries) of each usable snapshot."""
+    leagues = defaultdict(dict)
+    for r in rows(root, "ladder_snapshots"):
+        doc = parse(r["body"])
+        if r["status"] == 200 and doc and isinstance(doc.get("entries"), list):
+            leagues[r["league_id"]][r["fetch_id"]] = (r["fetched_at"], r["fetch_id"], doc["entries"])
+    return {league: sorted(pages.values(), key=lambda p: p[:2]) for league, pages in leagues.items()}
+
+
+def _highest(points: list) -> int | None:
+    return max((p for p in points if p is not None), default=None)
+
+
+def _listed(entries: list[dict], key: str) -> dict[str, int | None]:
+    points = defaultdict(list)
+    for e in entries:
+        if e.get(key) is not None:
+            points[e[key]].append(e.get("leaguePoints"))
+    return {who: _highest(p) for who, p in points.items()}
+
+
+def ladder_membership_periods(root: str) -> list[tuple]:
+    out = []
+    for league, pages in ladder_pages_in_order(root).items():
+        listed = [_listed(entries, "summonerId") for _, _, entries in pages]
+        for who in set().union(*listed):
+            number, at = 0, 0
+            while at < len(pages):
+                if who not in listed[at]:
+                    at += 1
+                    continue
+                stop = at
+                while stop < len(pages) and who in listed[stop]:
+                    stop += 1
+                number += 1
+                points = [listed[i][who] for i in range(at, stop)]
+                left = pages[stop][0] if stop < len(pages) else None
+                out.append((league, who, number, pages[at][0], pages[stop - 1][0], left, stop - at, points[0], points[-1], _highest(points)))
+                at = stop
+    return out
+
+
+def match_starts(root: str) -> dict[str, float]:
+    starts = defaultdict(list)
+    for r in rows(root, "matches"):
+        if r["game_start_ts"] is not None:
+            starts[r["match_id"]].append(_start_seconds(r["game_start_ts"]))
+    return {match: min(found) for match, found in starts.items()}
+
+
+def ladder_points_at_match(root: str) -> list[tuple]:
+    pages = [(at, number, league, _listed(e, "puuid")) for league, found in ladder_pages_in_order(root).items() for at, number, e in found]
+    by_player = defaultdict(list)
+    for at, number, league, listed in pages:
+        for who, points in listed.items():
+            by_player[who].append((at.timestamp(), number, league, at, points))
+    starts = match_starts(root)
+    out = []
+    for match, who in {(r["match_id"], r["puuid"]) for r in rows(root, "participants") if r["puuid"] is not None}:
+        if match in starts:
+            before = [p for p in by_player[who] if p[0] < starts[match]]
+            league, at, points = max(before, key=lambda p: p[:2])[2:] if before else (None, None, None)
+            out.append((match, who, round(starts[match] * 1000), league, at, points))
+    return out
+
+
+def player_elo_by_period(root: str) -> list[tuple]:
+    starts = match_starts(root)
+    teams = defaultdict(set)
+    for r in rows(root, "participants"):
+        if r["puuid"] is not None and r["win"] is not None and r["match_id"] in starts:
+            teams[r["match_id"]].add((r["puuid"], r["win"]))
+    days = defaultdict(list)
+    for match, found in teams.items():
+        won, lost = ({p for p, win in found if win is side} for side in (True, False))
+        if won and lost and not won & lost:
+            days[starts[match] // 86_400].append((won, lost))
+    rating, games = defaultdict(lambda: 1500.0), defaultdict(int)
+    for day in sorted(days):
+        moved = defaultdict(float)
+        for won, lost in days[day]:
+            ahead = sum(rating[p] for p in won) / len(won) - sum(rating[p] for p in lost) / len(lost)
+            gain = 32 * (1 - 1 / (1 + 10 ** (-ahead / 400)))
+            for p in won | lost:
+                moved[p] += gain if p in won else -gain
+                games[p] += 1
+        for p, change in moved.items():
+            rating[p] += change
+    return [(p, rating[p], games[p]) for p in games]
+
+
+def player_retention_curve(root: str) -> list[tuple]:
+    starts = match_starts(root)
+    seen = defaultdict(list)
+    for r in rows(root, "participants"):
+        if r["puuid"] is not None and r["match_id"] in starts:
+            seen[r["puuid"]].append(starts[r["match_id"]])
+    latest = max((max(s) for s in seen.values()), default=0)
+    lives = [(int((max(s) - min(s)) // 604_800), latest - max(s) > 28 * 86_400) for s in seen.values()]
+    out, share = [], 1.0
+    for week in sorted({w for w, _ in lives}):
+        risk, lost = sum(w >= week for w, _ in lives), sum(w == week and gone for w, gone in lives)
+        share *= 1 - lost / risk
+        out.append((week, risk, lost, sum(w == week for w, _ in lives) - lost, share))
+    return out
+
+
+def champion_item_sets(root: str, least: int = 2) -> list[tuple]:
+    from itertools import combinations
+
+    builds = defaultdict(set)
+    for r in rows(root, "participant_batch"):
+        if r["champion"] is not None and r["items"] is not None:
+            builds[r["champion"]].add((r["match_id"], r["puuid"], frozenset(i for i in r["items"] if i is not None)))
+    out = []
+    for champion, found in builds.items():
+        counts = defaultdict(int)
+        for *_, items in found:
+            for size in range(len(items) + 1):
+                for part in combinations(sorted(items), size):
+                    counts[part] += 1
+        for items, n in counts.items():
+            if len(items) > 1 and n >= least:
+                for item in items:
+                    given = tuple(i for i in items if i != item)
+                    sure = n / counts[given]
+                    out.append((champion, ",".join(map(str, given)), item, n, n / len(found), sure, sure / (counts[item,] / len(found))))
+    return out
