@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from ..operators.relational import join_per_key
 from ..session import ship_package
+from .bits import bit_table, may_hold
 from .frames import landed
 from .words import Words, by_size, byte_set, mix, sequence_codes, sliding_minimum
 
 #: ASCII other than digits and letters separates words.
 SEPARATORS = byte_set((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
 GRAM = 5
-FILTER_BITS = 1 << 26
 
 
 def _words(texts: pa.Array) -> Words:
@@ -68,70 +68,66 @@ def _item_prints(window: int):
     return find
 
 
-def _document_prints(window: int, short: list[int], bits):
-    """Fingerprints of documents that some item may have."""
+def _fingerprints(window: int, short: list[int], prints, windows):
+    """Words of each document, and for those that may share a fingerprint with an item, the windows that may be an item's."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = bits.value
         for batch in by_size(batches, "_text"):
             words = _words(batch["_text"])
-            found = [_winnowed(words, window)]
             text_of = np.repeat(np.arange(batch.num_rows), words.counts)
-            for length in short:
+            places = {}
+            for length in {window, *short}:
                 codes, inside = words.windows(length)
-                found.append((text_of[: len(codes)][inside], _sized(codes[inside], length)))
-            text, prints = (np.concatenate(x) for x in zip(*found))
-            place = prints % np.uint64(FILTER_BITS)
-            likely = (known[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
-            pick = pa.array(text[likely])
+                at = np.flatnonzero(inside)
+                places[length] = at, _sized(codes[at], length)
+            found = [_winnowed(words, window), *((text_of[at], codes) for length, (at, codes) in places.items() if length < window)]
+            text, values = (np.concatenate(x) for x in zip(*found))
+            known = may_hold(prints.value, values)
+            text, values = text[known], values[known]
+            likely = np.zeros(batch.num_rows, bool)
+            likely[text] = True
+            hits = []
+            for length, (at, codes) in places.items():
+                keep = likely[text_of[at]]
+                keep[keep] = may_hold(windows.value, codes[keep])
+                hits.append((text_of[at[keep]], at[keep] - words.bounds[text_of[at[keep]]], np.full(np.count_nonzero(keep), length), codes[keep]))
+            owner, at, length, codes = (np.concatenate(x) for x in zip(*hits))
+            by_text = np.argsort(owner, kind="stable")
+            spans = pa.StructArray.from_arrays(
+                [pa.array(at[by_text], pa.int32()), pa.array(length[by_text], pa.int32()), pa.array(codes[by_text].view(np.int64))], ["at", "length", "code"]
+            )
+            in_order = np.argsort(text, kind="stable")
+            rows = np.arange(batch.num_rows + 1)
             yield pa.RecordBatch.from_arrays(
-                [batch["_doc"].take(pick), batch["_copy"].take(pick), pa.array(prints[likely].view(np.int64))],
-                names=["_doc", "_copy", "print"],
+                [
+                    batch["_doc"],
+                    batch["_copy"],
+                    pa.array(words.counts),
+                    pa.ListArray.from_arrays(pa.array(np.searchsorted(text[in_order], rows), pa.int32()), pa.array(values[in_order].view(np.int64))),
+                    pa.ListArray.from_arrays(pa.array(np.searchsorted(owner[by_text], rows), pa.int32()), spans),
+                ],
+                names=["_doc", "_copy", "n_words", "prints", "spans"],
             )
 
     return find
 
 
-def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Extend the hits: every place of a document where a window of its listed items occurs."""
-    for batch in by_size(batches, "_text"):
-        words = _words(batch["_text"])
-        hit, items = np.zeros(batch.num_rows, np.int64), []
-        for i, near in enumerate(batch["_near"]):
-            own = words.codes[words.bounds[i] : words.bounds[i + 1]]
-            covered, found = np.zeros(len(own) + 1, np.int64), []
-            codes: dict[int, np.ndarray] = {}
-            for item in near.values or []:
-                length = item["length"].as_py()
-                if length not in codes:
-                    codes[length] = _sized(sequence_codes(own, length), length)
-                at = np.flatnonzero(np.isin(codes[length].view(np.int64), item["windows"].values.to_numpy()))
-                if len(at):
-                    found.append(item["item"].as_py())
-                    covered[at] += 1
-                    covered[at + length] -= 1
-            hit[i] = np.count_nonzero(np.cumsum(covered[:-1]))
-            items.append(sorted(set(found)))
+def _cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number of words that lie in a window which an item has."""
+    for batch in batches:
+        n_hit = []
+        for spans, codes in zip(batch["spans"], batch["codes"]):
+            at, length, code = (spans.values.field(name).to_numpy() for name in ("at", "length", "code"))
+            real = np.isin(code, codes.values.to_numpy())
+            change = np.zeros(int((at + length).max()) + 1, np.int64)
+            np.add.at(change, at[real], 1)
+            np.add.at(change, at[real] + length[real], -1)
+            n_hit.append(np.count_nonzero(np.cumsum(change)))
         yield pa.RecordBatch.from_arrays(
-            [batch["_doc"], batch["_copy"], pa.array(words.counts), pa.array(hit), pa.array(items, pa.list_(pa.string()))],
-            names=["_doc", "_copy", "n_words", "n_hit", "items"],
+            [batch["_doc"], batch["_copy"], pa.array(n_hit, pa.int64()), batch["items"]], names=["_doc", "_copy", "n_hit", "items"]
         )
 
 
-def _filter_bits(prints: DataFrame) -> np.ndarray:
-    """Bit array of fixed size with a bit for every fingerprint of the items."""
-    place = F.pmod(F.col("print"), F.lit(FILTER_BITS))
-    found = (
-        prints.select(F.floor(place / 8).alias("byte"), F.call_function("shiftleft", F.lit(1), (place % 8).cast("int")).alias("bit"))
-        .groupBy("byte")
-        .agg(F.bit_or("bit").alias("bits"))
-        .toPandas()
-    )
-    table = np.zeros(FILTER_BITS // 8, np.uint8)
-    table[found["byte"].to_numpy(int)] = found["bits"].to_numpy(int)
-    return table
-
-
 def find_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -151,9 +147,10 @@ def find_contamination(
     left out.
 
     Both sides keep the smallest code of 5-word sequences in each window, so a
-    shared window always shares a fingerprint. Those of documents pass a bit
-    filter of fixed size first, then join those of the items; items that meet
-    a document this way are looked for in its whole text.
+    shared window always shares a fingerprint. Documents that share one are
+    searched for whole windows of items. Texts are read once and never
+    shuffled; bit tables of fixed size sort out what no item can have. Items
+    are looked up once for all documents that have the same windows.
 
     Null and empty texts have no words and share nothing. An item without an
     id counts as the id ''. Without documents the result is empty; without
@@ -171,19 +168,38 @@ def find_contamination(
         ).mapInArrow(_item_prints(window), "item string, length int, prints array<long>, windows array<long>"),
         "benchmark-items",
     )
-    prints = items.select(F.explode("prints").alias("print"), F.struct("item", "length", "windows").alias("near"))
+    prints = items.select(F.explode("prints").alias("print")).distinct()
+    windows = items.select("item", F.explode("windows").alias("code"))
     short = [r["length"] for r in items.where(F.col("length") < window).select("length").distinct().collect()]
-    bits = spark.sparkContext.broadcast(_filter_bits(prints.select("print")))
-    likely = texts.mapInArrow(
-        _document_prints(window, short, bits), f"_doc {id_type.simpleString()}, _copy long, print long"
-    ).distinct()
-    meetings = landed(
-        likely.join(prints, "print").groupBy("_doc", "_copy").agg(F.collect_set("near").alias("_near")), "meetings"
+    tables = [spark.sparkContext.broadcast(bit_table(*x)) for x in ((prints, "print"), (windows, "code"))]
+    kind = id_type.simpleString()
+    found = landed(
+        texts.mapInArrow(
+            _fingerprints(window, short, *tables),
+            f"_doc {kind}, _copy long, n_words long, prints array<long>, spans array<struct<at int, length int, code long>>",
+        ),
+        "fingerprints",
+    )
+    likely = found.where(F.size("spans") > 0)
+    met = likely.select("_doc", "_copy", F.explode("prints").alias("print")).join(prints, "print", "left_semi").select("_doc", "_copy").distinct()
+    codes = F.array_sort(F.array_distinct(F.transform("spans", lambda s: s["code"])))
+    near = landed(
+        join_per_key(likely, met, ["_doc", "_copy"], "left_semi").withColumn("codes", codes).select("_doc", "_copy", "spans", "codes", F.xxhash64("codes").alias("passage")),
+        "meetings",
+    )
+    passages = near.groupBy("passage").agg(F.min("codes").alias("codes")).select("passage", F.explode("codes").alias("code"))
+    owners = windows.groupBy("code").agg(F.collect_set("item").alias("items"))
+    listed = passages.join(owners, "code").groupBy("passage").agg(
+        F.collect_list("code").alias("codes"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")
+    )
+    hits = landed(
+        join_per_key(near.drop("codes"), listed, ["passage"]).mapInArrow(_cover, f"_doc {kind}, _copy long, n_hit long, items array<string>").distinct(),
+        "hits",
     )
-    marked = join_per_key(texts, meetings, ["_doc", "_copy"], "left").mapInArrow(
-        _mark, f"_doc {id_type.simpleString()}, _copy long, n_words long, n_hit long, items array<string>"
+    none = F.array().cast("array<string>")
+    return join_per_key(found.select("_doc", "_copy", "n_words"), hits, ["_doc", "_copy"], "left").select(
+        F.col("_doc").alias(id_col), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", none).alias("items"), F.col("_copy").alias("text_hash")
     )
-    return marked.select(F.col("_doc").alias(id_col), "n_words", "n_hit", "items", F.col("_copy").alias("text_hash"))
 
 
 def drop_contaminated(
@@ -191,7 +207,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """Documents that share no passage with a benchmark item; takes the options of ``find_contamination``."""
     found = find_contamination(documents, benchmark, id_col, text_col, **options)
-    hit = found.where("n_hit > 0").select(F.struct(F.col(id_col).alias("id"), "text_hash").alias("_key"))
+    # Stored first, so that Spark knows how few they are before it shuffles any text.
+    hit = landed(found.where("n_hit > 0").select(F.struct(F.col(id_col).alias("id"), "text_hash").alias("_key")), "contaminated")
     key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
     rows = documents.select(key.alias("_key"), F.struct(*documents.columns).alias("_row"))
     return rows.join(hit, "_key", "left_anti").select("_row.*")

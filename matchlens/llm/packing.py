@@ -36,13 +36,18 @@ def cut_points(n: int, length: int) -> list[int]:
 
 
 def token_pieces(
-    documents: DataFrame, ranks_path: str, length: int = 1024, id_col: str = "doc_id", text_col: str = "text"
+    documents: DataFrame,
+    ranks_path: str,
+    length: int = 1024,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    token_bytes: int = 4,
 ) -> DataFrame:
     """Tokenise every text, end it with the end-of-document id, and cut what is longer than ``length``.
 
     One row for each piece: the id, ``piece`` (from 0), ``start`` (tokens of
     the document before it), ``length`` and ``ids``, the token ids as
-    little-endian unsigned 32-bit integers. A null text is empty and gives
+    little-endian unsigned integers of ``token_bytes`` bytes. A null text is empty and gives
     one piece with the end-of-document id alone. ``ranks_path`` must be
     readable on every executor.
     """
@@ -54,7 +59,7 @@ def token_pieces(
         for batch in by_size(batches, "_text"):
             rows = []
             for i, text in enumerate(batch["_text"].to_pylist()):
-                ids = np.array([*encoding.encode_ordinary(text or ""), END_OF_DOCUMENT], "<u4")
+                ids = np.array([*encoding.encode_ordinary(text or ""), END_OF_DOCUMENT], f"<u{token_bytes}")
                 starts = cut_points(len(ids), length)
                 for piece, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)])):
                     rows.append((i, piece, a, b - a, ids[a:b].tobytes()))
@@ -214,25 +219,44 @@ def pack_documents(documents: DataFrame, ranks_path: str | None = None, length:
     return pack(landed(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "token-pieces"), length)
 
 
-def training_sequences(documents: DataFrame, ranks_path: str | None = None, length: int = 1024) -> DataFrame:
+def _widened(token_bytes: int):
+    """Token ids with 32 bits each."""
+
+    def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [np.frombuffer(x.as_buffer(), f"<u{token_bytes}").astype("<u4").tobytes() for x in batch["ids"]]
+            yield batch.set_column(batch.schema.get_field_index("ids"), "ids", pa.array(ids, pa.binary()))
+
+    return widen
+
+
+def training_sequences(
+    documents: DataFrame, ranks_path: str | None = None, length: int = 1024, id_col: str = "doc_id", token_bytes: int = 2
+) -> DataFrame:
     """Packed sequences ready for training.
 
     One row for each sequence: ``sequence_id``, ``length``, ``ids`` (token ids
     as little-endian unsigned 32-bit integers) and ``parts``, the document,
     piece, offset and length of everything in it, in order.
+
+    On the way, ids take ``token_bytes`` bytes each. Two are enough for
+    vocabularies of up to 65,536 tokens; larger ones raise an error and need 4.
+    Equal documents are packed each for itself, null texts as an empty document,
+    and an empty table gives no sequence. Very long texts are cut like others.
     """
     pieces = landed(
-        token_pieces(documents, ranks_path or default_ranks_path(), length).withColumn(
+        token_pieces(documents, ranks_path or default_ranks_path(), length, id_col, token_bytes=token_bytes).withColumn(
             "_piece", F.monotonically_increasing_id()
         ),
         "token-pieces",
     )
     placed = pack(pieces.select("_piece", "length"), length).drop("length")
-    part = F.struct("offset", "length", "doc_id", "piece", "ids")
+    part = F.struct("offset", "length", id_col, "piece", "ids")
     joined = F.aggregate("_parts", F.lit(b""), lambda ids, p: F.concat(ids, p["ids"]))
-    return (
+    sequences = (
         pieces.join(placed, "_piece")
         .groupBy("sequence_id")
         .agg(F.array_sort(F.collect_list(part)).alias("_parts"), F.sum("length").alias("length"))
         .select("sequence_id", "length", joined.alias("ids"), F.transform("_parts", lambda p: p.dropFields("ids")).alias("parts"))
     )
+    return sequences.mapInArrow(_widened(token_bytes), sequences.schema)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -88,8 +87,23 @@ def _spanning_links(max_bits: int):
     return link
 
 
+def lookup_plan(total: int, max_bits: int = 4, segments: int = 3) -> tuple[list[tuple[int, int]], list[list[int]], int]:
+    """Segments of a fingerprint, the patterns to look up in each, and how many lookups make a bucket crowded.
+
+    The lookups of one fingerprint don't depend on ``total``, the number of
+    fingerprints. A bucket is crowded when it has several times the lookups
+    that even fingerprints would give it.
+    """
+    edges = [64 * i // segments for i in range(segments + 1)]
+    places = list(zip(edges, edges[1:]))
+    # If every table missed, the distance would be at least the sum of (radius + 1).
+    radius = [max_bits // segments - (i > max_bits % segments) for i in range(segments)]
+    balls = [_balls(high - low, r) if r >= 0 else [] for (low, high), r in zip(places, radius)]
+    return places, balls, max(50, 4 * total * max(map(len, balls)) >> (64 // segments))
+
+
 def fingerprint_links(
-    prints: DataFrame, max_bits: int = 4, bucket_rows: int = 50, block_rows: int = 20_000
+    prints: DataFrame, max_bits: int = 4, bucket_rows: int | None = None, block_rows: int = 20_000
 ) -> DataFrame:
     """Links ``a``-``b`` that join all fingerprints at ``max_bits`` or fewer differing bits.
 
@@ -97,29 +111,23 @@ def fingerprint_links(
     into segments, and each segment has a table of the fingerprints by its
     value. Two near fingerprints have a segment in which they differ in few
     bits, so each one looks up the small Hamming ball around its own value
-    in every table and checks the whole distance of what it finds. Segments
-    are about as wide as it takes to number the fingerprints, which keeps
-    chance matches rare at any size.
+    in every table and checks the whole distance of what it finds.
 
-    A value that more than ``bucket_rows`` fingerprints look up would give all
-    pairs of a large group of near copies. Such a bucket is compared inside
+    A value that more than ``bucket_rows`` fingerprints look up (by default as
+    in ``lookup_plan``) would give all pairs of a large group of near copies. Such a bucket is compared inside
     tasks instead, and gives only as many links as it takes to join its near
     members. Beyond ``block_rows`` it is cut into blocks, and each pair of
     blocks is a task's group of its own.
     """
-    total = prints.count()
-    segments = max(2, min(3, 64 // max(1, math.ceil(math.log2(total + 1)))))
-    edges = [64 * i // segments for i in range(segments + 1)]
-    # If every table missed, the distance would be at least the sum of (radius + 1).
-    radius = [max_bits // segments - (i > max_bits % segments) for i in range(segments)]
+    places, patterns, expected = lookup_plan(prints.count(), max_bits)
+    bucket_rows = bucket_rows or expected
     keys, balls = [], []
-    for i, (low, high) in enumerate(zip(edges, edges[1:])):
+    for i, ((low, high), flipped) in enumerate(zip(places, patterns)):
         value = F.shiftrightunsigned("print", low).bitwiseAND(F.lit((1 << (high - low)) - 1))
         keys.append(F.struct(F.lit(i).alias("segment"), value.alias("value")))
-        if radius[i] >= 0:
-            for flips in _balls(high - low, radius[i]):
-                near = value.bitwiseXOR(F.lit(flips).cast("bigint"))
-                balls.append(F.struct(F.lit(i).alias("segment"), near.alias("value")))
+        for flips in flipped:
+            near = value.bitwiseXOR(F.lit(flips).cast("bigint"))
+            balls.append(F.struct(F.lit(i).alias("segment"), near.alias("value")))
     table = prints.select("print", F.explode(F.array(*keys)).alias("at")).select("print", "at.*")
     lookups = prints.select("print", F.explode(F.array(*balls)).alias("at")).select("print", "at.*")
     bucket = ["segment", "value"]

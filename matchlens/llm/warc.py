@@ -208,7 +208,9 @@ def read_archives(archives: DataFrame, chunk_bytes: int = 1 << 16) -> DataFrame:
                     if rows:
                         yield batch(rows)
 
-    return archives.select("path").repartition("path").mapInArrow(read, CHUNKS)
+    # A number keeps adaptive execution from joining these few short rows into one task.
+    spread = archives.select("path").repartitionByRange(max(1, archives.count()), "path")
+    return spread.mapInArrow(read, CHUNKS)
 
 
 def archived_pages(pages: DataFrame) -> DataFrame:

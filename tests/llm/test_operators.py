@@ -443,3 +443,28 @@ def test_pipeline(spark, docs, rows, tmp_root):
     sequences = corpus_pipeline.run(spark, tmp_root).collect()
     kept = {p["doc_id"] for s in sequences for p in s["parts"]}
     assert 5 in kept and 3 not in kept and not kept & {300, 301, 302, 303}
+
+
+def test_contamination_with_many_items_that_share_a_phrase(spark):
+    phrase = "one phrase of eleven words that very many items here share"
+    documents = [(i, f"start{i} {phrase} end{i}") for i in range(2_000)] + [(-1, "nothing of the kind")]
+    items = [(f"q{i:04}", f"{phrase} item{i}") for i in range(1_000)]
+    got = decontamination.find_contamination(
+        spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(items, "item_id string, text string")
+    )
+    counts = Counter((r["n_words"], r["n_hit"], len(r["items"])) for r in got.collect())
+    assert counts == {(13, 11, 1_000): 2_000, (4, 0, 0): 1}
+
+
+def test_archives_are_read_by_several_tasks(spark, tmp_root):
+    pages = spark.range(40).selectExpr("id AS page_id", "'u' AS url", "repeat(cast(id AS string), 600) AS html").repartition(8)
+    archives = warc.write_archives(pages, f"file://{tmp_root}/archives")
+    read = warc.read_archives(archives).select("page_id", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r["page_id"] for r in read) == list(range(40))
+    assert len({r["task"] for r in read}) > archives.count() // 2 > 1
+
+
+@pytest.mark.parametrize("total", [0, 10_000_000, 10_000_000_000])
+def test_fingerprints_make_as_many_lookups_at_any_size(total):
+    _, patterns, _ = simhash.lookup_plan(total)
+    assert sum(map(len, patterns)) == 45
