@@ -44,6 +44,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) ->
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace personal data in the texts by its kind, and update ``n_chars``."""
     redacted = personal_data.redact(docs, personal_data.find_personal_data(docs))
+    if "n_chars" not in docs.columns:
+        return redacted
     return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
