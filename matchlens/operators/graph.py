@@ -32,7 +32,7 @@ def _keep(df: DataFrame, key: str, partitions: int) -> DataFrame:
     return df.repartition(partitions, key).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def linked_components(links: DataFrame) -> DataFrame:
+def linked_components(links: DataFrame, spread: int = 32) -> DataFrame:
     """Smallest reachable node of every linked node; ``links`` has node columns ``a`` and ``b``.
 
     Returns ``node`` and ``label``. Each round a node takes the smallest
@@ -40,9 +40,10 @@ def linked_components(links: DataFrame) -> DataFrame:
     jumping), so a long chain is resolved in about log(length) rounds. Labels
     only fall, and the rounds end when none changes.
 
-    Every join has the shuffles of both sides right below it, so adaptive
-    execution can split the links of a node that has a large share of them,
-    and the minimum is taken per task before it is shuffled.
+    All nodes of a large component come to share one label. To look that
+    label up, they are dealt over ``spread`` copies of it. Only labels that
+    have a smaller label themselves are copied, and these soon run out. The
+    minimum over neighbours is taken per task before it is shuffled.
     """
     spark = links.sparkSession
     ensure_checkpoint_dir(spark)
@@ -62,11 +63,20 @@ def linked_components(links: DataFrame) -> DataFrame:
             .agg(F.min("label").alias("near"))
         )
         stepped = labels.join(nearest, "node").select(
-            "node", F.col("label").alias("old"), F.least("label", "near").alias("label")
+            F.pmod(F.xxhash64("node"), F.lit(spread)).cast("int").alias("part"),
+            "node",
+            F.col("label").alias("old"),
+            F.least("label", "near").alias("label"),
+        )
+        in_use = labels.select(F.col("label").alias("node")).distinct()
+        falling = labels.where("label < node").join(in_use, "node", "left_semi")
+        hops = falling.select(
+            F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("part"),
+            F.col("node").alias("label"),
+            F.col("label").alias("hop"),
         )
-        hop = stepped.select(F.col("node").alias("label"), F.col("label").alias("hop"))
         updated = (
-            stepped.join(hop, "label", "left")
+            stepped.join(hops, ["label", "part"], "left")
             .select("node", F.least("label", F.coalesce("hop", "label")).alias("label"), "old")
             .checkpoint()
         )
