@@ -30,6 +30,8 @@ CANDIDATES = {
     "card": r"(?<![0-9])[0-9]{4}(?:[\x20-]?[0-9]{4}){3}(?![0-9])",
     "phone": r"(?<![0-9+])(?:\+?[0-9]{1,3}[\x20.-]?)?(?:\([0-9]{3}\)|[0-9]{3})[\x20.-]?[0-9]{3}[\x20.-]?[0-9]{4}(?![0-9])",
 }
+#: What every match of a kind contains. Few texts have such a sign, and it is found far faster than the match.
+SIGNS = {"email": r"@|[(\[]at[)\]]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9]", "phone": r"[0-9]{2}"}
 CONTEXT_WORDS = {
     "email": r"(?i)mail|contact|write",
     "ip": r"(?i)\bip\b|address|server|host",
@@ -67,23 +69,33 @@ def _valid() -> Column:
 
 
 def _matches(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """All matches with their place, and for each document and pattern one row with a null ``hit``."""
+    """All matches with their place, and for each document one row of the first kind with a null ``hit``.
+
+    Patterns are tried only on texts that hold the sign of their kind.
+    """
     text = F.coalesce(F.col("_text"), F.lit(""))
-    searches = [
-        F.struct(
+
+    def search(kind: str, fixed: bool, pattern: str) -> Column:
+        found = F.arrays_zip(
+            F.split(text, pattern, -1).alias("gap"),
+            F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"),
+        )
+        nothing = F.array(F.struct(F.lit("").alias("gap"), F.lit(None).cast("string").alias("hit")))
+        return F.struct(
             F.lit(kind).alias("kind"),
             F.lit(fixed).alias("fixed"),
-            F.arrays_zip(
-                F.split(text, pattern, -1).alias("gap"),
-                F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"),
-            ).alias("found"),
+            F.when(F.col(f"_{kind}"), found).when(F.lit(fixed and kind == KINDS[0]), nothing).alias("found"),
         )
+
+    searches = [
+        search(kind, fixed, pattern)
         for fixed, patterns in ((True, PATTERNS), (False, CANDIDATES))
         for kind, pattern in patterns.items()
     ]
     rows = (
         documents.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
         .withColumn("_row", F.monotonically_increasing_id())
+        .withColumns({f"_{kind}": text.rlike(sign) for kind, sign in SIGNS.items()})
         .select("_row", "_id", F.xxhash64("_text").alias("_copy"), F.explode(F.array(*searches)).alias("search"))
         .select("_row", "_id", "_copy", "search.kind", "search.fixed", F.posexplode("search.found").alias("at", "part"))
         .select(
@@ -214,7 +226,7 @@ def find_personal_data(
         .groupBy("_row")
         .agg(F.array_sort(F.collect_list(F.struct(order, "start", "end", "kind", "fixed"))).alias("spans"))
     )
-    # Every document has one row without a hit for each pattern.
+    # Every document has one row without a hit for the first pattern.
     texts = found.where(F.col("hit").isNull() & F.col("fixed") & (F.col("kind") == KINDS[0]))
     return texts.join(spans, "_row", "left").select(
         F.col("_id").alias(id_col),
