@@ -518,6 +518,14 @@ def repair_stored_tables(spark: SparkSession, root: str) -> DataFrame:
     return upkeep.repair_stored_tables(spark, *stored, _database_for(root) + "_repaired", folder)["participants"]
 
 
+def backfill_participant_details(spark: SparkSession, root: str) -> DataFrame:
+    """Add team, position and farm to the stored participants; returns the extended table."""
+    t = Tables(spark, root)
+    stored = declared_columns(t.participants, "participants")
+    database, folder = _database_for(root) + "_details", scratch_dir(spark, "details")
+    return upkeep.backfill_participant_details(spark, stored, t.match_pages, t.participant_batch, database, folder)["participants"]
+
+
 def refresh_regional_dataset(spark: SparkSession, root: str) -> DataFrame:
     """Extract three regions and merge them into the stored tables; returns the merged participants."""
     t = Tables(spark, root)
@@ -539,6 +547,11 @@ def ladder_points_at_match(spark: SparkSession, root: str) -> DataFrame:
     return ladder_history.ladder_points_at_match(t.participants, t.matches, t.ladder_snapshots)
 
 
+def player_directory(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return players.player_directory(t.players, t.match_pages)
+
+
 def player_elo_by_period(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return activity.player_elo_by_period(t.participants, t.matches)

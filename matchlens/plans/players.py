@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import rate
+from ..functions import rate, region_label
 from ..operators.relational import join_per_key
 from ..operators.sequences import gap_at_most, runs, same_value
 from .breakdowns import match_starts
+from .documents import latest_documents
 
 SESSION_GAP_SECONDS = 7200
 
@@ -99,3 +100,47 @@ def player_recent_form(participants: DataFrame, matches: DataFrame, last_n: int
             _instant("_last").alias("last_game_start"),
         )
     )
+
+
+def player_directory(players: DataFrame, match_pages: DataFrame) -> DataFrame:
+    """Current name, main region and main position of every player that is stored or in a document.
+
+    The name comes from the player's latest game that gives one. A document
+    may list a player twice; such a match counts once. Ties go to the text
+    that sorts first.
+    """
+    def player(e: F.Column) -> F.Column:
+        fields = {"puuid": "puuid", "game_name": "gameName", "tag_line": "tagLine", "position": "teamPosition"}
+        return F.struct(*[e.getItem(key).alias(name) for name, key in fields.items()])
+
+    latest = latest_documents(
+        match_pages, start=F.col("doc.info.gameStartTimestamp"), players=F.transform("doc.info.participants", player)
+    )
+    seen = latest.select("match_id", "start", "players", F.posexplode("players").alias("pos", "p")).select(
+        "p.puuid",
+        F.nullif("p.position", F.lit("")).alias("position"),
+        F.when(F.array_position("players.puuid", F.col("p.puuid")) == F.col("pos") + 1, region_label("match_id")).alias("region"),
+        F.when(
+            F.col("p.game_name").isNotNull(), F.struct("start", "match_id", -F.col("pos"), "p.game_name", "p.tag_line")
+        ).alias("named"),
+    )
+    known = seen.unionByName(players.select("puuid"), allowMissingColumns=True).where("puuid is not null")
+    regions = ("Europe", "Japan", "North America", "Other")
+    by_position = known.groupBy("puuid", "position").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max("named").alias("named"),
+        *[F.count_if(F.col("region") == r).alias(r) for r in regions],
+    )
+    played = by_position.groupBy("puuid").agg(
+        F.max("named").alias("named"),
+        F.min(F.when(F.col("position").isNotNull(), F.struct(-F.col("n"), "position"))).alias("main"),
+        *[F.sum(r).alias(r) for r in regions],
+    )
+    matches = sum((F.col(r) for r in regions[1:]), F.col(regions[0]))
+    most = F.array_min(F.array(*[F.struct((-F.col(r)).alias("n"), F.lit(r).alias("region")) for r in regions]))
+    return played.select(
+        "puuid", "named.game_name", "named.tag_line",
+        F.when(matches > 0, most["region"]).alias("region"),
+        F.col("main.position").alias("main_position"),
+        matches.alias("matches"),
+    )

@@ -11,6 +11,8 @@ from ..schemas import PARTICIPANT_FIELDS, PARTICIPANTS
 from . import ingest
 from .documents import latest_documents, ok_rows
 
+DETAIL_KEYS = ["match_id", "puuid", "champion"]
+
 
 def plan_next_match_fetches(history_pages: DataFrame, match_pages: DataFrame) -> DataFrame:
     """Matches that are listed or were asked for and have no usable document yet.
@@ -124,6 +126,48 @@ def repair_stored_tables(spark: SparkSession, players: DataFrame, matches: DataF
     return publish(spark, database, repaired_tables(players, matches, participants), folder)
 
 
+def participant_details(match_pages: DataFrame, batch: DataFrame) -> DataFrame:
+    """Team, position and farm for each match, player and champion, from documents or else the export batch.
+
+    A value on which the elements or rows of one source disagree is NULL.
+    """
+    def player(e):
+        return F.struct(
+            e.getItem("puuid").alias("puuid"),
+            e.getItem("championName").alias("champion"),
+            e.getItem("teamId").try_cast("bigint").alias("team_id"),
+            e.getItem("teamPosition").alias("team_position"),
+            e.getItem("totalMinionsKilled").try_cast("bigint").alias("minions_killed"),
+        )
+
+    landed = latest_documents(match_pages, players=F.transform("doc.info.participants", player))
+    rows = landed.select("match_id", F.inline("players"), F.lit(True).alias("landed")).unionByName(
+        batch.select(*DETAIL_KEYS, "team_id", "team_position", F.lit(False).alias("landed")), allowMissingColumns=True
+    )
+
+    def agreed(name: str, source) -> F.Column:
+        value = F.when(source, F.col(name))
+        return F.when(F.min(value) == F.max(value), F.min(value))
+
+    has_document = F.max("landed")
+    values = [
+        F.when(has_document, agreed(name, F.col("landed"))).otherwise(agreed(name, ~F.col("landed"))).alias(name)
+        for name in ("team_id", "team_position", "minions_killed")
+    ]
+    source = F.when(has_document, "document").otherwise("batch").alias("details_from")
+    return rows.dropna(subset=DETAIL_KEYS).groupBy(*DETAIL_KEYS).agg(*values, source)
+
+
+def backfill_participant_details(
+    spark: SparkSession, participants: DataFrame, match_pages: DataFrame, batch: DataFrame, database: str, folder: str
+) -> dict[str, DataFrame]:
+    """Publish the participant table with its players' details, and how many rows each source filled."""
+    filled = join_per_key(participants, participant_details(match_pages, batch), DETAIL_KEYS, "left")
+    written = publish(spark, database, {"participants": filled}, folder)
+    report = written["participants"].groupBy("details_from").agg(F.count(F.lit(1)).alias("participant_rows"))
+    return written | publish(spark, database, {"backfill_report": report}, folder)
+
+
 REGIONS = ("euw1", "na1", "jp1")
 
 

@@ -650,3 +650,44 @@ def champion_item_sets(root: str, least: int = 2) -> list[tuple]:
                     sure = n / counts[given]
                     out.append((champion, ",".join(map(str, given)), item, n, n / len(found), sure, sure / (counts[item,] / len(found))))
     return out
+
+
+def backfill_participant_details(root: str) -> list[tuple]:
+    found: dict[str, dict[tuple, list]] = {"document": defaultdict(list), "batch": defaultdict(list)}
+    for match_id, doc in latest_usable(root).items():
+        for p in doc["info"].get("participants") or []:
+            details = (p.get("teamId"), p.get("teamPosition"), p.get("totalMinionsKilled"))
+            found["document"][match_id, p.get("puuid"), p.get("championName")].append(details)
+    for r in rows(root, "participant_batch"):
+        found["batch"][r["match_id"], r["puuid"], r["champion"]].append((r["team_id"], r["team_position"], None))
+    out = []
+    for r in rows(root, "participants"):
+        key = (r["match_id"], r["puuid"], r["champion"])
+        source = next((s for s in found if None not in key and key in found[s]), None)
+        values = [{v for v in column if v is not None} for column in zip(*found[source][key])] if source else [set()] * 3
+        out.append((*r.values(), *(v.pop() if len(v) == 1 else None for v in map(set, values)), source))
+    return out
+
+
+def player_directory(root: str) -> list[tuple]:
+    seen = defaultdict(list)
+    for r in rows(root, "players"):
+        seen[r["puuid"]]
+    for match_id, doc in latest_usable(root).items():
+        start = doc["info"].get("gameStartTimestamp")
+        for pos, p in enumerate(doc["info"].get("participants") or []):
+            seen[p.get("puuid")].append((-math.inf if start is None else start, match_id, -pos, p))
+    seen.pop(None, None)
+    names = {"EUW1": "Europe", "NA1": "North America", "JP1": "Japan"}
+
+    def most(values: list[str]) -> str | None:
+        return min(set(values), key=lambda v: (-values.count(v), v), default=None)
+
+    out = []
+    for puuid, games in seen.items():
+        named = max((g for g in games if g[3].get("gameName") is not None), key=lambda g: g[:3], default=(0, 0, 0, {}))[3]
+        matches = {g[1] for g in games}
+        region = most([names.get(m.split("_")[0].upper(), "Other") for m in matches])
+        position = most([g[3]["teamPosition"] for g in games if g[3].get("teamPosition")])
+        out.append((puuid, named.get("gameName"), named.get("tagLine"), region, position, len(matches)))
+    return out

@@ -17,6 +17,8 @@ from . import brute
 from .compare import assert_same_bag, spark_rows
 
 PLAIN = [
+    "backfill_participant_details",
+    "player_directory",
     "plan_next_match_fetches",
     "reconcile_stored_participants",
     "ladder_membership_periods",
