@@ -30,8 +30,8 @@ from .plans import (
 )
 from .sources import views
 from .sources.store import VersionedTable, scratch_dir
-from .streaming import deltas as stream_deltas
 from .streaming import documents as stream
+from .streaming import statistics
 from .sources.tables import Tables, declared_columns, require_inputs, scan_table
 
 # ---------------------------------------------------------------- dashboard
@@ -436,21 +436,17 @@ def stream_ingest_match_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_matches_per_hour(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct matches per start hour, kept up to date by the stateful hour stream."""
-    base = scratch_dir(spark, "hour_deltas")
-    stream_deltas.run_hourly_match_stream(
-        spark, Tables(spark, root).path("match_pages"), f"{base}/deltas", f"{base}/_checkpoint"
-    )
-    return stream_deltas.matches_per_hour_from_deltas(spark.read.parquet(f"{base}/deltas"))
+    """Distinct matches per start hour, over what the hour stream has logged."""
+    base = scratch_dir(spark, "match_hours")
+    statistics.run_hour_stream(spark, Tables(spark, root).path("match_pages"), f"{base}/log", f"{base}/_checkpoint")
+    return statistics.matches_per_hour(spark, f"{base}/log")
 
 
 def stream_champion_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Champion statistics kept up to date by the stateful delta stream."""
-    base = scratch_dir(spark, "champion_deltas")
-    stream_deltas.run_champion_delta_stream(
-        spark, Tables(spark, root).path("match_pages"), f"{base}/deltas", f"{base}/_checkpoint"
-    )
-    return stream_deltas.champion_stats_from_deltas(spark.read.parquet(f"{base}/deltas"))
+    """Champion statistics over what the champion stream has logged."""
+    base = scratch_dir(spark, "champion_documents")
+    statistics.run_champion_stream(spark, Tables(spark, root).path("match_pages"), f"{base}/log", f"{base}/_checkpoint")
+    return statistics.champion_stats(spark, f"{base}/log")
 
 
 def ladder_lp_changes(spark: SparkSession, root: str) -> DataFrame:

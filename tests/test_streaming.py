@@ -10,6 +10,7 @@ import pytest
 
 from matchlens import jobs
 from matchlens.streaming import documents as stream
+from matchlens.streaming import statistics
 
 from . import brute
 from .compare import assert_same_bag, spark_rows
@@ -77,38 +78,31 @@ def test_quarantine_holds_unusable_documents(spark, odd):
     assert all(reason for _, reason in q)
 
 
-def test_champion_deltas_match_the_current_view(spark, odd, tmp_root):
-    from matchlens.streaming import deltas
-
+@pytest.mark.parametrize(
+    "run, read, expected",
+    [
+        (statistics.run_champion_stream, statistics.champion_stats, brute.stream_champion_stats),
+        (statistics.run_hour_stream, statistics.matches_per_hour, brute.stream_matches_per_hour),
+    ],
+)
+def test_statistics_follow_the_newest_documents_over_restarts(spark, odd, tmp_root, run, read, expected):
     path = f"{odd}/match_pages.parquet"
     SOURCE[:] = [path]
     pages = sorted(pq.read_table(path).to_pylist(), key=lambda r: (r["fetched_at"], r["fetch_id"]))
     landing = f"{tmp_root}/landing"
     os.makedirs(landing)
-    # Land in reverse time order too, so newer documents arrive before older ones.
+    # Newer documents land before older ones, and some pages land twice.
     order = pages[len(pages) // 2 :] + pages[: len(pages) // 2] + pages[:5]
-    for i in range(0, len(order), 40):
-        _land(order[i : i + 40], landing, f"part-{i:06d}.parquet")
-    out, ckpt = f"{tmp_root}/deltas", f"{tmp_root}/ckpt"
-    deltas.run_champion_delta_stream(spark, landing, out, ckpt, files_per_batch=3)
-    deltas.run_champion_delta_stream(spark, landing, out, ckpt, files_per_batch=3)
-    got = spark_rows(deltas.champion_stats_from_deltas(spark.read.parquet(out)))
-    assert_same_bag(got, brute.stream_champion_stats(odd))
-
+    parts = [order[i : i + 40] for i in range(0, len(order), 40)]
+    for half in (parts[::2], parts[1::2], []):
+        for part in half:
+            _land(part, landing, f"part-{parts.index(part):06d}.parquet")
+        run(spark, landing, f"{tmp_root}/log", f"{tmp_root}/ckpt", files_per_batch=3)
+    assert_same_bag(spark_rows(read(spark, f"{tmp_root}/log")), expected(odd))
 
-def test_hour_moves_match_the_current_view(spark, odd, tmp_root):
-    from matchlens.streaming import deltas
 
-    path = f"{odd}/match_pages.parquet"
-    SOURCE[:] = [path]
-    pages = sorted(pq.read_table(path).to_pylist(), key=lambda r: (r["fetched_at"], r["fetch_id"]))
-    landing = f"{tmp_root}/landing"
-    os.makedirs(landing)
-    order = pages[len(pages) // 2 :] + pages[: len(pages) // 2] + pages[:5]
-    for i in range(0, len(order), 40):
-        _land(order[i : i + 40], landing, f"part-{i:06d}.parquet")
-    out, ckpt = f"{tmp_root}/hours", f"{tmp_root}/ckpt"
-    deltas.run_hourly_match_stream(spark, landing, out, ckpt, files_per_batch=3)
-    deltas.run_hourly_match_stream(spark, landing, out, ckpt, files_per_batch=3)
-    got = spark_rows(deltas.matches_per_hour_from_deltas(spark.read.parquet(out)))
-    assert_same_bag(got, brute.stream_matches_per_hour(odd))
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_no_landed_pages_give_no_rows(spark, tmp_root, name):
+    pages = spark.createDataFrame([], stream.LANDED_SCHEMA)
+    pages.coalesce(1).write.parquet(f"{tmp_root}/match_pages.parquet")
+    assert spark_rows(CASES[name][0](spark, tmp_root)) == []
