@@ -29,7 +29,7 @@ from .plans import (
     upkeep,
 )
 from .sources import views
-from .sources.store import VersionedTable, scratch_dir
+from .sources.store import scratch_dir
 from .streaming import documents as stream
 from .streaming import statistics
 from .sources.tables import Tables, declared_columns, require_inputs, scan_table
@@ -276,19 +276,17 @@ def conform_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_participant_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the export batch into a copy of the participant table under the checkpoint root."""
+    """Merge the export batch into the participants and publish the result."""
     t = Tables(spark, root)
-    target = VersionedTable(spark, scratch_dir(spark, "participants"))
-    merge.merge_participant_batch(target, t.participant_batch, seed=t.participants)
-    return target.read()
+    target = _database_for(root) + "_merged", scratch_dir(spark, "participants")
+    return merge.merge_participant_batch(t.participants, t.participant_batch, *target).table
 
 
 def merge_player_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the export batch's players into a copy of the player table."""
+    """Merge the export batch's players into the players and publish the result."""
     t = Tables(spark, root)
-    target = VersionedTable(spark, scratch_dir(spark, "players"))
-    merge.merge_player_batch(target, t.participant_batch, seed=t.players)
-    return target.read()
+    target = _database_for(root) + "_merged", scratch_dir(spark, "players")
+    return merge.merge_player_batch(t.players, t.participant_batch, *target).table
 
 
 def merge_report(spark: SparkSession, root: str) -> DataFrame:
@@ -297,19 +295,17 @@ def merge_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_match_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Merge headers derived from landed documents into a copy of the match table."""
+    """Merge headers derived from landed documents into the matches and publish the result."""
     t = Tables(spark, root)
-    target = VersionedTable(spark, scratch_dir(spark, "matches"))
-    merge.merge_match_batch(target, documents.derive_matches(t.match_pages), seed=t.matches)
-    return target.read()
+    target = _database_for(root) + "_merged", scratch_dir(spark, "matches")
+    return merge.merge_match_batch(t.matches, documents.derive_matches(t.match_pages), *target).table
 
 
 def upsert_matches_from_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert the newest landed header of each match into a copy of the match table."""
+    """Replace stored matches by the newest landed header of each and publish the result."""
     t = Tables(spark, root)
-    target = VersionedTable(spark, scratch_dir(spark, "matches"))
-    merge.upsert_matches(target, documents.latest_document_header(t.match_pages), seed=t.matches)
-    return target.read()
+    target = _database_for(root) + "_upserted", scratch_dir(spark, "matches")
+    return merge.upsert_matches(t.matches, documents.latest_document_header(t.match_pages), *target)
 
 
 # ------------------------------------------------------------------- sinks
@@ -326,18 +322,17 @@ def table_preview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_parquet_table(spark: SparkSession, root: str) -> DataFrame:
-    target = VersionedTable(spark, scratch_dir(spark, "participants"))
-    return storage.write_parquet_table(target, scan_table(spark, root, "participants"))
+    rows = scan_table(spark, root, "participants")
+    return storage.write_parquet_table(rows, _database_for(root) + "_written", "participants", scratch_dir(spark, "written"))
 
 
 def write_csv_table(spark: SparkSession, root: str) -> DataFrame:
-    target = VersionedTable(spark, scratch_dir(spark, "matches_csv"))
-    return storage.write_csv_table(target, scan_table(spark, root, "matches"))
+    return storage.write_csv_table(scan_table(spark, root, "matches"), scratch_dir(spark, "matches_csv"))
 
 
 def write_partitioned_participants(spark: SparkSession, root: str) -> DataFrame:
-    target = VersionedTable(spark, scratch_dir(spark, "participants_by_region"))
-    return storage.write_partitioned_participants(target, scan_table(spark, root, "participants"))
+    rows = scan_table(spark, root, "participants")
+    return storage.write_partitioned_participants(rows, _database_for(root) + "_written", scratch_dir(spark, "by_region"))
 
 
 def _database_for(root: str) -> str:
@@ -456,20 +451,21 @@ def ladder_lp_changes(spark: SparkSession, root: str) -> DataFrame:
 def dashboard_run(spark: SparkSession, root: str) -> DataFrame:
     """One dashboard refresh: every statement's rows written as a table, and how many there are."""
     t = Tables(spark, root)
-    reports = dashboard.statements(t.participants, t.players, t.matches)
-    return dashboard.report_sizes(dashboard.write_reports(reports, scratch_dir(spark, "dashboard")))
+    folder = scratch_dir(spark, "dashboard")
+    made = dashboard.write_reports(dashboard.reports(t.participants, t.players, t.matches), folder)
+    return dashboard.report_sizes(made | dashboard.write_reports(dashboard.report_views(made), folder))
 
 
 def dashboard_results(spark: SparkSession, root: str) -> DataFrame:
     """One dashboard refresh with the audits: all values of all reports, each also written as a table."""
     require_inputs(spark, root, storage.STORED)
     t = Tables(spark, root)
-    shown = dashboard.statements(t.participants, t.players, t.matches)
+    shown = dashboard.reports(t.participants, t.players, t.matches)
     shown["duplicate_key_audit"] = quality.duplicate_key_audit(t.players, t.matches, t.participants)
     shown["orphan_audit"] = quality.orphan_audit(t.participants, t.matches, t.players)
     shown["participants_per_match"] = quality.participants_per_match(t.participants)
-    reports = {name: shown[name] for name in dashboard.RESULT_REPORTS}
-    return dashboard.report_values(dashboard.write_reports(reports, scratch_dir(spark, "dashboard")))
+    made = {name: shown[name] for name in dashboard.RESULT_REPORTS}
+    return dashboard.report_values(dashboard.write_reports(made, scratch_dir(spark, "dashboard")))
 
 
 # -------------------------------------------- SQL over the tables by name

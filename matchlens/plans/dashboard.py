@@ -9,6 +9,8 @@ execution, since both dimensions grow with the fact table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,6 @@ from ..functions import (
     win_rate,
 )
 from ..operators.relational import join_per_key, order_desc_then_key, require_positive_int, top_k
-from ..sources.store import VersionedTable
 
 
 def overview(participants: DataFrame, players: DataFrame, matches: DataFrame) -> DataFrame:
@@ -192,15 +193,7 @@ COMBAT_COLUMNS = [
 
 def combat_stats(participants: DataFrame, min_games: int = 10, top_n: int = 30) -> DataFrame:
     """Champions with at least ``min_games`` rows, top ``top_n`` by rounded mean damage."""
-    stats = participants.groupBy("champion").agg(
-        F.count(F.lit(1)).alias("games"),
-        avg2("kills").alias("avg_kills"),
-        avg2("deaths").alias("avg_deaths"),
-        avg2("assists").alias("avg_assists"),
-        avg2("total_damage_to_champions").alias("avg_damage"),
-        avg2("gold_earned").alias("avg_gold"),
-        avg2("vision_score").alias("avg_vision"),
-    )
+    stats = champion_aggregate(participants)
     return top_k(
         stats.where(F.col("games") >= min_games),
         order_desc_then_key("avg_damage", "champion"),
@@ -296,9 +289,8 @@ __all__ = [
 ]
 
 
-def statements(participants: DataFrame, players: DataFrame, matches: DataFrame) -> dict[str, DataFrame]:
-    """Every analytic statement of one dashboard refresh, by name."""
-    combat = combat_stats(participants)
+def reports(participants: DataFrame, players: DataFrame, matches: DataFrame) -> dict[str, DataFrame]:
+    """The reports of one dashboard refresh that are made from the stored tables, by name."""
     return {
         "overview": overview(participants, players, matches),
         "win_distribution": win_distribution(participants),
@@ -308,16 +300,22 @@ def statements(participants: DataFrame, players: DataFrame, matches: DataFrame)
         "top_game_versions": top_game_versions(matches),
         "matches_by_day": matches_by_day(matches),
         "champion_stats": champion_stats(participants),
-        "champion_damage_vs_win_rate": champion_damage_vs_win_rate(participants),
         "player_stats": player_stats(participants),
-        "player_kda_vs_win_rate": player_kda_vs_win_rate(participants),
-        "combat_stats": combat,
-        "champion_gold_vs_damage": champion_gold_vs_damage(participants),
-        "vision_ranking": vision_ranking(combat),
+        "combat_stats": combat_stats(participants),
         "region_summary": region_summary(participants, matches),
     }
 
 
+def report_views(made: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The point sets and the ranking that show rows of other reports again."""
+    return {
+        "champion_damage_vs_win_rate": metric_pairs(made["champion_stats"], "champion", "avg_damage", "win_rate"),
+        "player_kda_vs_win_rate": metric_pairs(made["player_stats"], "puuid", "kda", "win_rate"),
+        "champion_gold_vs_damage": metric_pairs(made["combat_stats"], "champion", "avg_gold", "avg_damage"),
+        "vision_ranking": vision_ranking(made["combat_stats"]),
+    }
+
+
 #: Reports whose rows a refresh delivers; the others are views of these.
 RESULT_REPORTS = (
     "overview",
@@ -336,14 +334,18 @@ RESULT_REPORTS = (
 )
 
 
-def write_reports(reports: dict[str, DataFrame], base: str) -> dict[str, DataFrame]:
-    """Write every report's rows as a table of its own under ``base``; returns what reads back."""
-    written = {}
-    for name, report in reports.items():
-        table = VersionedTable(report.sparkSession, f"{base}/{name}")
-        table.write(report)
-        written[name] = table.read()
-    return written
+def write_reports(made: dict[str, DataFrame], folder: str, at_once: int = 8) -> dict[str, DataFrame]:
+    """Write every report's rows as a table of its own under ``folder``; returns what reads back.
+
+    Reports don't depend on each other, so several are written at a time.
+    """
+    def write(item: tuple[str, DataFrame]) -> tuple[str, DataFrame]:
+        name, report = item
+        report.write.parquet(f"{folder}/{name}")
+        return name, report.sparkSession.read.schema(report.schema).parquet(f"{folder}/{name}")
+
+    with ThreadPoolExecutor(at_once) as pool:
+        return dict(pool.map(write, made.items()))
 
 
 def _stacked(frames: list[DataFrame]) -> DataFrame:

@@ -3,8 +3,8 @@
 Every input is a table of landed responses, so the job is a chain of joins
 over them. The chosen documents (bounded by the job's parameters) are
 landed first, once, and every later stage reads that copy. Its outputs (participants, matches, players, rejects, counts)
-are each written to a new version and committed; the commit markers are
-the job's recorded progress. A restarted job skips every committed output
+are each written to a folder of their own; Spark's marks of complete folders
+are the job's recorded progress. A restarted job skips every complete output
 and recomputes the rest from the same inputs, so after any stop the final
 tables equal those of one uninterrupted run, and a half-written output is
 never visible.
@@ -12,6 +12,7 @@ never visible.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..operators.documents import flatten, header, reject_reason, with_document
 from ..operators.relational import require_positive_int
-from ..sources.store import VersionedTable
+from ..sources.store import finished_output
 from . import ladder
 
 OUTPUTS = ("participants", "matches", "players", "rejects", "counts")
@@ -110,10 +111,6 @@ def ingest_rejects(
     return no_history.unionByName(no_document).unionByName(bad).distinct()
 
 
-def _output(spark: SparkSession, base: str, name: str) -> VersionedTable:
-    return VersionedTable(spark, f"{base.rstrip('/')}/{name}")
-
-
 def run_ingest(
     spark: SparkSession,
     ladder_pages: DataFrame,
@@ -125,19 +122,20 @@ def run_ingest(
 ) -> dict[str, str]:
     """Run (or resume) the extraction job, writing its outputs under ``base``.
 
-    Outputs already committed under ``base`` are kept and skipped. Returns
-    the committed version path of each output. ``stop_after`` names an
-    output after whose commit the run stops with ``IngestStopped``.
+    Outputs already complete under ``base`` are kept and skipped. Returns
+    the folder of each output. ``stop_after`` names an output after which
+    the run stops with ``IngestStopped``.
     """
     p = params or IngestParams()
     written: dict[str, str] = {}
 
     def stage(name: str, build):
-        table = _output(spark, base, name)
-        current = table.current()
-        if current is None:
-            current = table.write(build())
-        written[name] = current
+        folder = f"{base}/{name}"
+        done = finished_output(spark, folder)
+        if done is None:
+            done = f"{folder}/{uuid.uuid4().hex}"
+            build().write.parquet(done)
+        written[name] = done
         if stop_after == name:
             raise IngestStopped(name)
 
@@ -166,4 +164,7 @@ def run_ingest(
 
 
 def read_output(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return _output(spark, base, name).read()
+    folder = finished_output(spark, f"{base}/{name}")
+    if folder is None:
+        raise FileNotFoundError(f"no complete {name} under {base}")
+    return spark.read.parquet(folder)

@@ -3,9 +3,9 @@
 A merge stacks the stored rows and the new rows by column name, turns
 nested cells into canonical JSON text so equal values compare equal, and
 keeps each distinct row once. It is not an upsert: rows that share a key
-but differ anywhere all stay. The result is written to a new version of
-the target and committed only after the write succeeded, so the table
-being read is never overwritten in place (Spark reads lazily, and
+but differ anywhere all stay. The result is written to a new folder, and the
+table's catalog name points there only after the write succeeded, so the
+table being read is never overwritten in place (Spark reads lazily, and
 overwriting an input would destroy it mid-job).
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from ..operators.relational import conform, latest_per_key, union_by_name
 from ..schemas import BATCH_EXTRA, MATCHES, PARTICIPANT_ALIASES, PARTICIPANTS
-from ..sources.store import VersionedTable
+from ..sources.store import publish
 
 NESTED = (T.StructType, T.MapType, T.ArrayType)
 
@@ -84,51 +84,40 @@ def merged_participants(old: DataFrame, batch: DataFrame) -> DataFrame:
 
 @dataclass
 class MergeReport:
+    table: DataFrame
     old_rows: int
     new_rows: int
     merged_rows: int
-    version: str
 
     @property
     def duplicates_removed(self) -> int:
         return self.old_rows + self.new_rows - self.merged_rows
 
 
-def _stored(target: VersionedTable, seed: DataFrame | None) -> tuple[DataFrame, int]:
-    """The table's current rows, or ``seed`` while it has none, and the commit they come from."""
-    number = target.number()
-    if number:
-        return target.read(), number
-    if seed is None:
-        raise FileNotFoundError(f"no table at {target.base} and no seed given")
-    return seed, number
-
-
-def _merge_into(target: VersionedTable, merge, new: DataFrame, seed: DataFrame | None) -> MergeReport:
-    """Write ``merge(old, new)`` as the next version, and a report of the row counts beside the table.
+def _merge(name: str, merge, old: DataFrame, new: DataFrame, database: str, folder: str) -> MergeReport:
+    """Publish ``merge(old, new)`` as table ``name``, and its row counts as ``<name>_merge_report``.
 
     Input rows are counted while they are merged.
     """
-    old, number = _stored(target, seed)
+    spark = old.sparkSession
     seen = {side: Observation(f"{side}-{uuid.uuid4().hex}") for side in ("old", "new")}
     rows = F.count(F.lit(1)).alias("rows")
-    version = target.write(merge(old.observe(seen["old"], rows), new.observe(seen["new"], rows)), based_on=number)
-    merged_rows = target.spark.read.parquet(version).count()
-    report = MergeReport(seen["old"].get["rows"], seen["new"].get["rows"], merged_rows, version)
-    row = (report.old_rows, report.new_rows, merged_rows, report.duplicates_removed, version)
-    columns = "old_rows bigint, new_rows bigint, merged_rows bigint, duplicates_removed bigint, version string"
-    target.spark.createDataFrame([row], columns).coalesce(1).write.mode("append").parquet(f"{target.base}-reports")
+    merged = merge(old.observe(seen["old"], rows), new.observe(seen["new"], rows))
+    table = publish(spark, database, {name: merged}, folder)[name]
+    report = MergeReport(table, seen["old"].get["rows"], seen["new"].get["rows"], table.count())
+    row = (report.old_rows, report.new_rows, report.merged_rows, report.duplicates_removed)
+    columns = "old_rows bigint, new_rows bigint, merged_rows bigint, duplicates_removed bigint"
+    publish(spark, database, {f"{name}_merge_report": spark.createDataFrame([row], columns).coalesce(1)}, folder)
     return report
 
 
-def merge_participant_batch(target: VersionedTable, batch: DataFrame, seed: DataFrame | None = None) -> MergeReport:
-    """Merge ``batch`` into the participant table held by ``target``.
+def merge_participant_batch(old: DataFrame, batch: DataFrame, database: str, folder: str) -> MergeReport:
+    """Merge ``batch`` into the participants ``old`` and publish the result.
 
-    The current version is read (``seed`` when the table has none yet), the
-    merge is written to a new version, and that version is committed only
-    after the write completed.
+    ``old`` may be the published table itself: its name points to the merged
+    rows only after these are complete.
     """
-    return _merge_into(target, merged_participants, batch, seed)
+    return _merge("participants", merged_participants, old, batch, database, folder)
 
 
 def merged_players(old: DataFrame, batch: DataFrame) -> DataFrame:
@@ -136,9 +125,9 @@ def merged_players(old: DataFrame, batch: DataFrame) -> DataFrame:
     return old.select("puuid").unionByName(batch.select("puuid")).distinct()
 
 
-def merge_player_batch(target: VersionedTable, batch: DataFrame, seed: DataFrame | None = None) -> MergeReport:
-    """Merge the distinct players of an export batch into the player table held by ``target``."""
-    return _merge_into(target, merged_players, batch.select("puuid").distinct(), seed)
+def merge_player_batch(old: DataFrame, batch: DataFrame, database: str, folder: str) -> MergeReport:
+    """Merge the distinct players of an export batch into the players ``old`` and publish the result."""
+    return _merge("players", merged_players, old, batch.select("puuid").distinct(), database, folder)
 
 
 def merge_report(old: DataFrame, batch: DataFrame) -> DataFrame:
@@ -169,9 +158,9 @@ def merged_matches(old: DataFrame, new: DataFrame) -> DataFrame:
     return union_by_name(old.select(*cols), new.select(*cols)).distinct()
 
 
-def merge_match_batch(target: VersionedTable, new: DataFrame, seed: DataFrame | None = None) -> MergeReport:
-    """Merge new match headers into the match table held by ``target``."""
-    return _merge_into(target, merged_matches, new, seed)
+def merge_match_batch(old: DataFrame, new: DataFrame, database: str, folder: str) -> MergeReport:
+    """Merge new match headers into the matches ``old`` and publish the result."""
+    return _merge("matches", merged_matches, old, new, database, folder)
 
 
 def upserted_matches(stored: DataFrame, headers: DataFrame) -> DataFrame:
@@ -188,7 +177,6 @@ def upserted_matches(stored: DataFrame, headers: DataFrame) -> DataFrame:
     return kept.select(*MATCHES.names).unionByName(headers)
 
 
-def upsert_matches(target: VersionedTable, headers: DataFrame, seed: DataFrame | None = None) -> str:
-    """Apply a keyed upsert to the match table held by ``target``; returns the new version."""
-    stored, number = _stored(target, seed)
-    return target.write(upserted_matches(stored, headers), based_on=number)
+def upsert_matches(old: DataFrame, headers: DataFrame, database: str, folder: str) -> DataFrame:
+    """Publish the matches ``old`` with every id that has a newer header replaced by it."""
+    return publish(old.sparkSession, database, {"matches": upserted_matches(old, headers)}, folder)["matches"]

@@ -1,8 +1,8 @@
 """Writing stored tables and loading them into the catalog.
 
-Every write goes to a new version folder that is committed only after
-the Spark job finished, so a failed or interrupted write never replaces
-good data, and a reader never sees a half-written table.
+Every write goes to a new folder, and the table's catalog name points there
+only after the Spark job finished, so a failed or interrupted write never
+replaces good data, and a reader never sees a half-written table.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import region_label
-from ..sources.store import VersionedTable
+from ..sources.store import publish
 from ..sources.tables import read_table, require_inputs
 
 STORED = ("players", "matches", "participants")
@@ -24,27 +24,30 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Rows in one exported file at most.
+CSV_FILE_ROWS = 1_000_000
+
 # Stands for a quoted empty string while reading CSV back.
 EMPTY_MARK = "\u0000"
 
 
-def write_parquet_table(target: VersionedTable, df: DataFrame) -> DataFrame:
-    """Replace the target's content with ``df`` and return what reads back."""
-    target.write(df)
-    return target.read()
+def write_parquet_table(df: DataFrame, database: str, name: str, folder: str) -> DataFrame:
+    """Replace the rows of a stored table with ``df`` and return what reads back."""
+    return publish(df.sparkSession, database, {name: df}, folder)[name]
 
 
-def write_csv_table(target: VersionedTable, df: DataFrame) -> DataFrame:
-    """Export ``df`` as CSV files with a header; read back with ``df``'s schema.
+def write_csv_table(df: DataFrame, folder: str) -> DataFrame:
+    """Export ``df`` to ``folder`` as CSV files with a header; read back with ``df``'s schema.
 
     Quotes are doubled inside quoted fields, fields holding the delimiter,
     quotes or line breaks are quoted, and an empty field reads back as NULL.
     """
-    target.write(df, fmt="csv", **CSV_OPTIONS)
+    # Fields may hold line breaks, so a file cannot be split when it is read.
+    df.write.options(maxRecordsPerFile=CSV_FILE_ROWS, **CSV_OPTIONS).csv(folder)
     # The writer quotes an empty string ("") and leaves NULL as an empty
     # field; reading quoted empties as a marker keeps the two apart.
-    back = target.read(fmt="csv", schema=df.schema, multiLine="true", emptyValue=EMPTY_MARK, **CSV_OPTIONS)
-    return back.select(
+    reader = df.sparkSession.read.schema(df.schema).options(multiLine="true", emptyValue=EMPTY_MARK, **CSV_OPTIONS)
+    return reader.csv(folder).select(
         [
             F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
             if f.dataType.typeName() == "string"
@@ -58,17 +61,15 @@ def with_region(participants: DataFrame) -> DataFrame:
     return participants.withColumn("region", region_label("match_id"))
 
 
-def write_partitioned_participants(target: VersionedTable, participants: DataFrame) -> DataFrame:
+def write_partitioned_participants(participants: DataFrame, database: str, folder: str) -> DataFrame:
     """Write participants partitioned by region; a region filter then prunes folders.
 
     There is no shuffle before the write: with four region values each task
     writes at most four files, and a region holding most rows is still
     written by every task in parallel instead of by one.
     """
-    rows = with_region(participants)
-    target.write(rows, partition_by=["region"])
-    back = target.read()
-    return back.select(*participants.columns, "region")
+    tables = {"participants_by_region": with_region(participants)}
+    return publish(participants.sparkSession, database, tables, folder, ("region",))["participants_by_region"]
 
 
 def _ensure_database(spark: SparkSession, database: str, location: str) -> None:
@@ -89,17 +90,17 @@ def _counts(spark: SparkSession, database: str, names) -> DataFrame:
 
 
 def _create_table(spark: SparkSession, database: str, name: str, df: DataFrame, base: str) -> None:
-    version = VersionedTable(spark, f"{base}/{name}").write(df)
+    df.write.parquet(f"{base}/{name}")
     spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-    spark.catalog.createTable(f"`{database}`.`{name}`", path=version, source="parquet")
+    spark.catalog.createTable(f"`{database}`.`{name}`", path=f"{base}/{name}", source="parquet")
 
 
 def load_tables(spark: SparkSession, root: str, database: str, base: str) -> DataFrame:
     """Full refresh of players, matches and participants into ``database``.
 
-    All inputs are checked first; each table's data is written to a new
-    version under ``base`` before its catalog entry is dropped and
-    recreated on it. Returns each table's row count.
+    All inputs are checked first; each table's data is written under
+    ``base``, a new folder for each call, before its catalog entry is dropped
+    and recreated on it. Returns each table's row count.
     """
     require_inputs(spark, root, STORED)
     _ensure_database(spark, database, f"{base}/_catalog")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators.documents import complete_prefix_length, is_usable, participant_value, string_array, with_document
 from ..operators.relational import join_per_key
 from ..schemas import PARTICIPANT_FIELDS, PARTICIPANTS
+from ..sources.store import publish
 from . import ingest
 from .documents import latest_documents, ok_rows
 
@@ -86,20 +87,6 @@ def reconcile_stored_participants(participants: DataFrame, match_pages: DataFram
     return counts.withColumn("outcome", outcome)
 
 
-def publish(spark: SparkSession, database: str, tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write all tables below ``folder``, then let the catalog names in ``database`` point to them.
-
-    A name changes in one step, and only after every table is complete, so
-    readers see the old rows or the new ones. Returns the tables as read back.
-    """
-    for name, df in tables.items():
-        df.write.parquet(f"{folder}/{name}")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    for name in tables:
-        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM parquet.`{folder}/{name}`")
-    return {name: spark.read.schema(df.schema).parquet(f"{folder}/{name}") for name, df in tables.items()}
-
-
 def repaired_tables(players: DataFrame, matches: DataFrame, participants: DataFrame) -> dict[str, DataFrame]:
     """The three tables without what the quality audits find, and the participant rows set aside.
 

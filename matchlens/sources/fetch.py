@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 
 from ..operators.relational import join_per_key
 from ..session import ship_package
-from .store import VersionedTable
 
 DEFAULT_RETRY_AFTER = 5.0
 
@@ -154,13 +153,13 @@ def pending(requests: DataFrame, landed: DataFrame, keys: list[str]) -> DataFram
     return join_per_key(requests, settled, keys, "left_anti")
 
 
-def land(responses: DataFrame, target: VersionedTable, earlier: DataFrame | None = None) -> DataFrame:
-    """Write fetched responses once, with landing ids, and return the landed copy.
+def land(responses: DataFrame, folder: str, earlier: DataFrame | None = None) -> DataFrame:
+    """Write fetched responses to a new ``folder`` once, with landing ids, and return the landed copy.
 
     ``earlier`` holds the landings so far. The new ids are larger than theirs,
     so that all landings can be read as one table.
     """
     last = -1 if earlier is None else earlier.agg(F.coalesce(F.max("fetch_id"), F.lit(-1))).first()[0]
     with_ids = responses.withColumn("fetch_id", F.monotonically_increasing_id() + F.lit(last + 1))
-    target.write(with_ids)
-    return target.read()
+    with_ids.write.parquet(folder)
+    return responses.sparkSession.read.schema(with_ids.schema).parquet(folder)

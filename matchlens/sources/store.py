@@ -1,11 +1,9 @@
-"""File-system helpers and versioned tables with an explicit commit step.
+"""Folders for job output, and catalog names that point to finished ones.
 
-A versioned table is a folder holding immutable version folders, each
-written in full by one Spark job, and a ``_commits`` folder with one empty
-marker per committed version. Readers resolve the newest committed version,
-so a version that is still being written, or whose job died, is never seen.
-Committing is the creation of one small file, which is atomic on HDFS and
-on object stores alike, so the switch to new data happens in one step.
+A table is replaced by writing its new rows in full to a new folder and then
+letting its catalog name point there. Readers see the old rows or the new
+ones, an interrupted write is never seen, and no input is overwritten while
+it is read.
 
 Paths go through the Hadoop FileSystem of the session, so the same code
 works for local folders, HDFS and object stores.
@@ -18,8 +16,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-COMMITS = "_commits"
-
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -46,15 +42,6 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
 
 
-def touch(spark: SparkSession, path: str) -> bool:
-    """Create an empty file; False when it already exists."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        return False
-    fs.create(p, False).close()
-    return True
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job output.
 
@@ -89,81 +76,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     checkpoint_root(spark)
 
 
-class ConflictError(RuntimeError):
-    """Another writer committed a version since this one read the table."""
+def publish(
+    spark: SparkSession, database: str, tables: dict[str, DataFrame], folder: str, partition_by: tuple[str, ...] = ()
+) -> dict[str, DataFrame]:
+    """Write all tables below ``folder``, then let the catalog names in ``database`` point to them.
 
-
-class VersionedTable:
-    """A table whose data is replaced by writing a new version and committing it.
-
-    Commits are numbered in the order in which they happen, not in which the
-    writes began. Where two writers take the same number, the marker that
-    sorts first holds it and the other writer takes the next.
+    ``folder`` is a new one for each call. A name changes in one step, and only
+    after every table is complete. Returns the tables as read back.
     """
-
-    def __init__(self, spark: SparkSession, base: str):
-        self.spark = spark
-        self.base = base.rstrip("/")
-
-    def _commits(self) -> dict[int, str]:
-        commits: dict[int, str] = {}
-        for name in list_names(self.spark, f"{self.base}/{COMMITS}"):
-            number, _, version = name.partition(".")
-            commits.setdefault(int(number), version)
-        return commits
-
-    def number(self) -> int:
-        """Number of the newest commit, 0 if there is none."""
-        return max(self._commits(), default=0)
-
-    def current(self) -> str | None:
-        """Path of the newest committed version, or None."""
-        commits = self._commits()
-        return f"{self.base}/{commits[max(commits)]}" if commits else None
-
-    def exists(self) -> bool:
-        return self.current() is not None
-
-    def new_version(self) -> str:
-        return f"{self.base}/v-{uuid.uuid4().hex}"
-
-    def commit(self, version_path: str, based_on: int | None = None) -> None:
-        """Make a written version the current one.
-
-        ``based_on`` is the commit number that the new data was made from. If
-        there is a newer one, this raises ``ConflictError`` and commits nothing.
-        """
-        version = version_path.rstrip("/").rsplit("/", 1)[-1]
-        while True:
-            newest = self.number()
-            if based_on is not None and newest != based_on:
-                raise ConflictError(f"{self.base} has commit {newest}, the new version was made from {based_on}")
-            marker = f"{self.base}/{COMMITS}/{newest + 1:010d}.{version}"
-            touch(self.spark, marker)
-            if self._commits()[newest + 1] == version:
-                return
-            fs, path = _fs(self.spark, marker)
-            fs.delete(path, False)
-
-    def write(self, df: DataFrame, fmt: str = "parquet", partition_by=None, based_on: int | None = None, **options) -> str:
-        """Write ``df`` in full to a new version, then commit it; returns its path.
-
-        The write runs before the commit, so the previous version stays the
-        visible one until the new data is complete.
-        """
-        path = self.new_version()
-        writer = df.write.mode("error").format(fmt).options(**options)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(path)
-        self.commit(path, based_on)
-        return path
-
-    def read(self, fmt: str = "parquet", schema=None, **options) -> DataFrame:
-        path = self.current()
-        if path is None:
-            raise FileNotFoundError(f"no committed version under {self.base}")
-        reader = self.spark.read.format(fmt).options(**options)
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.load(path)
+    for name, df in tables.items():
+        df.write.partitionBy(*partition_by).parquet(f"{folder}/{name}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name in tables:
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM parquet.`{folder}/{name}`")
+    return {name: spark.read.schema(df.schema).parquet(f"{folder}/{name}") for name, df in tables.items()}
+
+
+def finished_output(spark: SparkSession, folder: str) -> str | None:
+    """The first run below ``folder`` that Spark marked as complete, or None."""
+    runs = (f"{folder}/{name}" for name in list_names(spark, folder))
+    return next((run for run in runs if path_exists(spark, f"{run}/_SUCCESS")), None)

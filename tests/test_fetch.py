@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from matchlens.sources import fetch
-from matchlens.sources.store import VersionedTable
 
 from .compare import spark_rows
 
@@ -53,7 +52,7 @@ def test_fetch_json_job_lands_one_row_per_request(spark, tmp_root):
     }
     requests = spark.createDataFrame([("ok",), ("gone",), ("busy",), ("ok",)], "key string")
     responses = fetch.fetch_json(requests, ScriptedTransport(script), ["key"], pause_seconds=0.0, partitions=2)
-    landed = fetch.land(responses, VersionedTable(spark, f"{tmp_root}/landed"))
+    landed = fetch.land(responses, f"{tmp_root}/landed")
     rows = sorted(spark_rows(landed.select("key", "status", "body", "attempts", "error")))
     assert rows == [
         ("busy", 200, "[]", 2, None),
@@ -74,12 +73,12 @@ def test_requests_given_up_on_are_made_again_and_ids_go_on(spark, tmp_root):
     }
     requests = spark.createDataFrame([(k,) for k in [*script, "new"]], "key string")
     responses = fetch.fetch_json(requests.where("key != 'new'"), ScriptedTransport(script), ["key"], 2, 0.0)
-    first = fetch.land(responses, VersionedTable(spark, f"{tmp_root}/first"))
+    first = fetch.land(responses, f"{tmp_root}/first")
     again = fetch.pending(requests, first, ["key"])
     assert sorted(spark_rows(again)) == [("busy",), ("down",), ("new",)]
     answers = {k: [fetch.Response(200, "{}")] for k in ("busy", "down", "new")}
     later = fetch.fetch_json(again, ScriptedTransport(answers), ["key"], 2, 0.0)
-    second = fetch.land(later, VersionedTable(spark, f"{tmp_root}/second"), earlier=first)
+    second = fetch.land(later, f"{tmp_root}/second", earlier=first)
     both = first.unionByName(second)
     assert both.select("fetch_id").distinct().count() == 7
     assert fetch.pending(requests, both, ["key"]).count() == 0

@@ -49,7 +49,8 @@ def test_lp_changes_between_consecutive_snapshots(spark):
 def test_dashboard_run_counts_every_statement(spark, sf001):
     got = dict(spark_rows(jobs.dashboard_run(spark, sf001)))
     t = Tables(spark, sf001)
-    each = dashboard.statements(t.participants, t.players, t.matches)
+    each = dashboard.reports(t.participants, t.players, t.matches)
+    each |= dashboard.report_views(each)
     assert set(got) == set(each)
     for name, df in each.items():
         assert got[name] == df.count()

@@ -11,7 +11,7 @@ from matchlens import jobs, schemas
 from matchlens.plans import ingest, merge, storage
 from matchlens.plans import merge_sql as msql
 from matchlens.plans import storage_sql as ssql
-from matchlens.sources.store import VersionedTable, list_names
+from matchlens.sources.store import list_names, publish
 from matchlens.sources.tables import MissingInputError, Tables, scan_table
 
 from . import brute
@@ -70,15 +70,17 @@ def test_conform_columns_order_and_values(spark, odd):
 
 def test_merge_participant_batch_is_idempotent(spark, odd, tmp_root):
     t = Tables(spark, odd)
-    target = VersionedTable(spark, f"{tmp_root}/participants")
-    first = merge.merge_participant_batch(target, t.participant_batch, seed=t.participants)
-    rows1 = spark_rows(target.read())
-    second = merge.merge_participant_batch(target, t.participant_batch)
-    rows2 = spark_rows(target.read())
+    first = merge.merge_participant_batch(t.participants, t.participant_batch, "merge_test", f"{tmp_root}/1")
+    stored = spark.table("merge_test.participants")
+    rows1 = spark_rows(stored)
+    second = merge.merge_participant_batch(stored, t.participant_batch, "merge_test", f"{tmp_root}/2")
+    rows2 = spark_rows(spark.table("merge_test.participants"))
     assert_same_bag(rows1, rows2)
     assert second.duplicates_removed == second.new_rows
     assert first.merged_rows == len(rows1) == len(set(rows1))
-    assert target.read().columns == schemas.PARTICIPANTS.names + schemas.BATCH_EXTRA.names
+    assert second.table.columns == schemas.PARTICIPANTS.names + schemas.BATCH_EXTRA.names
+    shown = spark_rows(spark.table("merge_test.participants_merge_report"))
+    assert shown == [(second.old_rows, second.new_rows, second.merged_rows, second.duplicates_removed)]
     report = spark_rows(jobs.merge_report(spark, odd))[0]
     assert report == (first.old_rows, first.new_rows, first.merged_rows, first.duplicates_removed, 10, 14, 14)
 
@@ -93,20 +95,16 @@ def test_merge_keeps_rows_differing_outside_the_key(spark, tmp_root):
         "deaths bigint, assists bigint, gold bigint, damage bigint, vision_score bigint, win boolean, "
         "items array<bigint>, perks struct<primary_style:bigint>",
     )
-    target = VersionedTable(spark, f"{tmp_root}/p")
-    report = merge.merge_participant_batch(target, batch, seed=old)
+    report = merge.merge_participant_batch(old, batch, "merge_small_test", f"{tmp_root}/p")
     assert report.merged_rows == 2 and report.duplicates_removed == 1
 
 
-def test_failed_write_keeps_previous_version(spark, tmp_root):
-    target = VersionedTable(spark, f"{tmp_root}/t")
-    target.write(spark.range(3))
-    before = target.current()
+def test_failed_write_keeps_all_published_tables(spark, tmp_root):
+    publish(spark, "failed_write_test", {"a": spark.range(3), "b": spark.range(4)}, f"{tmp_root}/1")
     bad = spark.range(5).select(F.raise_error(F.lit("boom")).alias("id"))
-    with pytest.raises(Exception):
-        target.write(bad)
-    assert target.current() == before
-    assert target.read().count() == 3
+    with pytest.raises(Exception, match="boom"):
+        publish(spark, "failed_write_test", {"a": spark.range(9), "b": bad}, f"{tmp_root}/2")
+    assert [spark.table(f"failed_write_test.{name}").count() for name in "ab"] == [3, 4]
 
 
 def test_scan_fails_before_reading_missing_input(spark, tmp_root):
@@ -121,18 +119,18 @@ def test_csv_round_trip_with_awkward_text(spark, tmp_root):
     # Made-up text values with a comma, quotes, a line break and an empty string.
     rows = [("A_1", 'say "hi", ok', "1.2\n3", 5, None), ("A_2", "", None, None, 7)]
     df = spark.createDataFrame(rows, schemas.MATCHES)
-    back = storage.write_csv_table(VersionedTable(spark, f"{tmp_root}/csv"), df)
+    back = storage.write_csv_table(df, f"{tmp_root}/csv")
     assert_same_bag(spark_rows(back), rows)
-    files = [n for n in list_names(spark, VersionedTable(spark, f"{tmp_root}/csv").current()) if n.endswith(".csv")]
+    files = [n for n in list_names(spark, f"{tmp_root}/csv") if n.endswith(".csv")]
     assert files
 
 
 def test_partitioned_write_prunes_by_region(spark, sf001, tmp_root):
-    target = VersionedTable(spark, f"{tmp_root}/by_region")
-    storage.write_partitioned_participants(target, scan_table(spark, sf001, "participants"))
-    regions = sorted(n for n in list_names(spark, target.current()) if n.startswith("region="))
+    back = storage.write_partitioned_participants(scan_table(spark, sf001, "participants"), "region_test", f"{tmp_root}/new")
+    folder = f"{tmp_root}/new/participants_by_region"
+    regions = sorted(n for n in list_names(spark, folder) if n.startswith("region="))
     assert regions == ["region=Europe", "region=Japan", "region=North America", "region=Other"]
-    plan = target.read().where(F.col("region") == "Japan")._jdf.queryExecution().executedPlan().toString()
+    plan = back.where(F.col("region") == "Japan")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "Japan" in plan
 
 
@@ -164,8 +162,8 @@ def test_resume_equals_one_uninterrupted_run(spark, odd, tmp_root, stop):
     once = ingest.run_ingest(*args, f"{tmp_root}/once")
     with pytest.raises(ingest.IngestStopped):
         ingest.run_ingest(*args, f"{tmp_root}/resumed", stop_after=stop)
-    # A version left half-written by the stop is never visible.
-    os.makedirs(f"{tmp_root}/resumed/counts/v-00000000000000000001-deadbeef", exist_ok=True)
+    # An output left half-written by the stop is never visible.
+    os.makedirs(f"{tmp_root}/resumed/counts/0000-unfinished/_temporary")
     resumed = ingest.run_ingest(*args, f"{tmp_root}/resumed")
     for name in ingest.OUTPUTS + (ingest.DOCUMENTS,):
         assert_same_bag(spark_rows(spark.read.parquet(once[name])), spark_rows(spark.read.parquet(resumed[name])))
@@ -177,20 +175,17 @@ def test_match_merge_and_upsert_are_idempotent(spark, odd, tmp_root):
     from matchlens.plans import documents
 
     t = Tables(spark, odd)
-    target = VersionedTable(spark, f"{tmp_root}/matches")
     headers = documents.derive_matches(t.match_pages)
-    merge.merge_match_batch(target, headers, seed=t.matches)
-    once = spark_rows(target.read())
-    report = merge.merge_match_batch(target, headers)
-    assert_same_bag(spark_rows(target.read()), once)
+    once = merge.merge_match_batch(t.matches, headers, "match_merge_test", f"{tmp_root}/1").table
+    report = merge.merge_match_batch(once, headers, "match_merge_test", f"{tmp_root}/2")
+    assert_same_bag(spark_rows(spark.table("match_merge_test.matches")), spark_rows(once))
     assert report.duplicates_removed == report.new_rows
 
-    up = VersionedTable(spark, f"{tmp_root}/upserted")
     latest = documents.latest_document_header(t.match_pages)
-    merge.upsert_matches(up, latest, seed=t.matches)
-    first = spark_rows(up.read())
-    merge.upsert_matches(up, latest)
-    assert_same_bag(spark_rows(up.read()), first)
+    upserted = merge.upsert_matches(t.matches, latest, "upsert_test", f"{tmp_root}/3")
+    first = spark_rows(upserted)
+    merge.upsert_matches(upserted, latest, "upsert_test", f"{tmp_root}/4")
+    assert_same_bag(spark_rows(spark.table("upsert_test.matches")), first)
     ids_with_docs = {r[0] for r in spark_rows(latest)}
     per_id = {}
     for r in first:
@@ -212,5 +207,5 @@ def test_merge_recanonicalizes_older_json_text(spark, tmp_root):
         "deaths bigint, assists bigint, gold bigint, damage bigint, vision_score bigint, win boolean, "
         "items array<bigint>, perks struct<primary_style:bigint,sub_style:bigint>",
     )
-    report = merge.merge_participant_batch(VersionedTable(spark, f"{tmp_root}/p"), batch, seed=old)
+    report = merge.merge_participant_batch(old, batch, "merge_text_test", f"{tmp_root}/p")
     assert report.merged_rows == 1
