@@ -116,7 +116,7 @@ def _compare(top: int):
     """Compare the sources of one language over one block of terms."""
 
     def compare(block: pa.Table) -> pa.Table:
-        block = block.combine_chunks()
+        block = block.sort_by("source").combine_chunks()  # a pair then comes the same way round from every block
         column = {name: block[name].combine_chunks() for name in ("source", "total", "n_terms", "counts")}
         sources, own, counts = column["source"], column["total"].to_numpy(), column["counts"]
         listed = counts.flatten()

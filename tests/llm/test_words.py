@@ -185,6 +185,13 @@ def test_source_divergence(docs, rows, part_terms, monkeypatch):
     assert len(got) == len(want) and set(map(tuple, got)) == want
 
 
+def test_source_pairs_do_not_depend_on_row_order():
+    counts = pa.array([[{"ordinal": 0, "n": 9}], None, [{"ordinal": 1, "n": 4}]])
+    block = pa.table({"lang": ["en"] * 3, "source": ["a", "b", "c"], "total": [9, 0, 4], "n_terms": [2] * 3, "counts": counts})
+    compare = divergence._compare(top=5)
+    assert compare(block.take([2, 0, 1])).to_pylist() == compare(block).to_pylist()
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert spelling.spelling_variants(none).count() == 0
