@@ -6,30 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.graph import linked_components, win_graph_rank
-from ..operators.relational import join_per_key
+from ..operators.relational import join_per_key, number_values
 
 
 def coplay_components(participants: DataFrame) -> DataFrame:
     """Each player's community: the smallest player id reachable through shared matches.
 
     The players of a match are linked to its smallest player id, which
-    connects them all with one link each.
+    connects them all with one link each. Players go by number until the end,
+    as their ids are long and every round shuffles them.
     """
-    played = participants.where(F.col("puuid").isNotNull()).select("match_id", "puuid")
+    played, players = number_values(participants.where(F.col("puuid").isNotNull()).select("match_id", "puuid"), "puuid")
+    played = played.checkpoint()
     smallest = played.groupBy("match_id").agg(F.min("puuid").alias("first_player"))
     links = join_per_key(played, smallest, ["match_id"]).select(
         F.col("puuid").alias("a"), F.col("first_player").alias("b")
     )
-    alone = played.select(F.col("puuid").alias("node")).distinct()
     labels = (
-        alone.join(linked_components(links), "node", "left")
-        .select("node", F.coalesce("label", "node").alias("label"))
+        players.join(linked_components(links).withColumnRenamed("node", "number"), "number", "left")
+        .select("puuid", F.coalesce("label", "number").alias("label"))
         .checkpoint()
     )
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return join_per_key(labels, sizes, ["label"]).select(
-        F.col("node").alias("puuid"), F.col("label").alias("component_id"), "component_size"
-    )
+    # The numbers keep the order of the ids, so a community's smallest id is that of its label.
+    sizes = labels.groupBy("label").agg(F.min("puuid").alias("component_id"), F.count(F.lit(1)).alias("component_size"))
+    return join_per_key(labels, sizes, ["label"]).select("puuid", "component_id", "component_size")
 
 
 def rated_results(participants: DataFrame) -> DataFrame:

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+import pytest
+
 from matchlens import jobs, schemas
 from matchlens.operators.graph import linked_components
+from matchlens.operators.relational import number_values
 from matchlens.plans import graphs
 
 from . import brute
@@ -79,3 +82,19 @@ def test_archetypes_cover_every_frequent_champion(spark, odd):
     assert sorted(r[0] for r in got) == sorted(c for c, n in counts.items() if n >= 10)
     assert {r[1] for r in got} <= set(range(5))
     assert all(r[2] == counts[r[0]] for r in got)
+
+
+def test_numbers_keep_the_order_of_values_and_null(spark):
+    rows = spark.createDataFrame([("b", 1), ("a", 2), (None, 3), ("b", 4), ("é", 5)], "key string, n long")
+    numbered, values = number_values(rows, "key")
+    number = {r["key"]: r["number"] for r in values.collect()}
+    assert number["a"] < number["b"] < number["é"]
+    assert sorted((r["n"], r["key"]) for r in numbered.collect()) == [(1, number["b"]), (2, number["a"]), (3, None), (4, number["b"]), (5, number["é"])]
+
+
+@pytest.mark.parametrize("report, rounds", [("coplay_components", "linked_components")])
+def test_rounds_shuffle_numbers_and_not_player_ids(spark, sf0001, monkeypatch, report, rounds):
+    seen, run = [], getattr(graphs, rounds)
+    monkeypatch.setattr(graphs, rounds, lambda rows, **limits: seen.extend(t for _, t in rows.dtypes) or run(rows, **limits))
+    getattr(jobs, report)(spark, sf0001)
+    assert seen and "string" not in seen
