@@ -116,7 +116,7 @@ def win_graph_rank(results: DataFrame, damping: float = 0.85, tolerance: float =
     if n == 0:
         players.unpersist()
         results.unpersist()
-        return results.sparkSession.createDataFrame([], "puuid string, wins bigint, losses bigint, score double")
+        return players.select("puuid", "wins", "losses", F.lit(0.0).alias("score"))
     win_rows = results.where(F.col("win")).select("match_id", F.col("puuid").alias("winner"))
     winners_per_match = win_rows.groupBy("match_id").agg(F.count(F.lit(1)).alias("n_winners"))
     wins = _keep(win_rows.join(winners_per_match, "match_id"), "match_id", n_parts)

@@ -61,8 +61,11 @@ def player_win_graph_rank(participants: DataFrame, tolerance: float = 1e-3) -> D
     """Players ranked by a PageRank-style score over who beat whom.
 
     Columns: puuid, wins, losses (rated matches) and score; highest first.
+    Players and matches go by number until the end, as every round shuffles them.
     """
-    ranked = win_graph_rank(rated_results(participants), tolerance=tolerance)
-    return ranked.select("puuid", "wins", "losses", "score").orderBy(
+    results, players = number_values(participants.select("match_id", "puuid", "win"), "puuid")
+    results, _ = number_values(results, "match_id")
+    ranked = win_graph_rank(rated_results(results), tolerance=tolerance).withColumnRenamed("puuid", "number")
+    return ranked.join(players, "number").select("puuid", "wins", "losses", "score").orderBy(
         F.desc("score"), F.asc("puuid")
     )

@@ -92,7 +92,7 @@ def test_numbers_keep_the_order_of_values_and_null(spark):
     assert sorted((r["n"], r["key"]) for r in numbered.collect()) == [(1, number["b"]), (2, number["a"]), (3, None), (4, number["b"]), (5, number["é"])]
 
 
-@pytest.mark.parametrize("report, rounds", [("coplay_components", "linked_components")])
+@pytest.mark.parametrize("report, rounds", [("coplay_components", "linked_components"), ("player_win_graph_rank", "win_graph_rank")])
 def test_rounds_shuffle_numbers_and_not_player_ids(spark, sf0001, monkeypatch, report, rounds):
     seen, run = [], getattr(graphs, rounds)
     monkeypatch.setattr(graphs, rounds, lambda rows, **limits: seen.extend(t for _, t in rows.dtypes) or run(rows, **limits))
