@@ -150,3 +150,8 @@ def test_refresh_delivers_every_report(spark, odd):
         assert sum(r[0] == name for r in values) == len(rows) * width
     rates = {r[1]: r[3] for r in values if r[0] == "champion_stats" and r[2] == "win_rate"}
     assert rates == {r[0]: r[2] for r in shown["champion_stats"]}
+
+
+def test_overview_does_not_copy_rows_for_its_distinct_counts(spark, sf001):
+    plan = jobs.overview(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan
