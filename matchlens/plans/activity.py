@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..operators.relational import join_per_key
+from ..operators.relational import join_per_key, number_values
 from ..sources.store import scratch_dir
 from .breakdowns import match_starts
 
 WEEK_SECONDS = 7 * 86_400
 RANGES = (1, 7, 28)
+#: Days of results that are rated by one job.
+DAYS_AT_ONCE = 4
 
 
 def _on_day(start: str = "start_s") -> F.Column:
@@ -92,35 +94,42 @@ def rated_results(participants: DataFrame, matches: DataFrame) -> DataFrame:
     return join_per_key(sides.select("match_id", "puuid", "win"), starts, ["match_id"])
 
 
-def player_elo_by_period(
-    participants: DataFrame, matches: DataFrame, start: float = 1500.0, step: float = 32.0, tolerance: float = 1e-9
-) -> DataFrame:
+def player_elo_by_period(participants: DataFrame, matches: DataFrame, start: float = 1500.0, step: float = 32.0) -> DataFrame:
     """Player ratings that move once per UTC day, by all of that day's results together.
 
-    A day's ratings depend on those of the days before. Instead of one job for
-    each day, every round rates all days at once with the ratings found so
-    far. The first day is right after one round, each later one after one more
-    at most, and far sooner in practice, as an error in a rating shrinks on its
-    way through the results. The rounds end when no rating changes by more than
-    ``tolerance``.
+    A day's ratings depend on those of the days before. Each job rates a few
+    days, in as many rounds: a round takes the gains from all matches of these
+    days and adds them up per player. The first day is right after one round,
+    and each later one after one more. A row is thus read for a few rounds
+    only, however many days there are. Players and matches go by number until
+    the end, as every round shuffles them.
     """
     spark = participants.sparkSession
     base = scratch_dir(spark, "ratings")
-    results = rated_results(participants, matches).select("match_id", "puuid", "win", F.floor(F.col("start_s") / 86_400).cast("int").alias("day"))
-    results.write.parquet(f"{base}/results")
-    results = spark.read.schema(results.schema).parquet(f"{base}/results")
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{base}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{base}/{name}")
+
+    rows, players = number_values(participants.select("match_id", "puuid", "win"), "puuid")
+    results, _ = number_values(rated_results(rows, matches), "match_id")
+    day = F.floor(F.col("start_s") / 86_400).cast("int").alias("day")
+    results = kept(results.select("match_id", "puuid", "win", day).repartitionByRange("day", "match_id"), "results")
+    days = sorted(r["day"] for r in results.select("day").distinct().collect())
     match = Window.partitionBy("match_id")  # as many rows as a match has players
-    earlier = Window.partitionBy("puuid").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("puuid").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
     ahead = F.avg(F.when(F.col("win"), F.col("rating"))).over(match) - F.avg(F.when(~F.col("win"), F.col("rating"))).over(match)
     gain = step * (1 - 1 / (1 + F.pow(F.lit(10.0), -ahead / 400)))
-    rated, number = results.withColumn("rating", F.lit(start)), 0
-    while True:
-        days = rated.withColumn("gain", F.when(F.col("win"), gain).otherwise(-gain)).groupBy("puuid", "day").agg(
-            F.first("rating").alias("before"), F.sum("gain").alias("moved"), F.count(F.lit(1)).alias("games")
-        )
-        days = days.withColumn("rating", start + F.coalesce(F.sum("moved").over(earlier), F.lit(0.0)))
-        days.write.parquet(f"{base}/round-{number}")
-        days = spark.read.schema(days.schema).parquet(f"{base}/round-{number}")
-        if days.where(F.abs(F.col("rating") - F.col("before")) > tolerance).isEmpty():
-            return days.groupBy("puuid").agg(F.max_by(F.col("rating") + F.col("moved"), "day").alias("rating"), F.sum("games").alias("games"))
-        rated, number = join_per_key(results, days.select("puuid", "day", "rating"), ["puuid", "day"]), number + 1
+    ratings = spark.createDataFrame([], "puuid long, rating double, games long")
+    for at in range(0, len(days), DAYS_AT_ONCE):
+        block = days[at : at + DAYS_AT_ONCE]
+        rated = join_per_key(results.where(F.col("day").between(block[0], block[-1])), ratings.drop("games"), ["puuid"], "left")
+        rated = rated.withColumn("before", F.coalesce("rating", F.lit(start))).withColumn("rating", F.col("before"))
+        for number in range(len(block)):
+            if number:
+                rated = rated.withColumn("rating", F.col("before") + F.coalesce(F.sum("gain").over(earlier), F.lit(0.0)))
+            rated = rated.withColumn("gain", gain).withColumn("gain", F.when(F.col("win"), F.col("gain")).otherwise(-F.col("gain")))
+        moved = rated.groupBy("puuid").agg(F.sum("gain").alias("rating"), F.count(F.lit(1)).alias("games"))
+        both = ratings.withColumn("rating", F.col("rating") - start).unionByName(moved)
+        ratings = kept(both.groupBy("puuid").agg((start + F.sum("rating")).alias("rating"), F.sum("games").alias("games")), f"day-{block[-1]}")
+    return ratings.withColumnRenamed("puuid", "number").join(players, "number").select("puuid", "rating", "games")

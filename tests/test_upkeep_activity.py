@@ -184,3 +184,22 @@ def test_empty_tables_give_empty_reports(spark, odd):
         champions.duo_synergy_network(none["match_pages"]),
     ):
         assert got.count() == 0
+
+
+def test_ratings_of_frequent_players_take_one_pass_per_few_days(spark, tmp_path, monkeypatch):
+    # Made-up games: two players meet five times a day for twelve days, and "a" wins all but one.
+    games = [(f"m{day}-{n}", day, n > 0) for day in range(12) for n in range(5)]
+    rows = [(m, p, won == (p == "a")) for m, _, won in games for p in "ab"]
+    starts = [(m, 86_400 * (20_000 + day)) for m, day, _ in games]
+    monkeypatch.setattr(activity, "scratch_dir", lambda *_: str(tmp_path))
+    got = activity.player_elo_by_period(
+        spark.createDataFrame(rows, "match_id string, puuid string, win boolean"),
+        spark.createDataFrame(starts, "match_id string, game_start_ts long"),
+    )
+    ahead = 0.0
+    for _ in range(12):
+        expected = 1 / (1 + 10 ** (-ahead / 400))
+        ahead += 2 * 32 * (4 * (1 - expected) - expected)
+    want = {"a": (1500 + ahead / 2, 60), "b": (1500 - ahead / 2, 60)}
+    assert {r["puuid"]: (round(r["rating"], 6), r["games"]) for r in got.collect()} == {p: (round(r, 6), n) for p, (r, n) in want.items()}
+    assert len([d for d in tmp_path.iterdir() if d.name != "results"]) == 3
