@@ -7,8 +7,10 @@ import datetime as dt
 import pytest
 
 from matchlens import jobs, schemas
-from matchlens.plans import dashboard
+from matchlens.operators.relational import stored
+from matchlens.plans import dashboard, quality
 from matchlens.plans import dashboard_sql as sql
+from matchlens.sources.tables import Tables
 
 from . import brute, plain_reports
 from .compare import assert_same_bag, assert_same_list, duck, duck_rows, spark_rows
@@ -155,3 +157,37 @@ def test_refresh_delivers_every_report(spark, odd):
 def test_overview_does_not_copy_rows_for_its_distinct_counts(spark, sf001):
     plan = jobs.overview(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "Expand" not in plan
+
+
+def _physical(df) -> str:
+    return df._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_reports_share_one_shuffle_of_player_ids(spark, sf001):
+    t = Tables(spark, sf001)
+    counted = dashboard.player_games(t.participants)
+    assert counted._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    games = stored(counted, "player-games")
+    each = {
+        "region_summary": dashboard.region_summary(t.participants, t.matches, games),
+        "orphan_audit": quality.orphan_audit(t.participants, t.matches, t.players, games),
+        "duplicate_key_audit": quality.duplicate_key_audit(t.players, t.matches, t.participants, games),
+    }
+    for name, report in each.items():
+        scans = [line for line in _physical(report).splitlines() if "/participants.parquet" in line]
+        assert not any("puuid#" in line for line in scans), name
+        assert_same_bag(spark_rows(report), spark_rows(getattr(jobs, name)(spark, sf001)))
+
+
+def test_player_stats_sums_only_rows_of_its_players(spark, sf001):
+    plan = jobs.player_stats(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    sums = next(i for i, line in enumerate(plan.splitlines()) if "sum(kills" in line)
+    assert any("Join Inner" in line for line in plan.splitlines()[sums:])
+
+
+def test_ids_with_the_separator_can_share_a_key(spark):
+    # Made-up ids: the first two rows give the same joined key.
+    rows = [("a|b", "c"), ("a", "b|c"), ("a", "b"), ("a", "b"), ("a", None)]
+    participants = spark.createDataFrame(rows, "match_id string, puuid string")
+    audit = quality.duplicate_key_audit(participants, participants, participants)
+    assert spark_rows(audit.where("table_name = 'participants'")) == [("participants", 5, 2, 3)]
